@@ -88,7 +88,7 @@ def is_json_object(j: Column) -> Column:
     return j.isNotNull() & j[CORRUPT].isNull()
 
 
-def _split(parsed: DataFrame, valid: Column, columns: list[Column],
+def _split(parsed: DataFrame, valid: Column, columns: list,
            watermark: str | None) -> tuple[DataFrame, DataFrame]:
     # Parse before deduplicating: the shuffle then carries only typed columns
     # the caller keeps, not the raw payload.
@@ -103,12 +103,14 @@ def _split(parsed: DataFrame, valid: Column, columns: list[Column],
     return good, bad
 
 
-def parse_pageviews(records: DataFrame, watermark: str | None = None) -> tuple[DataFrame, DataFrame]:
+def parse_pageviews(records: DataFrame, watermark: str | None = None,
+                    extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed pageviews and the quarantined records that cannot be parsed.
 
     ``records`` holds raw broker records, copies allowed; each record appears
     once in one of the two outputs. A record is valid when its value is a
-    JSON object whose ``user_id`` text casts to BIGINT.
+    JSON object whose ``user_id`` text casts to BIGINT. ``extra`` names
+    further columns of ``records`` to keep.
     """
     parsed = records.withColumn("j", payload(F.col("value"), schemas.PAGEVIEW_FIELDS))
     user_id = as_int(F.col("j.user_id"), "bigint")
@@ -123,6 +125,7 @@ def parse_pageviews(records: DataFrame, watermark: str | None = None) -> tuple[D
         as_double(F.col("j.latency")).alias("latency"),
         F.col("partition"),
         F.col("offset").alias("event_offset"),
+        *(extra or []),
     ], watermark)
 
 
