@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake import schemas
 from shoplake.operators import clickstream as cs
@@ -105,9 +106,7 @@ def _read_dated(spark, path, fmt, schema, columns=None):
         full = schema + ", year STRING, month STRING, day STRING"
         columns = columns or [part.strip().split(" ")[0] for part in schema.split(",")]
     else:
-        full = schema
-        for name in ("year", "month", "day"):
-            full = full.add(name, "string")
+        full = T.StructType(schema.fields + [T.StructField(n, T.StringType()) for n in ("year", "month", "day")])
     return (spark.read.format(fmt).options(**runner.format_options(fmt)).schema(full)
             .load(path).select(*columns))
 
@@ -444,3 +443,61 @@ def rescue_pageview_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw.withColumn("rescued", topics.rescue_fields(raw, schemas.PAGEVIEW_FIELDS)),
         extra=["rescued"])
     return good.select("partition", "event_offset", "user_id", "latency", "rescued")
+
+
+# --- the combined clickstream job ----------------------------------------------
+
+PAGEVIEW_TOPIC = "pageviews"
+STAR_TOPIC = "stars"
+
+
+def landed_topic(spark: SparkSession, landing: str, topic: str) -> DataFrame:
+    """One topic of the raw landing archive as a stream of envelope records."""
+    return (spark.readStream.schema(RAW_ARCHIVE_SCHEMA).parquet(landing)
+            .where(F.col("topic") == topic).drop("capture_minute"))
+
+
+def _rows(spark, path, fmt, schema, keys=None):
+    if keys:
+        return runner.read_upserts(spark, path, keys, fmt, schema).count()
+    return spark.read.format(fmt).options(**runner.format_options(fmt)).schema(schema).load(path).count()
+
+
+def clickstream_outputs(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run the clickstream job: both topics landed once, eight dated outputs.
+
+    The raw landing archive is the only reader of the topics; every output is
+    its own checkpointed stream over the landing (or over the silver parsed
+    tables derived from it), with users and the VIP list as static lookups.
+    Returns each output's format and row count once the streams are drained.
+    """
+    root = _root(spark, tables_dir, lake_dir)
+    job = f"{root}/clickstream"
+    landing = run_archive_raw_events(spark, tables_dir, lake_dir)
+    pv = run_parse_pageviews(spark, tables_dir, job, landed_topic(spark, landing, PAGEVIEW_TOPIC))
+    st = run_parse_stars(spark, tables_dir, job, landed_topic(spark, landing, STAR_TOPIC))
+    users, vip = inputs.users(spark, tables_dir), inputs.vip(spark, tables_dir)
+    dated = ", year STRING, month STRING, day STRING"
+    pv_ddl = ("ts TIMESTAMP, user_id BIGINT, http_method STRING, uri STRING, client_ip STRING, "
+              "user_agent STRING, latency DOUBLE, partition INT, event_offset BIGINT")
+    outputs = [
+        ("raw_pageviews_archive", "parquet",
+         run_raw_pageviews_archive(spark, tables_dir, job, landed_topic(spark, landing, PAGEVIEW_TOPIC)),
+         PV_ARCHIVE_SCHEMA, None),
+        ("raw_stars_archive", "parquet",
+         run_raw_stars_archive(spark, tables_dir, job, landed_topic(spark, landing, STAR_TOPIC)),
+         STAR_ARCHIVE_SCHEMA, None),
+        ("vip_pageviews", "parquet", run_vip_pageviews(spark, tables_dir, job, pv, vip), VIP_SCHEMA + dated, None),
+        ("pageview_star_correlation_boundary", "parquet",
+         run_correlation(spark, tables_dir, job, "boundary", pv, st), BOUNDARY_SCHEMA + dated, None),
+        ("method_counts", "json", run_method_counts(spark, tables_dir, job, pv), METHOD_COUNT_SCHEMA,
+         ["WindowEnd", "http_method"]),
+        ("high_latency_alerts", "json",
+         run_alerts(spark, tables_dir, job, 2000, "pageviews_high_latency", "json", True, pv), pv_ddl + dated, None),
+        ("enriched_latency_alerts", "json", run_enriched_alerts(spark, tables_dir, job, pv, users),
+         ENRICHED_SCHEMA + dated, None),
+        ("first_event_per_hour", "json", run_first_event_per_hour(spark, tables_dir, job, pv), FIRST_EVENT_SCHEMA,
+         ["user_id", "hour_start"]),
+    ]
+    report = [(name, fmt, _rows(spark, path, fmt, schema, keys)) for name, fmt, path, schema, keys in outputs]
+    return spark.createDataFrame(report, "output STRING, format STRING, rows BIGINT")

@@ -94,6 +94,19 @@ def replace_table(df: DataFrame, table_dir: str, fmt: str = "parquet",
     return version
 
 
+def new_version_id() -> str:
+    """Name of a fresh version folder."""
+    return uuid.uuid4().hex
+
+
+def commit_version(spark: SparkSession, table_dir: str, version: str, fmt: str,
+                   partition_by: list[str], description: str | None = None) -> None:
+    """Make an already written version folder the current version of a table."""
+    meta = {"path": version, "format": fmt, "partition_by": partition_by,
+            "description": description, "properties": {}}
+    write_text(spark, f"{table_dir}/{POINTER}", json.dumps(meta))
+
+
 def table_meta(spark: SparkSession, table_dir: str) -> dict | None:
     """Metadata stored with the current version of a table."""
     text = read_text(spark, f"{table_dir}/{POINTER}")
