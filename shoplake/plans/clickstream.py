@@ -212,8 +212,10 @@ def run_archive_raw_events(spark, tables_dir, lake_dir=None) -> str:
     path = f"{root}/bronze/raw_events"
     raw = topic_stream(spark, tables_dir, "pageview_events").unionByName(
         topic_stream(spark, tables_dir, "star_events"))
-    runner.drain(raw_event_rows(raw), path, _ckpt(root, "archive_raw_events"),
-                 partition_by=["topic", "partition", "capture_minute"])
+    layout = ["topic", "partition", "capture_minute"]
+    # One task per capture folder, so each micro-batch adds one file per folder.
+    rows = raw_event_rows(raw).repartition(*layout)
+    runner.drain(rows, path, _ckpt(root, "archive_raw_events"), partition_by=layout)
     return path
 
 
@@ -451,10 +453,31 @@ PAGEVIEW_TOPIC = "pageviews"
 STAR_TOPIC = "stars"
 
 
+LANDING_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+                  "timestamp TIMESTAMP, timestampType INT, capture_date DATE")
+
+
+def run_land_topics(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> str:
+    """Read both topics once into the job's landing table (by topic and day).
+
+    This is the only reader of the topics; every output of the clickstream
+    job streams from the landing through its file-sink log. Copies of a
+    record are dropped here (bounded by the watermark).
+    """
+    root = _root(spark, tables_dir, lake_dir)
+    path = f"{root}/bronze/landing"
+    raw = topic_stream(spark, tables_dir, "pageview_events").unionByName(
+        topic_stream(spark, tables_dir, "star_events"))
+    rows = topics.distinct_records(raw, ["topic", "partition", "offset"], "timestamp", LATENESS) \
+        .withColumn("capture_date", F.to_date("timestamp"))
+    runner.drain(rows, path, _ckpt(root, "landing"), partition_by=["topic", "capture_date"])
+    return path
+
+
 def landed_topic(spark: SparkSession, landing: str, topic: str) -> DataFrame:
-    """One topic of the raw landing archive as a stream of envelope records."""
-    return (spark.readStream.schema(RAW_ARCHIVE_SCHEMA).parquet(landing)
-            .where(F.col("topic") == topic).drop("capture_minute"))
+    """One topic of the landing table as a stream of envelope records."""
+    return (spark.readStream.schema(LANDING_SCHEMA).parquet(landing)
+            .where(F.col("topic") == topic).drop("capture_date"))
 
 
 def _rows(spark, path, fmt, schema, keys=None):
@@ -466,14 +489,14 @@ def _rows(spark, path, fmt, schema, keys=None):
 def clickstream_outputs(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the clickstream job: both topics landed once, eight dated outputs.
 
-    The raw landing archive is the only reader of the topics; every output is
-    its own checkpointed stream over the landing (or over the silver parsed
+    A landing stream is the only reader of the topics; every output is its
+    own checkpointed stream over the landing (or over the silver parsed
     tables derived from it), with users and the VIP list as static lookups.
     Returns each output's format and row count once the streams are drained.
     """
     root = _root(spark, tables_dir, lake_dir)
     job = f"{root}/clickstream"
-    landing = run_archive_raw_events(spark, tables_dir, lake_dir)
+    landing = run_land_topics(spark, tables_dir, job)
     pv = run_parse_pageviews(spark, tables_dir, job, landed_topic(spark, landing, PAGEVIEW_TOPIC))
     st = run_parse_stars(spark, tables_dir, job, landed_topic(spark, landing, STAR_TOPIC))
     users, vip = inputs.users(spark, tables_dir), inputs.vip(spark, tables_dir)

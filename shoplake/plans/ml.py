@@ -271,11 +271,12 @@ def vip_classification_metrics(spark: SparkSession, tables_dir: str) -> DataFram
                      F.sum(((y == 1) & (p == 1)).cast("double")).alias("tp"),
                      F.sum(((y == 0) & (p == 1)).cast("double")).alias("fp"),
                      F.sum(((y == 1) & (p == 0)).cast("double")).alias("fn"))
-    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
-    recall = F.col("tp") / (F.col("tp") + F.col("fn"))
+    # Undefined ratios (no predicted or no actual VIPs) are NULL.
+    precision = F.try_divide(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn"))
     return stats.select(F.lit(auc).alias("roc_auc"), "accuracy", precision.alias("precision"),
                         recall.alias("recall"),
-                        (2 * precision * recall / (precision + recall)).alias("f1"))
+                        F.try_divide(2 * precision * recall, precision + recall).alias("f1"))
 
 
 def _indexed_rows(spark, tables_dir):
