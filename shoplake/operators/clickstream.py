@@ -25,8 +25,9 @@ def high_latency(pageviews: DataFrame, threshold: float = 2000) -> DataFrame:
 
 
 def distinct_user_attributes(users: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per user id with the given attributes (copies are identical)."""
-    return users.groupBy("id").agg(*[F.first(c).alias(c) for c in columns])
+    """One row per user id with the given attributes (copies are identical,
+    so grouping by all of them is a hash aggregate that keeps one row)."""
+    return users.select("id", *columns).distinct()
 
 
 def enriched_alerts(pageviews: DataFrame, users: DataFrame, threshold: float = 2000) -> DataFrame:

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 def distinct_users(users: DataFrame, columns: list[str]) -> DataFrame:
     """One row per user id, plus ``copies``: how many identical rows it had.
 
-    Repeated user rows are identical landed copies, so any row's attributes
-    stand for all of them.
+    Repeated user rows are identical landed copies, so grouping by the id
+    and its attributes yields one row per id; as grouping keys the
+    attributes keep the aggregate hash-based and combined map-side.
     """
-    return users.groupBy("id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in columns])
+    return users.groupBy("id", *columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def order_item_counts(orders: DataFrame, items: DataFrame) -> DataFrame:

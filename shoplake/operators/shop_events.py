@@ -107,6 +107,5 @@ def coupon_usage(events: DataFrame) -> DataFrame:
 
 def with_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events with the user's name and region where the user is known."""
-    dim = users.groupBy(F.col("id").alias("user_id")).agg(
-        F.first("name").alias("name"), F.first("administrative_unit").alias("administrative_unit"))
+    dim = users.select(F.col("id").alias("user_id"), "name", "administrative_unit").distinct()
     return events.join(dim, "user_id", "left").select(*PARSED_COLUMNS, "name", "administrative_unit")

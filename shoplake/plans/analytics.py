@@ -15,7 +15,8 @@ from shoplake.sources.tables import read_table
 
 
 def _distinct_users(spark, tables_dir, columns):
-    return inputs.users(spark, tables_dir).groupBy("id").agg(*[F.first(c).alias(c) for c in columns])
+    # Copies of a user are identical rows, so a distinct keeps one per id.
+    return inputs.users(spark, tables_dir).select("id", *columns).distinct()
 
 
 def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:

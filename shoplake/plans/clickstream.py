@@ -524,3 +524,20 @@ def clickstream_outputs(spark: SparkSession, tables_dir: str, lake_dir: str | No
     ]
     report = [(name, fmt, _rows(spark, path, fmt, schema, keys)) for name, fmt, path, schema, keys in outputs]
     return spark.createDataFrame(report, "output STRING, format STRING, rows BIGINT")
+
+
+# --- further clickstream outputs -------------------------------------------------
+
+QUARANTINE_SCHEMA = "topic STRING, partition INT, event_offset BIGINT, ts TIMESTAMP, raw_value STRING"
+
+
+def pageview_quarantine(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Pageview records that could not be parsed, kept with their raw value."""
+    root = _root(spark, tables_dir, lake_dir)
+    run_parse_pageviews(spark, tables_dir, lake_dir)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/silver/pageviews_quarantine")
+
+
+def pageview_star_correlation_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs whose star came 0 to 900 seconds after the pageview (the plain reading)."""
+    return cs.correlate(inputs.pageviews(spark, tables_dir), inputs.stars(spark, tables_dir), 15, "exact")

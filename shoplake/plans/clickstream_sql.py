@@ -133,3 +133,22 @@ APPROX_DAILY_VISITORS_EXACT_SQL = f"""
 WITH {PV} SELECT CAST(ts AS DATE) AS day, count(*)::BIGINT AS pageviews,
                  count(DISTINCT user_id)::BIGINT AS approx_users FROM pv GROUP BY ALL
 """
+
+PAGEVIEW_STAR_CORRELATION_EXACT_SQL = f"""
+WITH {PV}, {ST}
+SELECT pv.user_id, pv.http_method, pv.uri, pv.client_ip, pv.user_agent, pv.latency, st.stars,
+       pv."partition" AS pv_partition, pv.event_offset AS pv_offset,
+       st."partition" AS star_partition, st.event_offset AS star_offset
+FROM pv JOIN st ON st.user_id = pv.user_id
+WHERE epoch_us(st.ts) - epoch_us(pv.ts) BETWEEN 0 AND 900000000
+"""
+
+PAGEVIEW_QUARANTINE_SQL = r"""
+SELECT "topic", "partition", event_offset, ts, v AS raw_value
+FROM (SELECT DISTINCT "topic", "partition", "offset" AS event_offset, "timestamp" AS ts,
+             try(decode(value)) AS v FROM pageview_events)
+WHERE CASE WHEN NOT coalesce(json_valid(v), false) THEN true
+           WHEN json_type(v) <> 'OBJECT' THEN true
+           ELSE NOT regexp_matches(coalesce(json_extract_string(v, '$.user_id'), ''), '^\s*[-+]?[0-9]+\s*$')
+      END
+"""

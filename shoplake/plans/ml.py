@@ -222,7 +222,7 @@ def score_by_region(spark: SparkSession, tables_dir: str, lake_dir: str | None =
     coefficient table (one stored model per region) is joined back by region.
     """
     root = _root(spark, tables_dir, lake_dir)
-    users = inputs.users(spark, tables_dir).groupBy("id").agg(F.first("administrative_unit").alias("region"))
+    users = inputs.users(spark, tables_dir).select("id", F.col("administrative_unit").alias("region")).distinct()
     rows = (compute_order_features(spark, tables_dir).where(F.col(LABEL).isNotNull())
             .join(users.withColumnRenamed("id", "user_id"), "user_id", "inner"))
     coef = models.grouped_least_squares(rows, "region", fx.ORDER_FLAGS, LABEL)
@@ -436,7 +436,7 @@ def forecast_daily_order_value(spark: SparkSession, tables_dir: str) -> DataFram
     Daily totals are one aggregate; each region's series is fitted in its own
     task (``applyInPandas``), so regions scale out independently.
     """
-    users = inputs.users(spark, tables_dir).groupBy("id").agg(F.first("administrative_unit").alias("region"))
+    users = inputs.users(spark, tables_dir).select("id", F.col("administrative_unit").alias("region")).distinct()
     daily = (inputs.orders(spark, tables_dir).where(F.col("orderValue").isNotNull() & F.col("orderDate").isNotNull())
              .join(users.withColumnRenamed("id", "userId"), "userId", "inner")
              .groupBy("region", F.to_date("orderDate").alias("ds")).agg(F.sum("orderValue").alias("y")))

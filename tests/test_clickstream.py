@@ -140,3 +140,8 @@ def test_correlation_plan_splits_users_by_bucket(spark, sf01):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert F is not None
+
+
+def test_quarantine_and_exact(spark, sf01, shared_lake):
+    assert_same(job.pageview_quarantine(spark, sf01, shared_lake), duck(sf01), sql.PAGEVIEW_QUARANTINE_SQL)
+    assert_same(job.pageview_star_correlation_exact(spark, sf01), duck(sf01), sql.PAGEVIEW_STAR_CORRELATION_EXACT_SQL)
