@@ -158,3 +158,48 @@ def rescue_fields(records: DataFrame, declared: list[str]) -> Column:
     as_map = F.from_json(F.col("value").cast("string"), T.MapType(T.StringType(), T.StringType()))
     keep = F.map_filter(as_map, lambda k, v: ~k.isin(*declared))
     return F.when(F.size(keep) > 0, keep)
+
+
+def payload_keys(records: DataFrame) -> list[str]:
+    """Distinct top-level payload keys of a batch of records, sorted.
+
+    Only the key names reach the driver; their number is the width of the
+    payload schema, not the number of records.
+    """
+    keys = (records.select(F.explode(F.json_object_keys(F.col("value").cast("string"))).alias("k"))
+            .distinct().collect())
+    return sorted(r.k for r in keys)
+
+
+def evolve_schema(records: DataFrame, declared: list[str], mode: str = "rescue",
+                  known_keys: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse payloads whose fields may drift from ``declared``.
+
+    Modes: ``add`` widens the schema with the new top-level keys (as text;
+    ``known_keys`` lists them, or they are discovered from a batch input),
+    ``rescue`` keeps the declared fields and puts new keys into one
+    ``rescued`` map, ``reject`` routes records carrying new keys to the second
+    output, ``ignore`` keeps the declared fields only. Returns the parsed
+    records (payload fields as text plus the envelope) and the rejected ones.
+    """
+    text = F.col("value").cast("string")
+    extra_keys = F.filter(F.json_object_keys(text), lambda k: ~k.isin(*declared))
+    if mode == "add":
+        keys = known_keys if known_keys is not None else payload_keys(records)
+        fields = declared + [k for k in keys if k not in declared]
+    else:
+        fields = list(declared)
+    j = payload(F.col("value"), fields)
+    out = records.withColumn("j", j).where(is_json_object(F.col("j")))
+    cols = [F.col(f"j.`{f}`").alias(f) for f in fields]
+    envelope = [c for c in records.columns if c != "value"]
+    empty = records.limit(0)
+    if mode == "rescue":
+        return out.select(*envelope, *cols, rescue_fields(out, declared).alias("rescued")), empty
+    if mode == "reject":
+        has_new = F.coalesce(F.size(extra_keys) > 0, F.lit(False))
+        return (out.where(~has_new).select(*envelope, *cols),
+                records.where(has_new))
+    if mode in ("add", "ignore"):
+        return out.select(*envelope, *cols), empty
+    raise ValueError(f"unknown schema evolution mode {mode!r}")
