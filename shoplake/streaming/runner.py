@@ -56,12 +56,22 @@ def start(df: DataFrame, sink_path: str | None, checkpoint: str, fmt: str = "par
     return writer.start(sink_path)
 
 
-def drain(df: DataFrame, sink_path: str | None, checkpoint: str, **kwargs) -> None:
-    """Process all available input into the sink, then stop."""
+def drain(df: DataFrame, sink_path: str | None, checkpoint: str, **kwargs):
+    """Process all available input into the sink, then stop.
+
+    Returns the finished query, whose progress reports rows and state sizes.
+    """
     query = start(df, sink_path, checkpoint, **kwargs)
     query.awaitTermination()
     if query.exception():
         raise query.exception()
+    return query
+
+
+def state_rows(query) -> int:
+    """Rows left in the state stores of a finished query (0 when stateless)."""
+    progress = query.lastProgress or {}
+    return sum(op.get("numRowsTotal", 0) for op in progress.get("stateOperators", []))
 
 
 def upsert_batches(path: str, fmt: str = "json", partition_by: list[str] | None = None):
