@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.operators.joins import lookup_join
+
 PV_COLUMNS = ["ts", "user_id", "http_method", "uri", "client_ip", "user_agent", "latency",
               "partition", "event_offset"]
 
@@ -37,7 +39,7 @@ def enriched_alerts(pageviews: DataFrame, users: DataFrame, threshold: float = 2
     """
     alerts = high_latency(pageviews, threshold)
     dim = distinct_user_attributes(users, USER_ATTRIBUTES).withColumnRenamed("id", "user_id")
-    return alerts.join(dim, "user_id", "inner").select(
+    return lookup_join(alerts, dim, ["user_id"], "inner").select(
         "user_id", "http_method", "client_ip", "user_agent", "latency", "ts", "uri",
         *USER_ATTRIBUTES, "partition", "event_offset")
 
@@ -53,9 +55,9 @@ def vip_pageviews(pageviews: DataFrame, vip: DataFrame, compat: bool = False) ->
             "partition", "event_offset"]
     if not compat:
         ids = vip.select(F.col("id").alias("user_id")).distinct()
-        return pageviews.join(ids, "user_id", "left_semi").select(*cols)
+        return lookup_join(pageviews, ids, ["user_id"], "left_semi").select(*cols)
     counts = vip.groupBy(F.col("id").alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
-    return (pageviews.join(counts, "user_id", "inner")
+    return (lookup_join(pageviews, counts, ["user_id"], "inner")
             .select(*cols, F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy_no")))
 
 

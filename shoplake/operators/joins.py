@@ -1,0 +1,27 @@
+"""Lookups of a large (possibly streaming) side in a dimension table.
+
+``lookup_join`` broadcasts the dimension only after counting its rows
+against a bound, so what is broadcast never grows past a known size, and a
+stream-static join does not shuffle the dimension on every micro-batch when
+it fits. Above the bound it is a shuffle join: in batch, adaptive execution
+splits partitions of a hot key (``spark.sql.adaptive.skewJoin.enabled``); on
+a stream, the trigger size bounds how many rows of one key a micro-batch
+holds.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension up to this many rows is broadcast (ids plus a few short
+# attributes: tens of megabytes at most).
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def lookup_join(large: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``large`` to a dimension with unique ``keys`` (inner, left or left_semi)."""
+    if dim.count() <= max_broadcast_rows:
+        return large.join(F.broadcast(dim), keys, how)
+    return large.join(dim, keys, how)

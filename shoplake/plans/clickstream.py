@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from shoplake import schemas
 from shoplake.operators import clickstream as cs
+from shoplake.operators.joins import lookup_join
 from shoplake.plans import inputs
 from shoplake.session import lake_root
 from shoplake.sources import topics
@@ -314,7 +315,7 @@ def stars_enriched(stars: DataFrame, users: DataFrame) -> DataFrame:
     """Valid ratings (1-5) of known users with the user's name, city and region."""
     dim = cs.distinct_user_attributes(users, ["name", "city", "administrative_unit"]) \
         .withColumnRenamed("id", "user_id")
-    return (stars.where(F.col("stars").between(1, 5)).join(dim, "user_id", "inner")
+    return (lookup_join(stars.where(F.col("stars").between(1, 5)), dim, ["user_id"], "inner")
             .select("user_id", "stars", "ts", F.unix_seconds("ts").alias("ts_epoch"), "name", "city",
                     "administrative_unit", "partition", "event_offset"))
 
