@@ -7,6 +7,9 @@ import os
 
 from pyspark.sql import SparkSession
 
+# Version of the lake's table and checkpoint layouts.
+LAKE_VERSION = "2"
+
 # Settings every job relies on: UTC wall clock, adaptive execution with
 # skew-join splitting and partition coalescing, and ANSI-safe parsing.
 DEFAULT_CONF = {
@@ -67,10 +70,12 @@ def lake_root(spark: SparkSession, tables_dir: str, lake_dir: str | None = None)
     """Root of the bronze/silver/gold folders fed from ``tables_dir``.
 
     An explicit ``lake_dir`` wins. Otherwise the lake sits in the shared
-    checkpoint folder under a name derived from the input folder, so runs over
-    the same inputs resume the same checkpoints and tables.
+    checkpoint folder under a name derived from the input folder and the
+    library's output version, so runs over the same inputs resume the same
+    checkpoints and tables, and a release that changes an output layout
+    starts a new lake instead of resuming an incompatible checkpoint.
     """
     if lake_dir:
         return lake_dir.rstrip("/")
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/shoplake-lake-{tag}"
+    return f"{shared_dir(spark)}/shoplake-lake-{LAKE_VERSION}-{tag}"

@@ -48,12 +48,34 @@ def start(df: DataFrame, sink_path: str | None, checkpoint: str, fmt: str = "par
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    if foreach_batch is not None:
-        return writer.foreachBatch(foreach_batch).start()
-    writer = writer.format(fmt).options(**format_options(fmt))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start(sink_path)
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query copies the session settings when it starts; the state
+    # partition count is then fixed in its checkpoint for good.
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
+    try:
+        if foreach_batch is not None:
+            return writer.foreachBatch(foreach_batch).start()
+        writer = writer.format(fmt).options(**format_options(fmt))
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        return writer.start(sink_path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Shuffle and state-store partitions of a new streaming query.
+
+    ``spark.shoplake.statePartitions`` when set; otherwise the session's
+    shuffle partitions, capped at twice the cores of the cluster, since every
+    stateful micro-batch runs one task per state partition.
+    """
+    configured = spark.conf.get("spark.shoplake.statePartitions", None)
+    if configured:
+        return int(configured)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))
 
 
 def drain(df: DataFrame, sink_path: str | None, checkpoint: str, **kwargs):
