@@ -1,7 +1,6 @@
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplake.operators import clickstream as cs
 from shoplake.plans import clickstream as job
@@ -139,7 +138,6 @@ def test_correlation_plan_splits_users_by_bucket(spark, sf01):
     pairs = cs.correlate(inputs.pageviews(spark, sf01), inputs.stars(spark, sf01))
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
-    assert F is not None
 
 
 def test_quarantine_and_exact(spark, sf01, shared_lake):

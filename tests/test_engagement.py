@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from shoplake.operators import engagement as eng
 from shoplake.plans import engagement as job
 from tests.conftest import assert_same, check_columns, duck
@@ -62,4 +60,3 @@ def test_order_item_counts(spark, sf01):
 def test_engagement_plan_has_no_cartesian_product(spark, sf01):
     plan = job.compute_engagements(spark, sf01, compat=True)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert F is not None
