@@ -43,16 +43,36 @@ def _ckpt(root: str, name: str) -> str:
     return f"{root}/_checkpoints/{name}"
 
 
+def _run(defer, df, path, checkpoint, **options) -> None:
+    """Drain a stream now, or add it to ``defer`` to be drained with others."""
+    if defer is None:
+        runner.drain(df, path, checkpoint, **options)
+    else:
+        defer.append((df, path, checkpoint, options))
+
+
 # --- silver parsed topics -------------------------------------------------
 
+PARSERS = {
+    # silver name: (raw table, parse function)
+    "pageviews": ("pageview_events", topics.parse_pageviews),
+    "stars": ("star_events", topics.parse_stars),
+}
+
+
+def _parse_specs(spark, tables_dir, root, name, source=None) -> list[tuple]:
+    table, parse = PARSERS[name]
+    raw = source if source is not None else topic_stream(spark, tables_dir, table)
+    good, bad = parse(raw, LATENESS)
+    return [(good, f"{root}/silver/{name}", _ckpt(root, f"parse_{name}"), {}),
+            (bad, f"{root}/silver/{name}_quarantine", _ckpt(root, f"parse_{name}_quarantine"), {})]
+
+
 def run_parse_pageviews(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                         source: DataFrame | None = None) -> str:
     """Drain the pageview topic into silver parsed pageviews and quarantine."""
     root = _root(spark, tables_dir, lake_dir)
-    raw = source if source is not None else topic_stream(spark, tables_dir, "pageview_events")
-    good, bad = topics.parse_pageviews(raw, LATENESS)
-    runner.drain(good, f"{root}/silver/pageviews", _ckpt(root, "parse_pageviews"))
-    runner.drain(bad, f"{root}/silver/pageviews_quarantine", _ckpt(root, "parse_pageviews_quarantine"))
+    runner.drain_all(_parse_specs(spark, tables_dir, root, "pageviews", source))
     return f"{root}/silver/pageviews"
 
 
@@ -60,13 +80,19 @@ def run_parse_stars(spark: SparkSession, tables_dir: str, lake_dir: str | None =
                     source: DataFrame | None = None) -> str:
     """Drain the star topic into silver parsed stars and quarantine."""
     root = _root(spark, tables_dir, lake_dir)
-    raw = source if source is not None else topic_stream(spark, tables_dir, "star_events")
-    good, bad = topics.parse_stars(raw, LATENESS)
-    runner.drain(good, f"{root}/silver/stars", _ckpt(root, "parse_stars"))
-    runner.drain(bad, f"{root}/silver/stars_quarantine", _ckpt(root, "parse_stars_quarantine"))
+    runner.drain_all(_parse_specs(spark, tables_dir, root, "stars", source))
     return f"{root}/silver/stars"
 
 
+def run_parse_topics(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
+                     pv_source: DataFrame | None = None, st_source: DataFrame | None = None) -> tuple[str, str]:
+    """Drain both topics into silver together (four independent streams)."""
+    root = _root(spark, tables_dir, lake_dir)
+    runner.drain_all(_parse_specs(spark, tables_dir, root, "pageviews", pv_source)
+                     + _parse_specs(spark, tables_dir, root, "stars", st_source))
+    return f"{root}/silver/pageviews", f"{root}/silver/stars"
+
+
 def parse_pageviews(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse raw pageview records into the typed silver table, quarantining bad ones."""
     path = run_parse_pageviews(spark, tables_dir, lake_dir)
@@ -166,20 +192,20 @@ STAR_ARCHIVE_SCHEMA = ("user_id BIGINT, stars INT, EventProcessedUtcTime TIMESTA
                        "EventEnqueuedUtcTime TIMESTAMP, year STRING, month STRING, day STRING")
 
 
-def run_raw_pageviews_archive(spark, tables_dir, lake_dir=None, source=None) -> str:
+def run_raw_pageviews_archive(spark, tables_dir, lake_dir=None, source=None, defer=None) -> str:
     root = _root(spark, tables_dir, lake_dir)
     raw = source if source is not None else topic_stream(spark, tables_dir, "pageview_events")
     path = f"{root}/bronze/pageviews"
-    runner.drain(archive_pageview_rows(raw), path, _ckpt(root, "raw_pageviews_archive"),
+    _run(defer, archive_pageview_rows(raw), path, _ckpt(root, "raw_pageviews_archive"),
                  partition_by=["year", "month", "day"])
     return path
 
 
-def run_raw_stars_archive(spark, tables_dir, lake_dir=None, source=None) -> str:
+def run_raw_stars_archive(spark, tables_dir, lake_dir=None, source=None, defer=None) -> str:
     root = _root(spark, tables_dir, lake_dir)
     raw = source if source is not None else topic_stream(spark, tables_dir, "star_events")
     path = f"{root}/bronze/stars"
-    runner.drain(archive_star_rows(raw), path, _ckpt(root, "raw_stars_archive"),
+    _run(defer, archive_star_rows(raw), path, _ckpt(root, "raw_stars_archive"),
                  partition_by=["year", "month", "day"])
     return path
 
@@ -232,13 +258,13 @@ def archive_raw_events(spark: SparkSession, tables_dir: str, lake_dir: str | Non
 ALERT_COLUMNS = cs.PV_COLUMNS
 
 
-def run_alerts(spark, tables_dir, lake_dir, threshold, name, fmt, dated, pv_path=None) -> str:
+def run_alerts(spark, tables_dir, lake_dir, threshold, name, fmt, dated, pv_path=None, defer=None) -> str:
     root = _root(spark, tables_dir, lake_dir)
     alerts = cs.high_latency(_pageview_source(spark, tables_dir, lake_dir, pv_path), threshold)
     path = f"{root}/silver/{name}"
     if dated:
         alerts = alerts.select("*", *runner.dated_columns("ts"))
-    runner.drain(alerts, path, _ckpt(root, name), fmt=fmt,
+    _run(defer, alerts, path, _ckpt(root, name), fmt=fmt,
                  partition_by=["year", "month", "day"] if dated else None)
     return path
 
@@ -263,12 +289,12 @@ ENRICHED_SCHEMA = ("user_id BIGINT, http_method STRING, client_ip STRING, user_a
                    "administrative_unit STRING, description STRING, partition INT, event_offset BIGINT")
 
 
-def run_enriched_alerts(spark, tables_dir, lake_dir=None, pv_path=None, users=None) -> str:
+def run_enriched_alerts(spark, tables_dir, lake_dir=None, pv_path=None, users=None, defer=None) -> str:
     root = _root(spark, tables_dir, lake_dir)
     users = users if users is not None else inputs.users(spark, tables_dir)
     out = cs.enriched_alerts(_pageview_source(spark, tables_dir, lake_dir, pv_path), users, 2000)
     path = f"{root}/silver/pageviews_high_latency_enriched"
-    runner.drain(out.select("*", *runner.dated_columns("ts")), path,
+    _run(defer, out.select("*", *runner.dated_columns("ts")), path,
                  _ckpt(root, "pageviews_high_latency_enriched"), fmt="json",
                  partition_by=["year", "month", "day"])
     return path
@@ -286,12 +312,12 @@ VIP_SCHEMA = ("user_id BIGINT, http_method STRING, client_ip STRING, user_agent
               "ts TIMESTAMP, uri STRING, partition INT, event_offset BIGINT")
 
 
-def run_vip_pageviews(spark, tables_dir, lake_dir=None, pv_path=None, vip=None) -> str:
+def run_vip_pageviews(spark, tables_dir, lake_dir=None, pv_path=None, vip=None, defer=None) -> str:
     root = _root(spark, tables_dir, lake_dir)
     vip = vip if vip is not None else inputs.vip(spark, tables_dir)
     out = cs.vip_pageviews(_pageview_source(spark, tables_dir, lake_dir, pv_path), vip)
     path = f"{root}/bronze/vip_only"
-    runner.drain(out.select("*", *runner.dated_columns("ts")), path, _ckpt(root, "vip_only"),
+    _run(defer, out.select("*", *runner.dated_columns("ts")), path, _ckpt(root, "vip_only"),
                  partition_by=["year", "month", "day"])
     return path
 
@@ -339,17 +365,19 @@ BOUNDARY_SCHEMA = ("user_id BIGINT, http_method STRING, client_ip STRING, user_a
                    "star_partition INT, star_offset BIGINT")
 
 
-def run_correlation(spark, tables_dir, lake_dir=None, mode="elapsed", pv_path=None, st_path=None) -> str:
+def run_correlation(spark, tables_dir, lake_dir=None, mode="elapsed", pv_path=None, st_path=None, defer=None) -> str:
     root = _root(spark, tables_dir, lake_dir)
+    if pv_path is None and st_path is None:
+        pv_path, st_path = run_parse_topics(spark, tables_dir, lake_dir)
     pairs = cs.correlate(_pageview_source(spark, tables_dir, lake_dir, pv_path),
                          _star_source(spark, tables_dir, lake_dir, st_path), 15, mode, LATENESS)
     if mode == "boundary":
         path = f"{root}/silver/pageviews_stars_correlation"
-        runner.drain(pairs.select("*", *runner.dated_columns("ts")), path,
+        _run(defer, pairs.select("*", *runner.dated_columns("ts")), path,
                      _ckpt(root, "pageviews_stars_correlation"), partition_by=["year", "month", "day"])
     else:
         path = f"{root}/silver/pageview_star_pairs"
-        runner.drain(pairs, path, _ckpt(root, "pageview_star_pairs"))
+        _run(defer, pairs, path, _ckpt(root, "pageview_star_pairs"))
     return path
 
 
@@ -373,11 +401,11 @@ FIRST_EVENT_SCHEMA = ("user_id BIGINT, hour_start TIMESTAMP, ts TIMESTAMP, clien
                       "year STRING, month STRING, day STRING, batch_id BIGINT")
 
 
-def run_method_counts(spark, tables_dir, lake_dir=None, pv_path=None) -> str:
+def run_method_counts(spark, tables_dir, lake_dir=None, pv_path=None, defer=None) -> str:
     root = _root(spark, tables_dir, lake_dir)
     counts = cs.method_counts(_pageview_source(spark, tables_dir, lake_dir, pv_path), watermark=LATENESS)
     path = f"{root}/silver/pageviews_by_http_method"
-    runner.drain(counts.select("*", *runner.dated_columns("WindowEnd")), None,
+    _run(defer, counts.select("*", *runner.dated_columns("WindowEnd")), None,
                  _ckpt(root, "pageviews_by_http_method"), output_mode="update",
                  foreach_batch=runner.upsert_batches(path, "json", ["year", "month", "day"]))
     return path
@@ -390,11 +418,11 @@ def method_counts(spark: SparkSession, tables_dir: str, lake_dir: str | None = N
     return df.select("count", "http_method", "WindowEnd")
 
 
-def run_first_event_per_hour(spark, tables_dir, lake_dir=None, pv_path=None) -> str:
+def run_first_event_per_hour(spark, tables_dir, lake_dir=None, pv_path=None, defer=None) -> str:
     root = _root(spark, tables_dir, lake_dir)
     first = cs.first_event_per_hour(_pageview_source(spark, tables_dir, lake_dir, pv_path), LATENESS)
     path = f"{root}/silver/first_event_in_user_sequence"
-    runner.drain(first.select("*", *runner.dated_columns("hour_start")), None,
+    _run(defer, first.select("*", *runner.dated_columns("hour_start")), None,
                  _ckpt(root, "first_event_in_user_sequence"), output_mode="update",
                  foreach_batch=runner.upsert_batches(path, "json", ["year", "month", "day"]))
     return path
@@ -498,31 +526,35 @@ def clickstream_outputs(spark: SparkSession, tables_dir: str, lake_dir: str | No
     root = _root(spark, tables_dir, lake_dir)
     job = f"{root}/clickstream"
     landing = run_land_topics(spark, tables_dir, job)
-    pv = run_parse_pageviews(spark, tables_dir, job, landed_topic(spark, landing, PAGEVIEW_TOPIC))
-    st = run_parse_stars(spark, tables_dir, job, landed_topic(spark, landing, STAR_TOPIC))
+    pv, st = run_parse_topics(spark, tables_dir, job, landed_topic(spark, landing, PAGEVIEW_TOPIC),
+                              landed_topic(spark, landing, STAR_TOPIC))
     users, vip = inputs.users(spark, tables_dir), inputs.vip(spark, tables_dir)
     dated = ", year STRING, month STRING, day STRING"
     pv_ddl = ("ts TIMESTAMP, user_id BIGINT, http_method STRING, uri STRING, client_ip STRING, "
               "user_agent STRING, latency DOUBLE, partition INT, event_offset BIGINT")
+    landed_pv, landed_st = (landed_topic(spark, landing, t) for t in (PAGEVIEW_TOPIC, STAR_TOPIC))
+    pending = []
     outputs = [
         ("raw_pageviews_archive", "parquet",
-         run_raw_pageviews_archive(spark, tables_dir, job, landed_topic(spark, landing, PAGEVIEW_TOPIC)),
-         PV_ARCHIVE_SCHEMA, None),
+         run_raw_pageviews_archive(spark, tables_dir, job, landed_pv, defer=pending), PV_ARCHIVE_SCHEMA, None),
         ("raw_stars_archive", "parquet",
-         run_raw_stars_archive(spark, tables_dir, job, landed_topic(spark, landing, STAR_TOPIC)),
-         STAR_ARCHIVE_SCHEMA, None),
-        ("vip_pageviews", "parquet", run_vip_pageviews(spark, tables_dir, job, pv, vip), VIP_SCHEMA + dated, None),
+         run_raw_stars_archive(spark, tables_dir, job, landed_st, defer=pending), STAR_ARCHIVE_SCHEMA, None),
+        ("vip_pageviews", "parquet", run_vip_pageviews(spark, tables_dir, job, pv, vip, defer=pending),
+         VIP_SCHEMA + dated, None),
         ("pageview_star_correlation_boundary", "parquet",
-         run_correlation(spark, tables_dir, job, "boundary", pv, st), BOUNDARY_SCHEMA + dated, None),
-        ("method_counts", "json", run_method_counts(spark, tables_dir, job, pv), METHOD_COUNT_SCHEMA,
-         ["WindowEnd", "http_method"]),
+         run_correlation(spark, tables_dir, job, "boundary", pv, st, defer=pending), BOUNDARY_SCHEMA + dated, None),
+        ("method_counts", "json", run_method_counts(spark, tables_dir, job, pv, defer=pending),
+         METHOD_COUNT_SCHEMA, ["WindowEnd", "http_method"]),
         ("high_latency_alerts", "json",
-         run_alerts(spark, tables_dir, job, 2000, "pageviews_high_latency", "json", True, pv), pv_ddl + dated, None),
-        ("enriched_latency_alerts", "json", run_enriched_alerts(spark, tables_dir, job, pv, users),
+         run_alerts(spark, tables_dir, job, 2000, "pageviews_high_latency", "json", True, pv, defer=pending),
+         pv_ddl + dated, None),
+        ("enriched_latency_alerts", "json", run_enriched_alerts(spark, tables_dir, job, pv, users, defer=pending),
          ENRICHED_SCHEMA + dated, None),
-        ("first_event_per_hour", "json", run_first_event_per_hour(spark, tables_dir, job, pv), FIRST_EVENT_SCHEMA,
-         ["user_id", "hour_start"]),
+        ("first_event_per_hour", "json", run_first_event_per_hour(spark, tables_dir, job, pv, defer=pending),
+         FIRST_EVENT_SCHEMA, ["user_id", "hour_start"]),
     ]
+    # The eight outputs are independent streams: drain them together.
+    runner.drain_all(pending)
     report = [(name, fmt, _rows(spark, path, fmt, schema, keys)) for name, fmt, path, schema, keys in outputs]
     return spark.createDataFrame(report, "output STRING, format STRING, rows BIGINT")
 

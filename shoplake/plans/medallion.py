@@ -172,8 +172,7 @@ def refresh_engagements(spark: SparkSession, tables_dir: str, lake_dir: str | No
     run_load(spark, tables_dir, "vipusers", lake_dir)
     run_snapshot(spark, tables_dir, "orders", lake_dir)
     run_snapshot(spark, tables_dir, "items", lake_dir)
-    clickstream.run_parse_pageviews(spark, tables_dir, lake_dir)
-    clickstream.run_parse_stars(spark, tables_dir, lake_dir)
+    clickstream.run_parse_topics(spark, tables_dir, lake_dir)
     return refresh_gold(spark, root)
 
 
@@ -189,10 +188,12 @@ def medallion_run(spark: SparkSession, tables_dir: str, lake_dir: str | None = N
         run_load(spark, tables_dir, entity, lake_dir)
     for entity in ("orders", "items"):
         run_snapshot(spark, tables_dir, entity, lake_dir)
-    pv = clickstream.run_parse_pageviews(spark, tables_dir, lake_dir)
-    st = clickstream.run_parse_stars(spark, tables_dir, lake_dir)
-    clickstream.run_alerts(spark, tables_dir, lake_dir, 4000, "pageviews_severe_latency", "parquet", False, pv)
-    clickstream.run_correlation(spark, tables_dir, lake_dir, "elapsed", pv, st)
+    pv, st = clickstream.run_parse_topics(spark, tables_dir, lake_dir)
+    pending = []
+    clickstream.run_alerts(spark, tables_dir, lake_dir, 4000, "pageviews_severe_latency", "parquet", False, pv,
+                           defer=pending)
+    clickstream.run_correlation(spark, tables_dir, lake_dir, "elapsed", pv, st, defer=pending)
+    runner.drain_all(pending)
     return refresh_gold(spark, root)
 
 

@@ -90,6 +90,23 @@ def drain(df: DataFrame, sink_path: str | None, checkpoint: str, **kwargs):
     return query
 
 
+def drain_all(specs: list[tuple]) -> list:
+    """Drain independent streams together: start all, then wait for all.
+
+    ``specs`` holds (df, sink_path, checkpoint, options) tuples. The queries
+    share the executors; the first failure is raised once all have stopped.
+    """
+    queries = [start(df, path, ckpt, **opts) for df, path, ckpt, opts in specs]
+    errors = []
+    for query in queries:
+        query.awaitTermination()
+        if query.exception():
+            errors.append(query.exception())
+    if errors:
+        raise errors[0]
+    return queries
+
+
 def state_rows(query) -> int:
     """Rows left in the state stores of a finished query (0 when stateless)."""
     progress = query.lastProgress or {}
