@@ -162,17 +162,21 @@ def first_event_per_hour(pageviews: DataFrame, watermark: str | None = None) ->
                           F.col("f.client_ip").alias("client_ip"), F.col("f.uri").alias("uri"))
 
 
-def first_event_after_gap(pageviews: DataFrame, gap_minutes: int = 60) -> DataFrame:
+def first_event_after_gap(pageviews: DataFrame, gap_minutes: int = 60, bucket_hours: int = 24) -> DataFrame:
     """Views with no earlier view of the same user in the preceding gap (batch).
 
     Views are ordered per user by (ts, partition, offset); a view opens a
     sequence when the previous view in that order is more than the gap
     before it. To keep a hot user from landing in one task, the rows are
-    grouped by (user, day); each group also receives the last gap of the
-    previous day as context rows, which are not emitted themselves.
+    grouped by (user, time bucket); each group also receives the last gap of
+    the previous bucket as context rows, which are not emitted themselves.
+    Smaller buckets spread a hot user further at the cost of more context
+    rows (gap / bucket of the data is copied).
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    day_us = 86_400 * 1_000_000
+    day_us = bucket_hours * 3600 * 1_000_000
+    if gap_us > day_us:
+        raise ValueError("the bucket must be at least as long as the gap")
     us = F.unix_micros("ts")
     base = pageviews.select("user_id", "ts", "client_ip", "uri", "partition", "event_offset",
                             F.floor(us / day_us).alias("day"))

@@ -10,6 +10,8 @@ duplicates.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,6 +30,7 @@ LANDED = {
     "products": ("products", schemas.PRODUCTS, False),
 }
 SNAPSHOTS = {"orders": "shop_orders", "items": "order_items"}
+LOG = logging.getLogger(__name__)
 
 
 def _root(spark, tables_dir, lake_dir):
@@ -140,6 +143,7 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str, lake_dir: str | None
         try:
             report.append((entity, mode, "succeeded", int(run())))
         except Exception:
+            LOG.exception("copying %s from bronze to silver failed", entity)
             report.append((entity, mode, "failed", None))
     return spark.createDataFrame(report, "entity STRING, mode STRING, status STRING, rows BIGINT")
 

@@ -143,3 +143,11 @@ def test_correlation_plan_splits_users_by_bucket(spark, sf01):
 def test_quarantine_and_exact(spark, sf01, shared_lake):
     assert_same(job.pageview_quarantine(spark, sf01, shared_lake), duck(sf01), sql.PAGEVIEW_QUARANTINE_SQL)
     assert_same(job.pageview_star_correlation_exact(spark, sf01), duck(sf01), sql.PAGEVIEW_STAR_CORRELATION_EXACT_SQL)
+
+
+def test_gap_buckets_do_not_change_the_result(spark, sf01):
+    from shoplake.plans import inputs
+    pv = inputs.pageviews(spark, sf01)
+    daily = sorted(tuple(r) for r in cs.first_event_after_gap(pv, 60, 24).collect())
+    hourly = sorted(tuple(r) for r in cs.first_event_after_gap(pv, 60, 1).collect())
+    assert daily == hourly and len(daily) > 0
