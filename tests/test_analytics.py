@@ -8,6 +8,7 @@ from shoplake.operators.features import drop_sparse
 from shoplake.plans import analytics as job
 from shoplake.plans import analytics_sql as sql
 from shoplake.plans import ml
+from shoplake.plans.tables_sql import CLEAN_TRAINING_ROWS_SQL
 from tests.conftest import assert_same, duck
 
 
@@ -83,6 +84,7 @@ def test_cleaning_and_imputing(spark, sf01):
     assert clean.columns == ts.columns
     expected = ts.where(F.col("order_value").isNotNull() & F.col("total_orders_value").isNotNull()).count()
     assert clean.count() == expected
+    assert_same(clean, duck(sf01), CLEAN_TRAINING_ROWS_SQL)
     assert_same(job.impute_order_values(spark, sf01), duck(sf01), sql.IMPUTE_ORDER_VALUES_SQL)
 
 

@@ -151,3 +151,21 @@ def test_gap_buckets_do_not_change_the_result(spark, sf01):
     daily = sorted(tuple(r) for r in cs.first_event_after_gap(pv, 60, 24).collect())
     hourly = sorted(tuple(r) for r in cs.first_event_after_gap(pv, 60, 1).collect())
     assert daily == hourly and len(daily) > 0
+
+
+def test_rescued_fields_match_a_plain_json_parse(spark, sf01):
+    import json
+    got = {(r.partition, r.event_offset): r.rescued for r in job.rescue_pageview_fields(spark, sf01).collect()}
+    parsed = set(got)
+    declared = {"user_id", "http_method", "uri", "client_ip", "user_agent", "latency"}
+    raw = spark.read.parquet(f"{sf01}/pageview_events.parquet").select("partition", "offset", "value").collect()
+    with_new = 0
+    for r in raw:
+        key = (r.partition, r.offset)
+        if key not in parsed:
+            continue
+        doc = json.loads(bytes(r.value).decode("utf-8"))
+        extra = {k: (v if isinstance(v, str) else json.dumps(v)) for k, v in doc.items() if k not in declared}
+        assert (got[key] or {}) == extra, key
+        with_new += bool(extra)
+    assert with_new > 0

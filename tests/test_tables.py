@@ -7,16 +7,14 @@ from shoplake.operators import tables as tb
 from shoplake.plans import clickstream
 from shoplake.plans import tables as job
 from shoplake.plans import ml_sql
+from shoplake.plans import tables_sql as tsql
 from tests.conftest import assert_same, duck
 
 ORDERS_SQL = "SELECT * FROM shop_orders"
 
 
 def test_orders_by_month(spark, sf01, lake):
-    df = job.orders_by_month(spark, sf01, lake)
-    sql = """SELECT *, CAST(year(orderDate) AS INTEGER) AS order_year,
-                    CAST(month(orderDate) AS INTEGER) AS order_month FROM shop_orders"""
-    assert_same(df, duck(sf01), sql)
+    assert_same(job.orders_by_month(spark, sf01, lake), duck(sf01), tsql.ORDERS_BY_MONTH_SQL)
     meta = sinks.table_meta(spark, f"{lake}/silver/orders_by_month")
     assert meta["partition_by"] == ["order_year", "order_month"]
 
@@ -39,15 +37,9 @@ def test_clone_is_independent(spark, sf01, lake):
     assert src != dst and not dst.startswith(src)
 
 
-def test_merge_user_emails(spark, sf01, lake):
-    sql = """
-    WITH s AS (SELECT user_id, email, updated FROM email_updates
-               QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated DESC, email IS NULL, email) = 1)
-    SELECT coalesce(t.user_id, s.user_id) AS user_id,
-           CASE WHEN t.user_id IS NULL OR (t.email IS NULL AND s.email IS NOT NULL) THEN s.email ELSE t.email END AS email,
-           CASE WHEN t.user_id IS NULL OR (t.email IS NULL AND s.email IS NOT NULL) THEN s.updated ELSE t.updated END AS updated
-    FROM user_emails t FULL OUTER JOIN s ON s.user_id = t.user_id"""
-    assert_same(job.merge_user_emails(spark, sf01, lake), duck(sf01), sql)
+def test_merge_user_emails(spark, sf01, odd, lake):
+    assert_same(job.merge_user_emails(spark, sf01, lake), duck(sf01), tsql.MERGE_USER_EMAILS_SQL)
+    assert_same(job.merge_user_emails(spark, odd, lake + "-odd"), duck(odd), tsql.MERGE_USER_EMAILS_SQL)
 
 
 def test_merge_edge_cases(spark):
@@ -62,31 +54,27 @@ def test_merge_edge_cases(spark):
 
 
 def test_validate_orders(spark, sf01, lake):
-    report = {r.rule: r.violations for r in job.validate_orders(spark, sf01, lake).collect()}
     con = duck(sf01)
-    want = con.sql("""SELECT count(*) FILTER (WHERE userId IS NULL), count(*) FILTER (WHERE orderDate IS NULL),
-                             count(*) FILTER (WHERE orderValue IS NULL OR orderValue <= 0) FROM shop_orders""").fetchall()[0]
-    assert (report["valid_user"], report["valid_date"], report["valid_value"]) == want
-    clean = sinks.read_lake_table(spark, f"{lake}/silver/orders_clean")
-    assert_same(clean, con, """SELECT * FROM shop_orders WHERE userId IS NOT NULL AND orderDate IS NOT NULL
-                                AND orderValue > 0""")
+    assert_same(job.validate_orders(spark, sf01, lake), con, tsql.VALIDATE_ORDERS_SQL)
+    assert_same(sinks.read_lake_table(spark, f"{lake}/silver/orders_clean"), con, tsql.CLEAN_ORDERS_SQL)
+    any_violation = any(n for _, n in con.sql(tsql.VALIDATE_ORDERS_SQL).fetchall())
     try:
         job.validate_orders(spark, sf01, lake + "-fail", fail=True)
         raised = False
     except ValueError:
         raised = True
-    assert raised == any(want)
+    assert raised == any_violation
+    assert not sinks.path_exists(spark, f"{lake}-fail/silver/orders_clean") or not raised
 
 
 def test_reader_views(spark, sf01):
     con = duck(sf01)
-    assert_same(job.redact_user_contacts(spark, sf01), con,
-                "SELECT id, name, city, 'REDACTED' AS street_address, 'REDACTED' AS phone_number FROM shop_users")
+    assert_same(job.redact_user_contacts(spark, sf01), con, tsql.REDACT_USER_CONTACTS_SQL)
     assert job.redact_user_contacts(spark, sf01, is_member=True).where("street_address = 'REDACTED'").count() == 0
-    assert_same(job.mask_user_emails(spark, sf01), con,
-                "SELECT user_id, CASE WHEN email IS NULL THEN NULL WHEN contains(email, '@') "
-                "THEN regexp_extract(email, '@([^@]*)$', 1) ELSE '' END AS email, updated FROM user_emails")
-    assert_same(job.restrict_large_orders(spark, sf01), con, "SELECT * FROM shop_orders WHERE orderValue <= 1000000")
+    assert_same(job.mask_user_emails(spark, sf01), con, tsql.MASK_USER_EMAILS_SQL)
+    assert_same(job.restrict_large_orders(spark, sf01), con, tsql.RESTRICT_LARGE_ORDERS_SQL)
+    assert job.restrict_large_orders(spark, sf01, is_privileged=True).count() == con.sql(
+        "SELECT count(*) FROM shop_orders").fetchall()[0][0]
 
 
 def test_merge_user_features(spark, sf01, lake):
