@@ -129,3 +129,14 @@ SELECT orderId, coalesce(orderValue, (SELECT avg(orderValue) FROM shop_orders))
        CASE WHEN orderValue IS NULL THEN 1 ELSE 0 END AS orderValue_was_missing
 FROM shop_orders
 """
+
+# Methods ranked by descending count, ties in ascending text order; one-hot
+# without the last slot.
+ENCODE_HTTP_METHODS_SQL = f"""WITH {PV},
+     c AS (SELECT http_method, count(*) AS n FROM pv WHERE http_method IS NOT NULL GROUP BY http_method),
+     r AS (SELECT http_method, CAST(row_number() OVER (ORDER BY n DESC, http_method) - 1 AS INTEGER) AS idx,
+                  count(*) OVER () AS k FROM c)
+SELECT pv."partition", pv.event_offset, r.idx AS method_index,
+       list_transform(range(0, k - 1), lambda i: CAST(CASE WHEN i = r.idx THEN 1 ELSE 0 END AS DOUBLE))
+           AS method_vector
+FROM pv JOIN r ON r.http_method = pv.http_method"""

@@ -113,3 +113,8 @@ def test_stable_split(spark, sf01):
     b = job.stable_split(spark, sf01)
     assert a.join(b.withColumnRenamed("split", "s2"), "order_id").where("split != s2").count() == 0
     assert a.count() == duck(sf01).sql(sql.STABLE_SPLIT_COUNT_SQL).fetchall()[0][0]
+
+
+def test_encoding_matches_sql(spark, sf01, odd):
+    assert_same(job.encode_http_methods(spark, sf01), duck(sf01), sql.ENCODE_HTTP_METHODS_SQL)
+    assert_same(job.encode_http_methods(spark, odd), duck(odd), sql.ENCODE_HTTP_METHODS_SQL)
