@@ -2,8 +2,8 @@
 
 Every input is aggregated to one row per user before any join, so the joins
 are one-to-one on the user id and the result never materialises the product
-of a user's pageviews, orders, stars and VIP rows. The original one-step join
-multiplied those inputs; ``engagements(compat=True)`` reproduces its numbers
+of a user's pageviews, orders, stars and VIP rows. Joining all inputs first
+multiplies them; ``engagements(compat=True)`` reproduces its numbers
 in closed form from the same per-user aggregates.
 """
 
@@ -74,7 +74,7 @@ def engagements(users: DataFrame, pageviews: DataFrame, orders: DataFrame, items
     stars, ``stars``); ``orders``/``items`` the order and item-row tables;
     ``vip`` the VIP list (ids may repeat). Activity of unknown users drops out.
 
-    With ``compat`` the counts and sums are those of the original single join
+    With ``compat`` the counts and sums are those of the single join
     of users, pageviews, orders with item counts, stars and VIP rows, where
     each input multiplies the others: with U user copies and P, O, S, V rows
     (p, o, s, v the same but at least 1), pageviews = U*P*o*s*v,
@@ -128,7 +128,7 @@ def user_spend(users: DataFrame, orders: DataFrame, vip: DataFrame, compat: bool
 
     The VIP list is reduced to distinct ids before the join, so repeated VIP
     rows do not multiply the sum; ``compat`` multiplies it by the VIP rows as
-    the original join did.
+    the single join does.
     """
     base = distinct_users(users, ["administrative_unit", "birth_number"])
     spend = (orders.where(F.col("userId").isNotNull()).groupBy("userId")

@@ -1,4 +1,4 @@
-"""Engagement jobs: the gold table, its original-join variant and the export."""
+"""Engagement jobs: the gold table, its single-join variant and the export."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def user_engagements(spark: SparkSession, tables_dir: str, lake_dir: str | None
 
 
 def user_engagements_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Engagement numbers as the original one-step join produced them."""
+    """Engagement numbers of the single-join formulation (inputs joined before aggregating)."""
     return compute_engagements(spark, tables_dir, compat=True)
 
 
@@ -74,7 +74,7 @@ FROM u LEFT JOIN pvc ON pvc.user_id = u.id LEFT JOIN oc ON oc.user_id = u.id
        LEFT JOIN sc ON sc.user_id = u.id LEFT JOIN vc ON vc.id = u.id
 """
 
-# Reference SQL (DuckDB dialect): the original single join, rows multiplied
+# Reference SQL (DuckDB dialect): the single join, rows multiplied
 # by every one-to-many input, then aggregated.
 USER_ENGAGEMENTS_COMPAT_SQL = f"""
 WITH pv AS ({inputs.PARSED_PAGEVIEWS_SQL}),

@@ -4,7 +4,7 @@ bronze to silver, and the gold engagement refresh over the stream-fed tables.
 Landed documents are loaded incrementally (each file once, resumable);
 the SQL tables are full snapshots that replace the previous copy. Both
 topics are parsed incrementally into silver. ``medallion_run`` runs the
-whole notebook stack in order; every step can be re-run without adding
+whole lake refresh in order; every step can be re-run without adding
 duplicates.
 """
 
@@ -181,7 +181,7 @@ def refresh_engagements(spark: SparkSession, tables_dir: str, lake_dir: str | No
 
 
 def medallion_run(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The notebook stack end to end, in order, each step resumable.
+    """The whole lake refresh end to end, in order, each step resumable.
 
     Incremental loads of users, VIP list and products; snapshots of orders
     and items; parsing of both topics; the severe-latency alerts and the
