@@ -51,3 +51,45 @@ def test_schema_evolution_modes(spark):
     assert [r.user_id for r in kept.collect()] == ["1"] and rejected.count() == 2
     ignored, _ = topics.evolve_schema(raw, declared, "ignore")
     assert ignored.columns == ["offset", "user_id", "uri"] and ignored.count() == 3
+
+
+def test_parse_resumes_after_a_stop_without_loss_or_duplicates(spark, sf01, tmp_path):
+    from shoplake import schemas
+    from shoplake.plans import inputs
+    import time
+    raw = spark.read.parquet(f"{sf01}/pageview_events.parquet")
+    landing = tmp_path / "landing"
+    # Three landed files in arrival (time) order; each also re-lands a few
+    # records of the previous file, as a repeated landing would.
+    cuts = raw.agg(F.percentile_approx(F.unix_micros("timestamp"), [1 / 3, 2 / 3])).collect()[0][0]
+    bounds = [None, *cuts, None]
+    us = F.unix_micros("timestamp")
+    for i in range(3):
+        part = raw
+        if bounds[i] is not None:
+            part = part.where(us > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.where(us <= bounds[i + 1])
+        if i > 0:
+            previous = raw.where(us <= bounds[i]) if bounds[i - 1] is None else \
+                raw.where((us > bounds[i - 1]) & (us <= bounds[i]))
+            part = part.unionByName(previous.where(F.col("offset") % 50 == 0))
+        part.coalesce(1).write.parquet(str(landing / f"f{i}"))
+
+    def stream():
+        return (spark.readStream.schema(schemas.ENVELOPE).option("maxFilesPerTrigger", 1)
+                .option("recursiveFileLookup", True).parquet(str(landing)))
+    out, ckpt = str(tmp_path / "silver"), str(tmp_path / "ckpt")
+    good, _ = topics.parse_pageviews(stream(), "4 hours")
+    first = runner.start(good, out, ckpt, trigger="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline and not (first.lastProgress and first.lastProgress.get("numInputRows")):
+        time.sleep(0.5)
+    first.stop()
+    partial = spark.read.parquet(out).count() if (tmp_path / "silver").exists() else 0
+    good, _ = topics.parse_pageviews(stream(), "4 hours")
+    runner.drain(good, out, ckpt)
+    got = normalise([tuple(r) for r in spark.read.schema(schemas.PARSED_PAGEVIEWS).parquet(out).collect()])
+    want = normalise([tuple(r) for r in inputs.pageviews(spark, sf01).collect()])
+    assert partial <= len(want)
+    assert got == want
