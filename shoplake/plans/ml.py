@@ -105,9 +105,11 @@ def fit_order_model(spark: SparkSession, tables_dir: str, lake_dir: str | None =
     rows = eligible_rows(compute_training_set(spark, tables_dir))
     model = models.linear_pipeline(FEATURES, LABEL).fit(rows.where("split = 'train'"))
     path = f"{root}/{MODEL_DIR}"
-    model.write().overwrite().save(f"{path}/pipeline")
-    spec = {"features": FEATURES, "label": LABEL, "split": {"rule": "xxhash64(seed, order_id) % 100 < 20",
-                                                              "seed": SEED},
+    # Each fit is stored in its own folder; the spec written last points at it.
+    pipeline_path = f"{path}/v-{sinks.new_version_id()}/pipeline"
+    model.write().save(pipeline_path)
+    spec = {"features": FEATURES, "label": LABEL, "pipeline": pipeline_path,
+            "split": {"rule": "xxhash64(seed, order_id) % 100 < 20", "seed": SEED},
             "lookups": json.loads(feat.lookup_spec(f"{root}/{USER_FEATURE_TABLE}", "user_id", fx.USER_FEATURES)),
             "coefficients": models.coefficient_table(model, FEATURES)}
     sinks.write_text(spark, f"{path}/spec.json", json.dumps(spec))
@@ -119,7 +121,8 @@ def load_order_model(spark: SparkSession, tables_dir: str, lake_dir: str | None
     path = f"{_root(spark, tables_dir, lake_dir)}/{MODEL_DIR}"
     if not sinks.path_exists(spark, f"{path}/spec.json"):
         fit_order_model(spark, tables_dir, lake_dir)
-    return PipelineModel.load(f"{path}/pipeline"), json.loads(sinks.read_text(spark, f"{path}/spec.json"))
+    spec = json.loads(sinks.read_text(spark, f"{path}/spec.json"))
+    return PipelineModel.load(spec["pipeline"]), spec
 
 
 def _predictions(spark, tables_dir, lake_dir):

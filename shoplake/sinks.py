@@ -124,11 +124,14 @@ def read_lake_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def export_once(df: DataFrame, path: str) -> DataFrame:
     """Write an external Snappy Parquet export only if it does not exist yet.
 
-    An existing export is never refreshed; its stored rows are returned.
+    An existing export is never refreshed; its stored rows are returned. A
+    folder left without its success marker is reported, not removed.
     """
     spark = df.sparkSession
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+        if path_exists(spark, path):
+            raise FileExistsError(f"{path} holds an incomplete export; remove it to export again")
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -116,12 +116,13 @@ def state_rows(query) -> int:
 def upsert_batches(path: str, fmt: str = "json", partition_by: list[str] | None = None):
     """A foreachBatch writer for update-mode aggregates.
 
-    Each micro-batch's updated rows go to their own ``batch_id=N`` folder,
-    overwritten on retry, so a replayed batch is idempotent. Readers take
-    the row of the latest batch per key (``read_upserts``).
+    Each micro-batch's updated rows go to their own ``batch_id=N`` folder.
+    A replayed batch recomputes the same rows and appends them again; readers
+    take one row of the latest batch per key (``read_upserts``), so a replay
+    changes nothing and no earlier output is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite").format(fmt).options(**format_options(fmt))
+        writer = batch.write.mode("append").format(fmt).options(**format_options(fmt))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(f"{path}/batch_id={batch_id}")
