@@ -100,12 +100,15 @@ def _copy_stream(spark, root, entity, bronze, schema, partition_by=None):
     return spark.read.schema(schema).parquet(silver).count()
 
 
-def bronze_to_silver(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+def bronze_to_silver(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
+                     compat: bool = False) -> DataFrame:
     """Copy seven bronze entities to silver and report each one's status.
 
     Snapshot entities (orders, items) replace silver; the others append only
     rows not copied before (a checkpointed stream over the bronze table). A
-    failing entity is reported and the others still load.
+    failing entity is reported and the others still load. With ``compat``
+    snapshots are appended as insert-only sinks do, so every run adds another
+    full copy of orders and items.
     """
     root = _root(spark, tables_dir, lake_dir)
     steps = []
@@ -120,8 +123,12 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str, lake_dir: str | None
     def snapshot(entity):
         def run():
             bronze = run_snapshot(spark, tables_dir, entity, lake_dir)
-            sinks.replace_table(sinks.read_lake_table(spark, bronze), f"{root}/silver/{entity}")
-            return sinks.read_lake_table(spark, f"{root}/silver/{entity}").count()
+            silver = f"{root}/silver/{entity}"
+            if compat and sinks.table_meta(spark, silver) is not None:
+                sinks.append_by_name(sinks.read_lake_table(spark, bronze), silver)
+            else:
+                sinks.replace_table(sinks.read_lake_table(spark, bronze), silver)
+            return sinks.read_lake_table(spark, silver).count()
         return run
 
     def archive(entity, build, schema):
@@ -133,7 +140,8 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str, lake_dir: str | None
 
     steps = [("users", "append", landed("users")), ("vipusers", "append", landed("vipusers")),
              ("products", "append", landed("products")),
-             ("orders", "overwrite", snapshot("orders")), ("items", "overwrite", snapshot("items")),
+             ("orders", "append" if compat else "overwrite", snapshot("orders")),
+             ("items", "append" if compat else "overwrite", snapshot("items")),
              ("pageviews", "append", archive("pageviews", clickstream.run_raw_pageviews_archive,
                                              clickstream.PV_ARCHIVE_SCHEMA)),
              ("stars", "append", archive("stars", clickstream.run_raw_stars_archive,

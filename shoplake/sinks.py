@@ -135,6 +135,26 @@ def export_once(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_by_name(df: DataFrame, table_dir: str) -> None:
+    """Append rows to the current version of a table, matching columns by name.
+
+    Columns are reordered to the table's order; a missing or extra column is
+    an error rather than a silent NULL or drop.
+    """
+    spark = df.sparkSession
+    meta = table_meta(spark, table_dir)
+    if meta is None:
+        raise FileNotFoundError(f"no table at {table_dir}")
+    current = read_lake_table(spark, table_dir)
+    if sorted(current.columns) != sorted(df.columns):
+        raise ValueError(f"columns {df.columns} do not match the table's {current.columns}")
+    rows = df.select([df[c].cast(current.schema[c].dataType).alias(c) for c in current.columns])
+    writer = rows.write.mode("append").format(meta["format"])
+    if meta["partition_by"]:
+        writer = writer.partitionBy(*meta["partition_by"])
+    writer.save(meta["path"])
+
+
 def overwrite_if_same_schema(df: DataFrame, table_dir: str) -> bool:
     """Replace a table's rows only when ``df`` has the identical schema.
 

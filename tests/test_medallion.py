@@ -99,3 +99,25 @@ def test_clickstream_outputs(spark, sf01, lake):
     assert {r.format for r in report.values()} == {"parquet", "json"}
     again = {r.output: r.rows for r in clickstream.clickstream_outputs(spark, sf01, lake).collect()}
     assert again == {k: v.rows for k, v in report.items()}
+
+
+def test_bronze_to_silver_compat_appends_snapshots(spark, sf001, lake):
+    first = {r.entity: r for r in medallion.bronze_to_silver(spark, sf001, lake, compat=True).collect()}
+    second = {r.entity: r for r in medallion.bronze_to_silver(spark, sf001, lake, compat=True).collect()}
+    assert first["orders"].mode == "append"
+    assert second["orders"].rows == 2 * first["orders"].rows
+    assert second["items"].rows == 2 * first["items"].rows
+    assert second["users"].rows == first["users"].rows
+
+
+def test_append_by_name(spark, tmp_path):
+    table = str(tmp_path / "t")
+    sinks.replace_table(spark.createDataFrame([(1, "a")], "k bigint, v string"), table)
+    sinks.append_by_name(spark.createDataFrame([("b", 2)], "v string, k int"), table)
+    assert sorted(tuple(r) for r in sinks.read_lake_table(spark, table).collect()) == [(1, "a"), (2, "b")]
+    try:
+        sinks.append_by_name(spark.createDataFrame([(3,)], "k bigint"), table)
+        raised = False
+    except ValueError:
+        raised = True
+    assert raised
