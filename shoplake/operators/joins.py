@@ -1,11 +1,15 @@
 """Lookups of a large (possibly streaming) side in a dimension table.
 
-``lookup_join`` broadcasts the dimension only after counting its rows
-against a bound, so what is broadcast never grows past a known size, and a
-stream-static join does not shuffle the dimension on every micro-batch when
-it fits. Above the bound it is a shuffle join: in batch, adaptive execution
-splits partitions of a hot key (``spark.sql.adaptive.skewJoin.enabled``); on
-a stream, the trigger size bounds how many rows of one key a micro-batch
+In batch, adaptive execution decides at run time from the measured size of
+the shuffled dimension whether to broadcast it, and splits partitions of a
+hot key (``spark.sql.adaptive.skewJoin.enabled``); nothing is computed twice.
+
+Micro-batches of a stream get no adaptive execution, so a stream-static
+lookup would shuffle the whole dimension on every micro-batch. There
+``lookup_join`` counts the (pruned, de-duplicated) dimension once when the
+query is defined and broadcasts it only below a row bound, so what is
+broadcast never grows past a known size; above the bound it stays a shuffle
+join, and the trigger size bounds how many rows of one key a micro-batch
 holds.
 """
 
@@ -20,8 +24,14 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def lookup_join(large: DataFrame, dim: DataFrame, keys: list[str], how: str = "inner",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``large`` to a dimension with unique ``keys`` (inner, left or left_semi)."""
-    if dim.count() <= max_broadcast_rows:
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS, check: bool | None = None) -> DataFrame:
+    """Join ``large`` to a dimension with unique ``keys`` (inner, left or left_semi).
+
+    ``check`` forces (True) or skips (False) the counted broadcast; by
+    default it applies to streaming inputs only.
+    """
+    if check is None:
+        check = large.isStreaming
+    if check and dim.count() <= max_broadcast_rows:
         return large.join(F.broadcast(dim), keys, how)
     return large.join(dim, keys, how)

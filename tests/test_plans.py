@@ -69,14 +69,14 @@ def test_lookup_join_broadcasts_only_below_the_bound(spark):
     from shoplake.operators.joins import lookup_join
     large = spark.range(1000).withColumnRenamed("id", "k")
     dim = spark.range(10).withColumnRenamed("id", "k")
-    small_plan = plan_text(lookup_join(large, dim, ["k"], "left_semi"))
+    small_plan = plan_text(lookup_join(large, dim, ["k"], "left_semi", check=True))
     assert "BroadcastHashJoin" in small_plan
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        big_plan = plan_text(lookup_join(large, dim, ["k"], "left_semi", max_broadcast_rows=5))
+        big_plan = plan_text(lookup_join(large, dim, ["k"], "left_semi", max_broadcast_rows=5, check=True))
         assert "BroadcastHashJoin" not in big_plan
-        assert lookup_join(large, dim, ["k"], "left_semi", max_broadcast_rows=5).count() == 10
+        assert lookup_join(large, dim, ["k"], "left_semi", max_broadcast_rows=5, check=True).count() == 10
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
