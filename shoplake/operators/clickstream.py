@@ -133,11 +133,21 @@ def right_closed_window(ts: Column, size: str) -> Column:
 
 def method_counts(pageviews: DataFrame, size: str = "5 minutes", closed: str = "right",
                   time_col: str = "ts", watermark: str | None = None) -> DataFrame:
-    """Tumbling count of pageviews per HTTP method, labelled by window end."""
+    """Tumbling count of pageviews per HTTP method, labelled by window end.
+
+    For right-closed windows the time is shifted back by one microsecond in
+    its own column, and the watermark is set on that column, so the window
+    key carries the event time and its state is evicted as the watermark
+    passes (a window over an expression would keep every window forever).
+    """
     df = pageviews
+    t = time_col
+    if closed == "right":
+        t = "_window_time"
+        df = df.withColumn(t, F.col(time_col) - F.expr("INTERVAL 1 MICROSECOND"))
     if watermark:
-        df = df.withWatermark(time_col, watermark)
-    win = right_closed_window(F.col(time_col), size) if closed == "right" else F.window(time_col, size)
+        df = df.withWatermark(t, watermark)
+    win = F.window(t, size)
     return (df.groupBy(win.alias("w"), "http_method")
             .agg(F.count(F.lit(1)).alias("count"))
             .select("count", "http_method", F.col("w.end").alias("WindowEnd")))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import SparkSession
 
 # Version of the lake's table and checkpoint layouts.
-LAKE_VERSION = "3"
+LAKE_VERSION = "4"
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
 # skew-join splitting and partition coalescing, and ANSI-safe parsing.

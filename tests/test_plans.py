@@ -80,3 +80,23 @@ def test_lookup_join_broadcasts_only_below_the_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_window_state_is_evicted_by_the_watermark(spark, tmp_path):
+    # Made-up stream: views every 3 minutes over two days, two methods.
+    start = datetime.datetime(2024, 3, 1)
+    rows = [(start + datetime.timedelta(minutes=3 * i), 1, "GET" if i % 2 else "POST", "/", "", "ua", 1.0, 0, i)
+            for i in range(960)]
+    src = tmp_path / "pv"
+    spark.createDataFrame(rows, schemas.PARSED_PAGEVIEWS).write.parquet(str(src))
+    stream = spark.readStream.schema(schemas.PARSED_PAGEVIEWS).parquet(str(src))
+    for name, out in (("counts", cs.method_counts(stream, watermark="1 hour")),
+                      ("first", cs.first_event_per_hour(stream, watermark="1 hour"))):
+        query = runner.drain(out, None, str(tmp_path / f"ckpt-{name}"), output_mode="update",
+                             foreach_batch=runner.upsert_batches(str(tmp_path / name)))
+        groups = runner.read_upserts(spark, str(tmp_path / name),
+                                     ["WindowEnd", "http_method"] if name == "counts"
+                                     else ["user_id", "hour_start"]).count()
+        assert groups > 0
+        # Only the groups of the last hour or so stay in state once the watermark has passed.
+        assert runner.state_rows(query) < 60, (name, runner.state_rows(query))
