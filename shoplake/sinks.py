@@ -68,12 +68,6 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
 POINTER = "_current"
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder holding the current version of a replaceable table."""
-    text = read_text(spark, f"{table_dir}/{POINTER}")
-    return json.loads(text)["path"] if text else None
-
-
 def replace_table(df: DataFrame, table_dir: str, fmt: str = "parquet",
                   partition_by: list[str] | None = None, description: str | None = None,
                   properties: dict | None = None) -> str:
