@@ -46,8 +46,9 @@ def test_csv_round_trip_keeps_nulls_and_microseconds(spark, tmp_path):
     files.write_csv(df, out)
     back = files.read_csv(spark, out, schemas.ORDERS)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
-    # Read in place without options, every part file's header line is a row.
-    assert read_path(spark, out, "csv").where("_c0 != 'orderId'").count() == 2
+    # Read in place without options, each whole line is one column and every
+    # part file's header line is a row.
+    assert read_path(spark, out, "csv").where("_c0 NOT LIKE 'orderId|%'").count() == 2
 
 
 def test_read_path_parquet(spark, sf001):
