@@ -32,7 +32,7 @@ LATENESS = "4 hours"
 def topic_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The landed records of a topic as a stream."""
     return topics.read_landed_topic(
-        spark, runner.stream_source_path(table_path(tables_dir, name)), stream=True)
+        spark, runner.stream_source_path(table_path(tables_dir, name, spark), spark), stream=True)
 
 
 def _root(spark, tables_dir, lake_dir):

@@ -41,7 +41,7 @@ def run_load(spark: SparkSession, tables_dir: str, entity: str, lake_dir: str |
     """Incrementally load one landed entity into its bronze table."""
     root = _root(spark, tables_dir, lake_dir)
     name, schema, lineage = LANDED[entity]
-    landing = table_path(tables_dir, name)
+    landing = table_path(tables_dir, name, spark)
     fmt = "json" if landing.endswith(".json") else "parquet"
     return files.load_incremental(spark, landing, fmt, schema, f"{root}/bronze/{entity}",
                                   f"{root}/_checkpoints/load_{entity}", lineage=lineage)

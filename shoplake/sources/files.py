@@ -22,7 +22,7 @@ def stream_files(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
     reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(runner.stream_source_path(path))
+    return reader.load(runner.stream_source_path(path, spark))
 
 
 def with_lineage(df: DataFrame) -> DataFrame:

@@ -28,17 +28,21 @@ DECLARED = {
 }
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Path of table ``name`` inside ``tables_dir``."""
-    single = os.path.join(tables_dir, f"{name}.parquet")
-    if os.path.exists(single) or "://" in tables_dir:
-        return single
-    return os.path.join(tables_dir, name)
+def table_path(tables_dir: str, name: str, spark: SparkSession | None = None) -> str:
+    """Path of table ``name`` inside ``tables_dir``: ``<name>.parquet`` when that
+    exists, else the folder ``<name>``. With a session the check goes through
+    the cluster's file system (HDFS, object stores), else the local one."""
+    base = tables_dir.rstrip("/")
+    single = f"{base}/{name}.parquet"
+    if spark is not None:
+        from shoplake.sinks import path_exists
+        return single if path_exists(spark, single) else f"{base}/{name}"
+    return single if os.path.exists(single) else os.path.join(tables_dir, name)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a stored table, cast to its declared schema when it has one."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name, spark))
     schema = DECLARED.get(name)
     if schema is None:
         return df

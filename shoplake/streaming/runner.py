@@ -24,13 +24,21 @@ def format_options(fmt: str) -> dict:
     return JSON_OPTIONS if fmt == "json" else {}
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(path: str, spark: SparkSession | None = None) -> str:
     """Path a file stream source accepts for ``path``.
 
     File streams watch folders; a single landed file is watched through a
-    glob that matches exactly that file.
+    glob that matches exactly that file. With a session the check goes
+    through the cluster's file system, else the local one.
     """
-    if os.path.isfile(path):
+    if spark is not None:
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_file = fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+    else:
+        is_file = os.path.isfile(path)
+    if is_file:
         return path[:-1] + f"[{path[-1]}]"
     return path
 

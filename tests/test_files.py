@@ -54,3 +54,15 @@ def test_csv_round_trip_keeps_nulls_and_microseconds(spark, tmp_path):
 def test_read_path_parquet(spark, sf001):
     assert read_path(spark, f"{sf001}/vip_users.parquet").count() == \
         spark.read.parquet(f"{sf001}/vip_users.parquet").count()
+
+
+def test_table_paths_resolve_files_and_folders(spark, sf001, tmp_path):
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.runner import stream_source_path
+    assert table_path(sf001, "vip_users", spark).endswith("/vip_users.parquet")
+    folder = tmp_path / "tables"
+    spark.read.parquet(f"{sf001}/vip_users.parquet").write.parquet(str(folder / "vip_users"))
+    assert table_path(str(folder), "vip_users", spark) == f"{folder}/vip_users"
+    single = f"{sf001}/vip_users.parquet"
+    assert stream_source_path(single, spark) == single[:-1] + "[t]"
+    assert stream_source_path(f"{folder}/vip_users", spark) == f"{folder}/vip_users"
