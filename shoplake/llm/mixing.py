@@ -97,7 +97,9 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
     parts = plan.withColumn("shards", shards).filter("slots > 0").withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOTS_AT_ONCE))))
     first = F.col("part") * SLOTS_AT_ONCE
-    slots = parts.repartition("source", "part").withColumn(
+    # A few rows here unfold to many, so their number of partitions is set and not left to their size.
+    partitions = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = parts.repartition(partitions, "source", "part").withColumn(
         "slot", F.explode(F.sequence(first, F.least(first + SLOTS_AT_ONCE, F.col("slots")) - 1)))
     use = F.floor(F.col("slot") / F.col("blocks"))
     index = F.pmod("slot", "blocks")
@@ -131,7 +133,7 @@ def mix(placed: DataFrame, block_words: int = 256, shard_slots: int = 8192, seed
     pieces = pieces.select("in_source", "in_block", "doc_id", "start", (low - F.col("start")).alias("first_word"),
                            (low - F.col("in_block") * block_words).alias("at"), (high - low).alias("length"))
     targets = placed.groupBy("source").agg(F.max("source_size").alias("source_size"), F.max("target").alias("target"))
-    slots = draw_slots(targets, block_words, shard_slots, seed)
+    slots = stored(draw_slots(targets, block_words, shard_slots, seed), "slots")
     same_block = F.col("source").eqNullSafe(F.col("in_source")) & (F.col("block") == F.col("in_block"))
     return pieces.join(slots, same_block).withColumn(
         "n_words", F.least(F.col("length"), F.col("room") - F.col("at"))).filter("n_words > 0").select(
