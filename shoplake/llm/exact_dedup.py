@@ -40,11 +40,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             F.concat("head", F.expr(f"substring(rest, 1, {width})")).alias("head"),
             F.expr(f"substring(rest, {width + 1})").alias("rest"),
             (F.octet_length("rest") <= width).alias("ended"))
-        groups = keyed.groupBy("head", "ended").agg(
-            F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        open_group = ~F.col("ended") & (F.col("group_size") > 1)
-        split = stored(keyed.join(groups, ["head", "ended"]).select(
-            "doc_id", "keep_id", "group_size", "text_sha256", (~open_group).alias("decided"),
+        # Stored, the groups are shuffled anew for the join, which lets Spark split a large group's documents.
+        groups = stored(keyed.groupBy("head", "ended").agg(
+            F.min("doc_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1"), "radix-groups")
+        shared = F.col("n").isNotNull()
+        open_group = ~F.col("ended") & shared
+        split = stored(keyed.join(groups, ["head", "ended"], "left").select(
+            "doc_id", F.when(shared, F.col("first_id")).otherwise(F.col("doc_id")).alias("keep_id"),
+            F.coalesce("n", F.lit(1)).alias("group_size"), "text_sha256", (~open_group).alias("decided"),
             *(F.when(open_group, F.col(c)).alias(c) for c in ("head", "rest"))), "radix")
         passes.append(split.filter("decided").drop("decided", "head", "rest"))
         undecided = split.filter("not decided").select("doc_id", "text_sha256", "head", "rest")
