@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.storage import stored
 from shoplake.llm.text import whole
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -40,7 +41,9 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
     least ``min_bytes``, the one with the largest ``page_id`` is the response
     and the others revisit it. Adds ``record_type`` and ``refers_to``.
     """
-    originals = headers.groupBy(F.col("payload_digest").alias("digest")).agg(F.max("page_id").alias("original"))
+    # Stored, so that the join shuffles both sides and Spark can split a payload with very many records.
+    originals = stored(headers.groupBy(F.col("payload_digest").alias("digest")).agg(
+        F.max("page_id").alias("original")), "originals")
     revisit = (F.col("payload_bytes") >= min_bytes) & (F.col("page_id") < F.col("original"))
     return headers.join(originals, F.col("payload_digest") == F.col("digest")).select(
         *headers.columns, F.when(revisit, "revisit").otherwise("response").alias("record_type"),
