@@ -14,6 +14,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 BLOCK_IDS = 1 << 20
+CHARS_AT_ONCE = 1 << 20
 BLOCK_FIELDS = "shard long, block long, n_ids long, bits int, doc_ids array<long>, ends array<long>, packed binary"
 DOC_FIELDS = "doc_id long, shard long, block long, first long, n_tokens long, ids_crc32 long"
 # The pieces within which byte-level BPE merges: contractions, letters, digits, other marks, white space.
@@ -59,9 +62,10 @@ class Encoder:
     go to the tokenizer whole.
     """
 
-    remembered = 400_000
+    remembered = 800_000
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
         split = spec.get("pre_tokenizer") or {}
@@ -69,19 +73,55 @@ class Encoder:
                          and split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                          and split.get("use_regex", True))
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens[[number for token, number in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, text: str) -> np.ndarray:
-        if not self.by_piece or any(token in text for token in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        pieces = PIECES.findall(text)
-        if new := list(set(pieces).difference(self.known)):
-            if len(self.known) > self.remembered:
-                self.known.clear()
-                new = list(set(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.uint32)
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces that begin with a space many at a time; that space parts them again."""
+        spaced = [p for p in pieces if p[0] == " " and not p[1:2].isspace() and len(p) > 1]
+        groups = [spaced[i:i + 1000] for i in range(0, len(spaced), 1000)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(
+                list(map("".join, groups)), add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            starts = (np.flatnonzero(self.opens[ids]) * 4).tolist()
+            self.known.update(zip(group, map(ids.tobytes().__getitem__, map(slice, starts, [*starts[1:], None])), strict=True))
+        for piece in set(pieces).difference(spaced):
+            self.known[piece] = self._whole(piece)
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [PIECES.findall(t) if self.by_piece and not any(s in t for s in self.special) else None for t in texts]
+        pieces = set().union(*filter(None, split))
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        self._learn(list(pieces.difference(self.known)))
+        return [np.frombuffer(self._whole(text) if own is None else b"".join(map(self.known.__getitem__, own)), np.uint32)
+                for text, own in zip(texts, split)]
+
+
+@cache
+def encoder(definition: str) -> Encoder:
+    """The encoder of a Python worker, kept from one task to the next."""
+    return Encoder(definition)
+
+
+def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+    """Ids and texts of (id, text) rows in groups of about ``CHARS_AT_ONCE`` characters."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids.append(doc_id)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= CHARS_AT_ONCE:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -97,8 +137,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     bits = max(1, highest.bit_length())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = Encoder(definition), np.array([end_id], np.uint32)
+        end = np.array([end_id], np.uint32)
         shard, block = TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
 
@@ -110,14 +149,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 ("shard", pa.int64()), ("block", pa.int64()), ("n_ids", pa.int64()), ("bits", pa.int32()),
                 ("doc_ids", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("packed", pa.binary())]))
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts.append(np.concatenate([encoder(text.as_py() or ""), end]))
-                doc_ids.append(doc_id)
-                size += len(parts[-1])
-                if size >= BLOCK_IDS:
-                    yield flush()
-                    block, doc_ids, parts, size = block + 1, [], [], 0
+        for ids, texts in text_groups(batches):
+            doc_ids += ids
+            parts += [np.concatenate([found, end]) for found in encoder(definition)(texts)]
+            size = sum(map(len, parts))
+            if size >= BLOCK_IDS:
+                yield flush()
+                block, doc_ids, parts, size = block + 1, [], [], 0
         if parts:
             yield flush()
 
