@@ -95,22 +95,32 @@ class ItemMatcher:
                 by_length[len(shingles)].append((item_id, shingles))
         self.indexes = {length: ItemIndex(group, radius) for length, group in by_length.items()}
         known = [s for group in by_length.values() for _, s in group]
-        self.known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
+        self.known = np.unique(np.concatenate(known)) if known else np.zeros(1, np.uint64)
+        # Which shingles occur in items of which length, by column.
+        self.occurs = np.zeros((len(self.known), len(by_length)), bool)
+        for column, group in enumerate(by_length.values()):
+            for _, shingles in group:
+                self.occurs[np.searchsorted(self.known, shingles), column] = True
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.known >> np.uint64(44)] = True
 
     def __call__(self, text: str | None) -> dict[int, tuple[float, int, int]]:
         """Per item found: similarity, first word and number of words of its best window."""
         shingles, best = shingle_hashes(text, self.hashes), {}
-        hit = self.maybe[shingles >> np.uint64(44)]
-        hit[hit] = np.isin(shingles[hit], self.known)
-        if not hit.any():
+        places = np.flatnonzero(self.maybe[shingles >> np.uint64(44)])
+        rows = np.searchsorted(self.known[:-1], shingles[places])
+        places, rows = (x[self.known[rows] == shingles[places]] for x in (places, rows))
+        if not len(places):
             return best
-        hits = np.concatenate([[0], np.cumsum(hit)])
-        for length, index in self.indexes.items():
+        occurs = self.occurs[rows]
+        for column, (length, index) in enumerate(self.indexes.items()):
             size = min(length, len(shingles))
             # A window as similar as asked shares this many shingles with its item; others cannot match.
             needed = math.ceil(self.least / (1 + self.least) * (length + size) - 1e-9)
+            own = places[occurs[:, column]]
+            if len(own) < needed:
+                continue
+            hits = np.concatenate([[0], np.cumsum(np.bincount(own, minlength=len(shingles)))])
             for start in np.flatnonzero(hits[size:] - hits[:-size] >= needed):
                 window = shingles[start:start + size]
                 for item_id, item in index.near(simhash(window)):
