@@ -209,9 +209,11 @@ def learn_weights(blocks: DataFrame, counts: DataFrame, n_tokens: int, n_words:
         by_pair, by_word, _ = _estimates(pair, context, word, n_tokens - 1, n_words)
         with np.errstate(divide="ignore"):
             steps = [np.where(e > 0, np.round(np.log2(e) * bins), 1).astype(np.int64) for e in (by_pair, by_word)]
-        cells, n = np.unique(np.stack([_bucket(context), *steps]), axis=1, return_counts=True) if len(word) else (
-            np.zeros((3, 0), np.int64), np.zeros(0, np.int64))
-        return pa.table({"bucket": cells[0], "by_pair": cells[1], "by_word": cells[2], "n": n})
+        span = 128 * bins  # estimates are at least 2 to the power of -64
+        cells, n = np.unique((_bucket(context) * span + steps[0] + span // 2) * span + steps[1] + span // 2,
+                             return_counts=True)
+        return pa.table({"bucket": cells // span // span, "by_pair": cells // span % span - span // 2,
+                         "by_word": cells % span - span // 2, "n": n})
 
     kinds = {k: pa.int64() for k in ("bucket", "by_pair", "by_word", "n")}
     cells = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
