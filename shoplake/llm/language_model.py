@@ -1,6 +1,6 @@
 """Word-pair language model by deleted interpolation.
 
-The corpus is read into blocks of a few million tokens. A block asks for the
+The corpus is read into blocks of about a million tokens. A block asks for the
 corpus-wide counts of the words and word pairs it holds: it sends each once,
 with the block's own training count, to the task that sums its range of
 hashes, and gets the sums back in the same order. So frequent words cost one
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from shoplake.llm.storage import stored
 from shoplake.llm.text import words_of
 
-BLOCK_TOKENS = 1 << 21
-RANGE_GRAMS = 1 << 22
+BLOCK_TOKENS = 1 << 20
+RANGE_GRAMS = 1 << 21
 END = b" "  # no word contains a space
 PARTS = 3  # word pair, word, any word alike
 BLOCK_FIELDS = "block long, doc_ids binary, trained binary, lengths binary, words binary, tokens binary"
