@@ -81,8 +81,8 @@ def line_item_sales(events: DataFrame) -> DataFrame:
 def user_item_sets(events: DataFrame) -> DataFrame:
     """Per user, the sorted distinct item codes of all their events."""
     pairs = (events.where(F.col("user_id").isNotNull())
-             .select("user_id", F.explode("items.item_id").alias("item_id"))
-             .where(F.col("item_id").isNotNull()).distinct())
+             .select("user_id", F.explode("items.item_id").alias("item_id")).distinct())
+    # A NULL id adds nothing to the set, but its user has an item.
     return pairs.groupBy("user_id").agg(F.array_sort(F.collect_list("item_id")).alias("item_ids"))
 
 

@@ -6,9 +6,10 @@ holds. Re-running a job with no new input adds nothing; a stopped job
 resumes from its checkpoint. Downstream jobs stream from the silver parsed
 tables, which the parse jobs maintain.
 
-Watermarks bound all streaming state; ``LATENESS`` is how late a record may
-arrive (by record time) and still count. Records are 1-10 minutes and
-rarely up to 3 hours late, so the default leaves room above that.
+Streams keep what they need to recognise copies, count windows and pair
+records for ``LATENESS`` behind the newest record time. It covers a year, so
+that lagging partitions and backfills count like any other record; long-lived
+deployments keep this state on disk (RocksDB state store).
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from shoplake.sources import topics
 from shoplake.sources.tables import table_path
 from shoplake.streaming import runner
 
-LATENESS = "4 hours"
+LATENESS = "366 days"
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

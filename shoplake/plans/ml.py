@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake import sinks
+from shoplake import schemas, sinks
 from shoplake.functions import features as fx
 from shoplake.operators import features as feat
 from shoplake.operators import models
 from shoplake.plans import engagement as eng_job
 from shoplake.plans import inputs
 from shoplake.session import lake_root
+from shoplake.sources.tables import table_path
 
 SEED = 42
 LABEL = "order_value"
@@ -89,12 +90,15 @@ def training_set(spark: SparkSession, tables_dir: str, lake_dir: str | None = No
     return sinks.read_lake_table(spark, table)
 
 
+def scorable_rows(ts: DataFrame) -> DataFrame:
+    """Rows with all 39 features, whether or not they have a label."""
+    return ts.dropna(subset=FEATURES)
+
+
 def eligible_rows(ts: DataFrame, seed: int = SEED) -> DataFrame:
     """Rows with a label and all 39 features, tagged train or test."""
-    cond = F.col(LABEL).isNotNull()
-    for c in FEATURES:
-        cond = cond & F.col(c).isNotNull()
-    return ts.where(cond).withColumn("split", feat.stable_split(F.col("order_id"), seed))
+    return scorable_rows(ts).where(F.col(LABEL).isNotNull()).withColumn(
+        "split", feat.stable_split(F.col("order_id"), seed))
 
 
 # --- the linear order-value model ---------------------------------------------
@@ -154,10 +158,18 @@ SCORING_USERS = [101, 220, 333, 412, 6899]
 SCORING_FLAGS = {"dayofweek_2": 1, "month_12": 1, "timeofday_evening": 1}
 
 
+def stored_user_features(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The stored user feature table, written first when there is none."""
+    table = f"{_root(spark, tables_dir, lake_dir)}/{USER_FEATURE_TABLE}"
+    if sinks.table_meta(spark, table) is None:
+        return user_features(spark, tables_dir, lake_dir)
+    return feat.read_features(spark, table)
+
+
 def score_orders_batch(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Score the literal request with the stored model, fetching user features by key."""
     model, spec = load_order_model(spark, tables_dir, lake_dir)
-    user_feats = user_features(spark, tables_dir, lake_dir)
+    user_feats = stored_user_features(spark, tables_dir, lake_dir).where(F.col("user_id").isin(SCORING_USERS))
     flags = {c: SCORING_FLAGS.get(c, 0) for c in fx.ORDER_FLAGS}
     request = spark.createDataFrame([(u, *flags.values()) for u in SCORING_USERS],
                                     ["user_id", *flags.keys()])
@@ -169,15 +181,18 @@ def score_orders_batch(spark: SparkSession, tables_dir: str, lake_dir: str | Non
 
 
 def score_orders_stream(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Score order feature rows read as a stream; predictions appended to a table."""
+    """Score landed orders as they arrive; predictions appended to a table.
+
+    The time flags of an order are computed on the way, so the stream reads a
+    source that stays in place and a further run scores new orders only.
+    """
     from shoplake.streaming import runner
     root = _root(spark, tables_dir, lake_dir)
     model, spec = load_order_model(spark, tables_dir, lake_dir)
-    order_feats = order_features(spark, tables_dir, lake_dir)
-    user_feats = user_features(spark, tables_dir, lake_dir)
-    source = spark.readStream.schema(order_feats.schema).parquet(
-        sinks.table_meta(spark, f"{root}/{ORDER_FEATURE_TABLE}")["path"])
-    rows = eligible_rows(feat.lookup_features(source, user_feats, "user_id", spec["lookups"]["feature_names"]))
+    user_feats = stored_user_features(spark, tables_dir, lake_dir)
+    landed = runner.stream_source_path(table_path(tables_dir, "shop_orders", spark), spark)
+    orders = feat.order_features(spark.readStream.schema(schemas.ORDERS).parquet(landed))
+    rows = scorable_rows(feat.lookup_features(orders, user_feats, "user_id", spec["lookups"]["feature_names"]))
     out = model.transform(rows).select("order_id", "prediction")
     path = f"{root}/gold/order_value_predictions"
     runner.drain(out, path, f"{root}/_checkpoints/order_value_predictions")
@@ -185,10 +200,10 @@ def score_orders_stream(spark: SparkSession, tables_dir: str, lake_dir: str | No
 
 
 def score_orders_in_batches(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Apply the stored model to all training rows batch by batch (mapInPandas)."""
+    """Apply the stored model to all orders with complete features, batch by batch (mapInPandas)."""
     _, spec = load_order_model(spark, tables_dir, lake_dir)
     coef = dict(spec["coefficients"])
-    rows = eligible_rows(compute_training_set(spark, tables_dir))
+    rows = scorable_rows(compute_training_set(spark, tables_dir))
     return models.predict_batches(rows, FEATURES, coef["intercept"], [coef[c] for c in FEATURES], ["order_id"])
 
 
@@ -196,8 +211,8 @@ def train_log_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares on ln(order value); predictions exponentiated back."""
     rows = eligible_rows(compute_training_set(spark, tables_dir)).where(F.col(LABEL) > 0) \
         .withColumn("log_value", F.ln(LABEL))
-    c, w = models.least_squares(rows.where("split = 'train'"), FEATURES, "log_value")
-    return rows.select("order_id", "split", F.exp(models.linear_prediction(FEATURES, c, w)).alias("prediction"))
+    model = models.linear_pipeline(FEATURES, "log_value").fit(rows.where("split = 'train'"))
+    return model.transform(rows).select("order_id", "split", F.exp("prediction").alias("prediction"))
 
 
 RIDGE_PENALTY = 0.9
@@ -445,12 +460,14 @@ def forecast_daily_order_value(spark: SparkSession, tables_dir: str) -> DataFram
              .groupBy("region", F.to_date("orderDate").alias("ds")).agg(F.sum("orderValue").alias("y")))
     schema = T.StructType([T.StructField("region", T.StringType()), T.StructField("ds", T.DateType()),
                            T.StructField("yhat", T.DoubleType())])
+    # All regions are forecast from the same day on; a quiet one has sold nothing since its last order.
+    last_day = daily.agg(F.max("ds")).first()[0]
 
     def fit(pdf):
         import pandas as pd
         pdf = pdf.sort_values("ds")
         ds = pd.to_datetime(pdf["ds"])
-        start, end = ds.min(), ds.max()
+        start, end = ds.min(), pd.Timestamp(last_day)
         full = pd.DataFrame({"ds": pd.date_range(start, end, freq="D")})
         full = full.merge(pd.DataFrame({"ds": ds, "y": pdf["y"].to_numpy()}), on="ds", how="left").fillna({"y": 0.0})
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import SparkSession
 
 # Version of the lake's table and checkpoint layouts.
-LAKE_VERSION = "4"
+LAKE_VERSION = "5"
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
 # skew-join splitting and partition coalescing, and ANSI-safe parsing.
@@ -77,5 +77,6 @@ def lake_root(spark: SparkSession, tables_dir: str, lake_dir: str | None = None)
     """
     if lake_dir:
         return lake_dir.rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    place = tables_dir.rstrip("/") if "://" in tables_dir else os.path.abspath(tables_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/shoplake-lake-{LAKE_VERSION}-{tag}"

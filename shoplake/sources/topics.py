@@ -68,9 +68,16 @@ def _text_fields(fields: list[str]) -> T.StructType:
 
 
 def payload(value: Column, fields: list[str]) -> Column:
-    """Parse a JSON payload into text fields plus a corrupt-record marker."""
-    return F.from_json(value.cast("string"), _text_fields(fields),
-                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """Parse a JSON payload into text fields plus a corrupt-record marker.
+
+    NULL unless the value is UTF-8 and a single JSON value: as the only element
+    of an array, text or further values behind it are an error.
+    """
+    text = value.cast("string")
+    single = F.is_valid_utf8(text) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.when(single, F.from_json(text, _text_fields(fields), {
+        "columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE",
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}))
 
 
 def as_double(text: Column) -> Column:

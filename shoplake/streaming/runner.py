@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.sinks import path_exists
 
 # JSON lines keep microseconds and the UTC offset of timestamps.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -143,12 +144,9 @@ def read_upserts(spark: SparkSession, path: str, keys: list[str], fmt: str = "js
     reader = spark.read.format(fmt).options(**format_options(fmt))
     if schema is not None:
         reader = reader.schema(schema)
-    try:
-        df = reader.load(path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = reader.load(path)
     if "batch_id" not in df.columns:
         return df
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]

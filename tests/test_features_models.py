@@ -91,7 +91,10 @@ def test_scoring_paths_agree(spark, sf01, ml_lake):
     base = {r.order_id: r.prediction for r in ml.train_order_value(spark, sf01, ml_lake).collect()}
     batches = {r.order_id: r.prediction for r in ml.score_orders_in_batches(spark, sf01, ml_lake).collect()}
     stream = {r.order_id: r.prediction for r in ml.score_orders_stream(spark, sf01, ml_lake).collect()}
-    assert set(batches) == set(base) == set(stream)
+    due = {r.order_id for r in ml.compute_training_set(spark, sf01).dropna(subset=fx.MODEL_FEATURES).collect()}
+    assert set(batches) == set(stream) == due > set(base)
+    again = [r.order_id for r in ml.score_orders_stream(spark, sf01, ml_lake).collect()]
+    assert sorted(again) == sorted(due)
     for k in base:
         assert abs(batches[k] - base[k]) < 1e-6 * max(1.0, abs(base[k]))
         assert abs(stream[k] - base[k]) < 1e-6 * max(1.0, abs(base[k]))
@@ -112,8 +115,14 @@ def test_ridge_matches_closed_form(spark, sf01):
 
 
 def test_log_model_and_baseline(spark, sf01):
-    pred = ml.train_log_value(spark, sf01).toPandas()
-    assert (pred.prediction > 0).all()
+    pred = ml.train_log_value(spark, sf01).toPandas().set_index("order_id")
+    rows = _eligible_pandas(spark, sf01).set_index("order_id")
+    train = rows[rows.split == "train"]
+    x = np.column_stack([np.ones(len(train)), train[fx.MODEL_FEATURES].to_numpy(float)])
+    x /= np.maximum(np.abs(x).max(axis=0), 1)
+    y = np.log(train["order_value"].to_numpy(float))
+    fitted = x @ np.linalg.lstsq(x, y, rcond=None)[0]
+    assert np.allclose(np.log(pred.loc[train.index, "prediction"].to_numpy()), fitted, atol=1e-4)
     base = ml.constant_baseline_metrics(spark, sf01).collect()[0]
     assert base.r2 <= 1e-12
 

@@ -1,5 +1,8 @@
+import datetime
+
 from pyspark.sql import functions as F
 
+from shoplake import schemas
 from shoplake.operators import clickstream as cs
 from shoplake.plans import clickstream
 from shoplake.sources import topics
@@ -54,7 +57,6 @@ def test_schema_evolution_modes(spark):
 
 
 def test_parse_resumes_after_a_stop_without_loss_or_duplicates(spark, sf01, tmp_path):
-    from shoplake import schemas
     from shoplake.plans import inputs
     import time
     raw = spark.read.parquet(f"{sf01}/pageview_events.parquet")
@@ -93,3 +95,27 @@ def test_parse_resumes_after_a_stop_without_loss_or_duplicates(spark, sf01, tmp_
     want = normalise([tuple(r) for r in inputs.pageviews(spark, sf01).collect()])
     assert partial <= len(want)
     assert got == want
+
+
+def test_records_of_a_lagging_partition_are_kept(spark, tmp_path):
+    """Made-up pageviews: a second landing is two months behind the first, with five broken payloads."""
+    tables, lake = tmp_path / "tables", str(tmp_path / "lake")
+
+    def land(name, partition, month, payloads):
+        rows = [(None, bytearray(p), "pageviews", partition, i, datetime.datetime(2024, month, 5, 12, 0, i), 0)
+                for i, p in enumerate(payloads)]
+        spark.createDataFrame(rows, schemas.ENVELOPE).coalesce(1).write.parquet(str(tables / "pageview_events" / name))
+
+    good = [b'{"user_id": %d, "http_method": "GET", "latency": 3000}' % i for i in range(10)]
+    broken = [b'{"user_id": 1, "uri": "\xff"}', b"{'user_id': 1}", b'{"user_id": 1, "latency": NaN}',
+              b'{"user_id": 1} x', b'{"user_id": 1}{"user_id": 2}']
+
+    def source():
+        return spark.readStream.schema(schemas.ENVELOPE).option("recursiveFileLookup", True).parquet(
+            str(tables / "pageview_events"))
+
+    for name, partition, month, payloads, views, bad in (("a", 0, 3, good, 10, 0), ("b", 1, 1, good + broken, 20, 5)):
+        land(name, partition, month, payloads)
+        silver = clickstream.run_parse_pageviews(spark, str(tables), lake, source())
+        assert spark.read.parquet(silver).count() == views
+        assert clickstream.quarantine(spark, str(tables), lake_dir=lake).count() == bad
