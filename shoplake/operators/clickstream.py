@@ -172,34 +172,54 @@ def first_event_per_hour(pageviews: DataFrame, watermark: str | None = None) ->
                           F.col("f.client_ip").alias("client_ip"), F.col("f.uri").alias("uri"))
 
 
-def first_event_after_gap(pageviews: DataFrame, gap_minutes: int = 60, bucket_hours: int = 24) -> DataFrame:
-    """Views with no earlier view of the same user in the preceding gap (batch).
+def _active_stretches(pageviews: DataFrame, gap_minutes: int) -> DataFrame:
+    """First view, last view and view count per user and gap-long stretch of the clock.
 
-    Views are ordered per user by (ts, partition, offset); a view opens a
-    sequence when the previous view in that order is more than the gap
-    before it. To keep a hot user from landing in one task, the rows are
-    grouped by (user, time bucket); each group also receives the last gap of
-    the previous bucket as context rows, which are not emitted themselves.
-    Smaller buckets spread a hot user further at the cost of more context
-    rows (gap / bucket of the data is copied).
+    Views of one stretch are less than the gap apart, so only the first of them
+    can open a sequence: it does (``opens``) when the user's latest view before
+    the stretch is more than the gap older. A busy user is reduced to one row per
+    stretch before anything is sorted.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
-    day_us = bucket_hours * 3600 * 1_000_000
-    if gap_us > day_us:
-        raise ValueError("the bucket must be at least as long as the gap")
+    gap = gap_minutes * 60 * 1_000_000
     us = F.unix_micros("ts")
-    base = pageviews.select("user_id", "ts", "client_ip", "uri", "partition", "event_offset",
-                            F.floor(us / day_us).alias("day"))
-    # Views within the gap before the next day's start also go to that day.
-    context = base.where(us >= (F.col("day") + 1) * day_us - gap_us) \
-        .withColumn("day", F.col("day") + 1).withColumn("own", F.lit(False))
-    rows = base.withColumn("own", F.lit(True)).unionByName(context)
-    order = Window.partitionBy("user_id", "day").orderBy("ts", "partition", "event_offset")
-    prev = F.lag("ts").over(order)
-    flagged = rows.withColumn("prev_ts", prev)
-    return (flagged.where(F.col("own") & (F.col("prev_ts").isNull()
-                                          | (F.unix_micros("prev_ts") < F.unix_micros("ts") - gap_us)))
-            .select("user_id", "ts", "client_ip", "uri", "partition", "event_offset"))
+    view = F.struct("ts", "partition", "event_offset", "client_ip", "uri")
+    stretches = pageviews.groupBy("user_id", (us - F.pmod(us, F.lit(gap))).alias("stretch")).agg(
+        F.min(view).alias("first"), F.max(view).alias("last"), F.count(F.lit(1)).alias("views"))
+    before = F.unix_micros(F.lag("last.ts").over(Window.partitionBy("user_id").orderBy("stretch")))
+    return stretches.withColumn("opens", before.isNull() | (F.unix_micros("first.ts") - before > gap))
+
+
+def first_event_after_gap(pageviews: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Views with no earlier view of the same user in the preceding gap (batch).
+
+    Views are ordered per user by (ts, partition, offset).
+    """
+    return _active_stretches(pageviews, gap_minutes).where("opens").select(
+        "user_id", *(F.col(f"first.{c}").alias(c) for c in ("ts", "client_ip", "uri", "partition", "event_offset")))
+
+
+def user_sessions(pageviews: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Visits of each user, separated by more than ``gap_minutes`` without a view (batch)."""
+    so_far = Window.partitionBy("user_id").orderBy("stretch")
+    numbered = _active_stretches(pageviews, gap_minutes).withColumn(
+        "session", F.sum(F.col("opens").cast("int")).over(so_far))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("views").alias("views")).select(
+        "user_id", F.col("first.ts").alias("started"), F.col("last.ts").alias("ended"), "views",
+        F.col("first.uri").alias("entry_uri"), F.col("last.uri").alias("exit_uri"))
+
+
+def latency_percentiles(pageviews: DataFrame, size: str = "5 minutes") -> DataFrame:
+    """Approximate median, 95th and 99th percentile of latency per right-closed window and HTTP method.
+
+    Ranks are off by at most a thousandth of the group, or by one view in small groups.
+    """
+    measured = pageviews.where(F.col("latency").isNotNull())
+    return measured.groupBy(right_closed_window(F.col("ts"), size).alias("w"), "http_method").agg(
+        F.count(F.lit(1)).alias("measured"),
+        F.percentile_approx(F.col("latency").cast("double"), [0.5, 0.95, 0.99], 1000).alias("p")).select(
+        F.col("w.end").alias("WindowEnd"), "http_method", "measured",
+        *(F.col("p")[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))))
 
 
 def adjust_event_time(records: DataFrame, disorder_seconds: int = 50,

@@ -42,6 +42,24 @@ def parse_shop_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+# A made-up purchase with every field of a shop event.
+SAMPLE_EVENT = """{
+  "device": "macOS", "event_name": "finalize", "user_id": "U1", "traffic_source": "email",
+  "event_timestamp": 1593878946592107, "event_previous_timestamp": 1593878093000000,
+  "user_first_touch_timestamp": 1593876996000000, "geo": {"city": "Brno", "state": "JM"},
+  "ecommerce": {"purchase_revenue_in_usd": 99.5, "total_item_quantity": 1, "unique_items": 1},
+  "items": [{"coupon": "TEN", "item_id": "C_OAK_S", "item_name": "Small oak chair",
+             "item_revenue_in_usd": 99.5, "price_in_usd": 110.5, "quantity": 1}]
+}"""
+
+
+def parse_by_example(events: DataFrame, sample: str = SAMPLE_EVENT) -> DataFrame:
+    """Events whose text is a JSON object, with the fields and types of one sample event."""
+    text = F.col("value")
+    return events.where(F.json_object_keys(text).isNotNull()).select(
+        F.from_json(text, F.schema_of_json(F.lit(sample))).alias("event")).select("event.*")
+
+
 PARSED_COLUMNS = ["user_id", "event_name", "event_ts", "device", "geo_city", "geo_state",
                   "traffic_source", "purchase_revenue_in_usd", "item_count"]
 

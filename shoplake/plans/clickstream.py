@@ -22,7 +22,7 @@ from shoplake import schemas
 from shoplake.operators import clickstream as cs
 from shoplake.operators.joins import lookup_join
 from shoplake.plans import inputs
-from shoplake.session import lake_root
+from shoplake.session import in_utc, lake_root
 from shoplake.sources import topics
 from shoplake.sources.tables import table_path
 from shoplake.streaming import runner
@@ -30,6 +30,7 @@ from shoplake.streaming import runner
 LATENESS = "366 days"
 
 
+@in_utc
 def topic_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The landed records of a topic as a stream."""
     return topics.read_landed_topic(
@@ -69,6 +70,7 @@ def _parse_specs(spark, tables_dir, root, name, source=None) -> list[tuple]:
             (bad, f"{root}/silver/{name}_quarantine", _ckpt(root, f"parse_{name}_quarantine"), {})]
 
 
+@in_utc
 def run_parse_pageviews(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                         source: DataFrame | None = None) -> str:
     """Drain the pageview topic into silver parsed pageviews and quarantine."""
@@ -77,6 +79,7 @@ def run_parse_pageviews(spark: SparkSession, tables_dir: str, lake_dir: str | No
     return f"{root}/silver/pageviews"
 
 
+@in_utc
 def run_parse_stars(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                     source: DataFrame | None = None) -> str:
     """Drain the star topic into silver parsed stars and quarantine."""
@@ -85,6 +88,7 @@ def run_parse_stars(spark: SparkSession, tables_dir: str, lake_dir: str | None =
     return f"{root}/silver/stars"
 
 
+@in_utc
 def run_parse_topics(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                      pv_source: DataFrame | None = None, st_source: DataFrame | None = None) -> tuple[str, str]:
     """Drain both topics into silver together (four independent streams)."""
@@ -94,18 +98,21 @@ def run_parse_topics(spark: SparkSession, tables_dir: str, lake_dir: str | None
     return f"{root}/silver/pageviews", f"{root}/silver/stars"
 
 
+@in_utc
 def parse_pageviews(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse raw pageview records into the typed silver table, quarantining bad ones."""
     path = run_parse_pageviews(spark, tables_dir, lake_dir)
     return spark.read.schema(schemas.PARSED_PAGEVIEWS).parquet(path)
 
 
+@in_utc
 def parse_stars(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse raw star records into the typed silver table, quarantining bad ones."""
     path = run_parse_stars(spark, tables_dir, lake_dir)
     return spark.read.schema(schemas.PARSED_STARS).parquet(path)
 
 
+@in_utc
 def quarantine(spark: SparkSession, tables_dir: str, topic: str = "pageviews",
                lake_dir: str | None = None) -> DataFrame:
     """Records of a topic that could not be parsed, with their raw value."""
@@ -211,12 +218,14 @@ def run_raw_stars_archive(spark, tables_dir, lake_dir=None, source=None, defer=N
     return path
 
 
+@in_utc
 def raw_pageviews_archive(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Raw pageviews with transport metadata, Parquet in year/month/day folders."""
     path = run_raw_pageviews_archive(spark, tables_dir, lake_dir)
     return spark.read.schema(PV_ARCHIVE_SCHEMA).parquet(path).select(*PV_ARCHIVE_COLUMNS)
 
 
+@in_utc
 def raw_stars_archive(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Raw star messages with transport metadata, Parquet in year/month/day folders."""
     path = run_raw_stars_archive(spark, tables_dir, lake_dir)
@@ -247,6 +256,7 @@ def run_archive_raw_events(spark, tables_dir, lake_dir=None) -> str:
     return path
 
 
+@in_utc
 def archive_raw_events(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Archive every raw record of both topics unchanged (key, value, transport fields)."""
     path = run_archive_raw_events(spark, tables_dir, lake_dir)
@@ -270,12 +280,14 @@ def run_alerts(spark, tables_dir, lake_dir, threshold, name, fmt, dated, pv_path
     return path
 
 
+@in_utc
 def high_latency_alerts(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every pageview slower than 2000 ms, as dated JSON lines."""
     path = run_alerts(spark, tables_dir, lake_dir, 2000, "pageviews_high_latency", "json", True)
     return _read_dated(spark, path, "json", schemas.PARSED_PAGEVIEWS, ALERT_COLUMNS)
 
 
+@in_utc
 def severe_latency_alerts(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every pageview slower than 4000 ms, as a streaming table."""
     path = run_alerts(spark, tables_dir, lake_dir, 4000, "pageviews_severe_latency", "parquet", False)
@@ -301,6 +313,7 @@ def run_enriched_alerts(spark, tables_dir, lake_dir=None, pv_path=None, users=No
     return path
 
 
+@in_utc
 def enriched_latency_alerts(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Latency alerts above 2000 ms with the user's attributes; unknown users drop out."""
     path = run_enriched_alerts(spark, tables_dir, lake_dir)
@@ -323,12 +336,14 @@ def run_vip_pageviews(spark, tables_dir, lake_dir=None, pv_path=None, vip=None,
     return path
 
 
+@in_utc
 def vip_pageviews(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Pageviews of VIP users, once each, as dated Parquet in bronze."""
     path = run_vip_pageviews(spark, tables_dir, lake_dir)
     return _read_dated(spark, path, "parquet", VIP_SCHEMA, VIP_COLUMNS)
 
 
+@in_utc
 def vip_pageviews_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pageviews repeated once per VIP list row of their user, numbered by copy_no."""
     return cs.vip_pageviews(inputs.pageviews(spark, tables_dir), inputs.vip(spark, tables_dir), compat=True)
@@ -347,6 +362,7 @@ def stars_enriched(stars: DataFrame, users: DataFrame) -> DataFrame:
                     "administrative_unit", "partition", "event_offset"))
 
 
+@in_utc
 def stars_with_users(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Enrich the star stream with the rating user's details (stream-static join)."""
     root = _root(spark, tables_dir, lake_dir)
@@ -382,12 +398,14 @@ def run_correlation(spark, tables_dir, lake_dir=None, mode="elapsed", pv_path=No
     return path
 
 
+@in_utc
 def pageview_star_correlation(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each pageview paired with the same user's stars 0-15 whole minutes later."""
     path = run_correlation(spark, tables_dir, lake_dir, "elapsed")
     return spark.read.schema(CORRELATION_SCHEMA).parquet(path)
 
 
+@in_utc
 def pageview_star_correlation_boundary(spark: SparkSession, tables_dir: str,
                                        lake_dir: str | None = None) -> DataFrame:
     """Pairs whose minute boundaries crossed number 0-15, with the pageview time."""
@@ -412,6 +430,7 @@ def run_method_counts(spark, tables_dir, lake_dir=None, pv_path=None, defer=None
     return path
 
 
+@in_utc
 def method_counts(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Five-minute right-closed tumbling counts per HTTP method, by window end."""
     path = run_method_counts(spark, tables_dir, lake_dir)
@@ -429,6 +448,7 @@ def run_first_event_per_hour(spark, tables_dir, lake_dir=None, pv_path=None, def
     return path
 
 
+@in_utc
 def first_event_per_hour(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The first pageview of each user in each UTC clock hour."""
     path = run_first_event_per_hour(spark, tables_dir, lake_dir)
@@ -438,16 +458,31 @@ def first_event_per_hour(spark: SparkSession, tables_dir: str, lake_dir: str | N
 
 # --- batch clickstream analytics ---------------------------------------------
 
+@in_utc
 def first_event_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pageviews with no earlier view of the same user in the preceding 60 minutes."""
     return cs.first_event_after_gap(inputs.pageviews(spark, tables_dir), 60)
 
 
+@in_utc
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, an hour of silence apart, with length and entry and exit pages."""
+    return cs.user_sessions(inputs.pageviews(spark, tables_dir), 60)
+
+
+@in_utc
+def method_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate latency percentiles per five-minute window and HTTP method."""
+    return cs.latency_percentiles(inputs.pageviews(spark, tables_dir))
+
+
+@in_utc
 def distinct_raw_records(spark: SparkSession, tables_dir: str, name: str = "pageview_events") -> DataFrame:
     raw = inputs.raw_pageviews(spark, tables_dir) if name == "pageview_events" else inputs.raw_stars(spark, tables_dir)
     return topics.distinct_records(raw, ["topic", "partition", "offset"], "timestamp")
 
 
+@in_utc
 def adjust_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per record: its time moved forward when it arrived out of order (50 s tolerance)."""
     records = distinct_raw_records(spark, tables_dir).select(
@@ -455,19 +490,20 @@ def adjust_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.adjust_event_time(records, 50).select("partition", "event_offset", "ts", "adjusted_ts")
 
 
+@in_utc
 def method_counts_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute counts per HTTP method placed by adjusted record time."""
-    records = distinct_raw_records(spark, tables_dir).select(
-        "topic", "partition", F.col("offset").alias("event_offset"), F.col("timestamp").alias("ts"), "value")
-    adjusted = cs.adjust_event_time(records, 50)
-    # Parse the adjusted records (already distinct) and count by adjusted time.
+    # Parsed first: only the method and whether the record counts go through the time adjustment.
     j = topics.payload(F.col("value"), schemas.PAGEVIEW_FIELDS)
-    parsed = adjusted.withColumn("j", j).where(
-        topics.is_json_object(F.col("j")) & topics.as_int(F.col("j.user_id"), "bigint").isNotNull()
-    ).select(F.col("j.http_method").alias("http_method"), "adjusted_ts")
+    records = distinct_raw_records(spark, tables_dir).withColumn("j", j).select(
+        "partition", F.col("offset").alias("event_offset"), F.col("timestamp").alias("ts"),
+        F.col("j.http_method").alias("http_method"),
+        (topics.is_json_object(F.col("j")) & topics.as_int(F.col("j.user_id"), "bigint").isNotNull()).alias("valid"))
+    parsed = cs.adjust_event_time(records, 50).where("valid")
     return cs.method_counts(parsed, time_col="adjusted_ts")
 
 
+@in_utc
 def rescue_pageview_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed pageviews with undeclared payload fields kept in one rescued map."""
     raw = inputs.raw_pageviews(spark, tables_dir)
@@ -487,6 +523,7 @@ LANDING_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset
                   "timestamp TIMESTAMP, timestampType INT, capture_date DATE")
 
 
+@in_utc
 def run_land_topics(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> str:
     """Read both topics once into the job's landing table (by topic and day).
 
@@ -516,6 +553,7 @@ def _rows(spark, path, fmt, schema, keys=None):
     return spark.read.format(fmt).options(**runner.format_options(fmt)).schema(schema).load(path).count()
 
 
+@in_utc
 def clickstream_outputs(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Run the clickstream job: both topics landed once, eight dated outputs.
 
@@ -565,6 +603,7 @@ def clickstream_outputs(spark: SparkSession, tables_dir: str, lake_dir: str | No
 QUARANTINE_SCHEMA = "topic STRING, partition INT, event_offset BIGINT, ts TIMESTAMP, raw_value STRING"
 
 
+@in_utc
 def pageview_quarantine(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Pageview records that could not be parsed, kept with their raw value."""
     root = _root(spark, tables_dir, lake_dir)
@@ -572,6 +611,7 @@ def pageview_quarantine(spark: SparkSession, tables_dir: str, lake_dir: str | No
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/silver/pageviews_quarantine")
 
 
+@in_utc
 def pageview_star_correlation_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose star came 0 to 900 seconds after the pageview (the plain reading)."""
     return cs.correlate(inputs.pageviews(spark, tables_dir), inputs.stars(spark, tables_dir), 15, "exact")

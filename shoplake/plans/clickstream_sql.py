@@ -152,3 +152,14 @@ WHERE CASE WHEN NOT coalesce(json_valid(v), false) THEN true
            ELSE NOT regexp_matches(coalesce(json_extract_string(v, '$.user_id'), ''), '^\s*[-+]?[0-9]+\s*$')
       END
 """
+
+USER_SESSIONS_SQL = f"""
+WITH views AS ({PARSED_PAGEVIEWS_SQL}),
+     gaps AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, "partition", event_offset) AS before FROM views),
+     numbered AS (SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 60 MINUTE THEN 1 ELSE 0 END)
+                            OVER (PARTITION BY user_id ORDER BY ts, "partition", event_offset) AS session FROM gaps)
+SELECT user_id, min(ts) AS started, max(ts) AS ended, count(*) AS views,
+       first(uri ORDER BY ts, "partition", event_offset) AS entry_uri,
+       last(uri ORDER BY ts, "partition", event_offset) AS exit_uri
+FROM numbered GROUP BY user_id, session
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake import sinks
 from shoplake.operators import engagement as eng
 from shoplake.plans import inputs
-from shoplake.session import lake_root
+from shoplake.session import in_utc, lake_root
 
 
+@in_utc
 def compute_engagements(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """Engagement rows over the raw tables of ``tables_dir``."""
     return eng.engagements(
@@ -18,6 +19,7 @@ def compute_engagements(spark: SparkSession, tables_dir: str, compat: bool = Fal
         inputs.stars(spark, tables_dir), inputs.vip(spark, tables_dir), compat=compat)
 
 
+@in_utc
 def user_engagements(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Replace the gold engagements table and return its rows.
 
@@ -30,22 +32,26 @@ def user_engagements(spark: SparkSession, tables_dir: str, lake_dir: str | None
     return sinks.read_lake_table(spark, table)
 
 
+@in_utc
 def user_engagements_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engagement numbers of the single-join formulation (inputs joined before aggregating)."""
     return compute_engagements(spark, tables_dir, compat=True)
 
 
+@in_utc
 def engagements_export(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export the engagement table once as external Parquet in the gold folder."""
     path = f"{lake_root(spark, tables_dir, lake_dir)}/gold/engagements_export"
     return sinks.export_once(eng.engagements_export(compute_engagements(spark, tables_dir)), path)
 
 
+@in_utc
 def order_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: buyer, value and item-row count, orders without items kept."""
     return eng.order_item_counts(inputs.orders(spark, tables_dir), inputs.items(spark, tables_dir))
 
 
+@in_utc
 def user_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: order total and VIP flag with region and birth number."""
     return eng.user_spend(inputs.users(spark, tables_dir), inputs.orders(spark, tables_dir),

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from shoplake import schemas, sinks
 from shoplake.operators import engagement as eng
 from shoplake.plans import clickstream
-from shoplake.session import lake_root
+from shoplake.session import in_utc, lake_root
 from shoplake.sources import files
 from shoplake.sources.tables import read_table, table_path
 from shoplake.streaming import runner
@@ -37,6 +37,7 @@ def _root(spark, tables_dir, lake_dir):
     return lake_root(spark, tables_dir, lake_dir)
 
 
+@in_utc
 def run_load(spark: SparkSession, tables_dir: str, entity: str, lake_dir: str | None = None) -> str:
     """Incrementally load one landed entity into its bronze table."""
     root = _root(spark, tables_dir, lake_dir)
@@ -47,6 +48,7 @@ def run_load(spark: SparkSession, tables_dir: str, entity: str, lake_dir: str |
                                   f"{root}/_checkpoints/load_{entity}", lineage=lineage)
 
 
+@in_utc
 def load_users_incremental(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Landed user documents appended to bronze users, each file once, with lineage."""
     path = run_load(spark, tables_dir, "users", lake_dir)
@@ -55,11 +57,13 @@ def load_users_incremental(spark: SparkSession, tables_dir: str, lake_dir: str |
     return spark.read.schema(bronze).parquet(path)
 
 
+@in_utc
 def load_vip_users_incremental(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The landed VIP list appended to bronze vipusers (repeats kept)."""
     return spark.read.schema(schemas.VIP_USERS).parquet(run_load(spark, tables_dir, "vipusers", lake_dir))
 
 
+@in_utc
 def load_products_folder(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The landed product documents appended to bronze products."""
     return spark.read.schema(schemas.PRODUCTS).parquet(run_load(spark, tables_dir, "products", lake_dir))
@@ -70,6 +74,7 @@ def snapshot_table(source: DataFrame, path: str) -> str:
     return sinks.replace_table(source, path, description="Full snapshot of a SQL table")
 
 
+@in_utc
 def run_snapshot(spark: SparkSession, tables_dir: str, entity: str, lake_dir: str | None = None,
                  source: DataFrame | None = None) -> str:
     """Snapshot one SQL table into bronze. ``source`` is the table as read
@@ -81,11 +86,13 @@ def run_snapshot(spark: SparkSession, tables_dir: str, entity: str, lake_dir: st
     return table
 
 
+@in_utc
 def snapshot_orders(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Full snapshot of the orders table into bronze, replacing the previous one."""
     return sinks.read_lake_table(spark, run_snapshot(spark, tables_dir, "orders", lake_dir))
 
 
+@in_utc
 def snapshot_order_items(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Full snapshot of the order items table into bronze, replacing the previous one."""
     return sinks.read_lake_table(spark, run_snapshot(spark, tables_dir, "items", lake_dir))
@@ -100,6 +107,7 @@ def _copy_stream(spark, root, entity, bronze, schema, partition_by=None):
     return spark.read.schema(schema).parquet(silver).count()
 
 
+@in_utc
 def bronze_to_silver(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                      compat: bool = False) -> DataFrame:
     """Copy seven bronze entities to silver and report each one's status.
@@ -177,6 +185,7 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_lake_table(spark, table)
 
 
+@in_utc
 def refresh_engagements(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Drain the incremental loads and topic parsers, then recompute gold in full."""
     root = _root(spark, tables_dir, lake_dir)
@@ -188,6 +197,7 @@ def refresh_engagements(spark: SparkSession, tables_dir: str, lake_dir: str | No
     return refresh_gold(spark, root)
 
 
+@in_utc
 def medallion_run(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The whole lake refresh end to end, in order, each step resumable.
 

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import StandardScaler, VectorIndexer
+from pyspark.ml.feature import RFormula, StandardScaler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
@@ -29,7 +29,7 @@ from shoplake.operators import features as feat
 from shoplake.operators import models
 from shoplake.plans import engagement as eng_job
 from shoplake.plans import inputs
-from shoplake.session import lake_root
+from shoplake.session import in_utc, lake_root
 from shoplake.sources.tables import table_path
 
 SEED = 42
@@ -46,15 +46,18 @@ def _root(spark, tables_dir, lake_dir):
 
 # --- feature tables ------------------------------------------------------------
 
+@in_utc
 def compute_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.user_features(inputs.users(spark, tables_dir), inputs.orders(spark, tables_dir),
                               inputs.vip(spark, tables_dir), as_of_year=2024)
 
 
+@in_utc
 def compute_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.order_features(inputs.orders(spark, tables_dir))
 
 
+@in_utc
 def user_features(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keyed user feature table: spend, VIP, age band, sex and region flags."""
     table = f"{_root(spark, tables_dir, lake_dir)}/{USER_FEATURE_TABLE}"
@@ -63,6 +66,7 @@ def user_features(spark: SparkSession, tables_dir: str, lake_dir: str | None = N
     return feat.read_features(spark, table)
 
 
+@in_utc
 def order_features(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keyed order feature table: value plus weekday, month and time-of-day flags."""
     table = f"{_root(spark, tables_dir, lake_dir)}/{ORDER_FEATURE_TABLE}"
@@ -71,12 +75,14 @@ def order_features(spark: SparkSession, tables_dir: str, lake_dir: str | None =
     return feat.read_features(spark, table)
 
 
+@in_utc
 def compute_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.training_set(compute_order_features(spark, tables_dir),
                              compute_user_features(spark, tables_dir),
                              exclude=["customer_id", "product_id"])
 
 
+@in_utc
 def training_set(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Order features with the user's features looked up by user id."""
     root = _root(spark, tables_dir, lake_dir)
@@ -101,8 +107,18 @@ def eligible_rows(ts: DataFrame, seed: int = SEED) -> DataFrame:
         "split", feat.stable_split(F.col("order_id"), seed))
 
 
+@in_utc
+def formula_features(spark: SparkSession, tables_dir: str,
+                     formula: str = f"{LABEL} ~ . - order_id - user_id") -> DataFrame:
+    """Label and feature vector of the complete training rows, as a model formula describes them."""
+    rows = compute_training_set(spark, tables_dir).dropna(subset=[LABEL, *FEATURES])
+    return RFormula(formula=formula).fit(rows).transform(rows).select(
+        "order_id", "label", vector_to_array("features").alias("features"))
+
+
 # --- the linear order-value model ---------------------------------------------
 
+@in_utc
 def fit_order_model(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> str:
     """Fit the unregularised linear model on train rows and store it with its lookups."""
     root = _root(spark, tables_dir, lake_dir)
@@ -120,6 +136,7 @@ def fit_order_model(spark: SparkSession, tables_dir: str, lake_dir: str | None =
     return path
 
 
+@in_utc
 def load_order_model(spark: SparkSession, tables_dir: str, lake_dir: str | None = None):
     """The stored model and its spec, fitting it first when none is stored."""
     path = f"{_root(spark, tables_dir, lake_dir)}/{MODEL_DIR}"
@@ -135,18 +152,21 @@ def _predictions(spark, tables_dir, lake_dir):
     return model.transform(rows)
 
 
+@in_utc
 def train_order_value(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Fit the order-value regression (80/20 split) and return every eligible row's prediction."""
     fit_order_model(spark, tables_dir, lake_dir)
     return _predictions(spark, tables_dir, lake_dir).select("order_id", "split", "prediction")
 
 
+@in_utc
 def order_value_metrics(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """RMSE, MSE, MAE and R2 of the stored model on its test rows."""
     pred = _predictions(spark, tables_dir, lake_dir).where("split = 'test'")
     return models.regression_metrics(pred, LABEL)
 
 
+@in_utc
 def explain_order_model(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Fitted weight per feature name, plus the intercept."""
     _, spec = load_order_model(spark, tables_dir, lake_dir)
@@ -158,6 +178,7 @@ SCORING_USERS = [101, 220, 333, 412, 6899]
 SCORING_FLAGS = {"dayofweek_2": 1, "month_12": 1, "timeofday_evening": 1}
 
 
+@in_utc
 def stored_user_features(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The stored user feature table, written first when there is none."""
     table = f"{_root(spark, tables_dir, lake_dir)}/{USER_FEATURE_TABLE}"
@@ -166,6 +187,7 @@ def stored_user_features(spark: SparkSession, tables_dir: str, lake_dir: str | N
     return feat.read_features(spark, table)
 
 
+@in_utc
 def score_orders_batch(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Score the literal request with the stored model, fetching user features by key."""
     model, spec = load_order_model(spark, tables_dir, lake_dir)
@@ -180,6 +202,7 @@ def score_orders_batch(spark: SparkSession, tables_dir: str, lake_dir: str | Non
     return rows.select("user_id").join(scored, "user_id", "left")
 
 
+@in_utc
 def score_orders_stream(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Score landed orders as they arrive; predictions appended to a table.
 
@@ -199,6 +222,7 @@ def score_orders_stream(spark: SparkSession, tables_dir: str, lake_dir: str | No
     return spark.read.schema("order_id BIGINT, prediction DOUBLE").parquet(path)
 
 
+@in_utc
 def score_orders_in_batches(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Apply the stored model to all orders with complete features, batch by batch (mapInPandas)."""
     _, spec = load_order_model(spark, tables_dir, lake_dir)
@@ -207,6 +231,7 @@ def score_orders_in_batches(spark: SparkSession, tables_dir: str, lake_dir: str
     return models.predict_batches(rows, FEATURES, coef["intercept"], [coef[c] for c in FEATURES], ["order_id"])
 
 
+@in_utc
 def train_log_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares on ln(order value); predictions exponentiated back."""
     rows = eligible_rows(compute_training_set(spark, tables_dir)).where(F.col(LABEL) > 0) \
@@ -218,6 +243,7 @@ def train_log_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 RIDGE_PENALTY = 0.9
 
 
+@in_utc
 def ridge_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ridge regression (penalty 0.9 on raw weights, intercept free) on the same split."""
     rows = eligible_rows(compute_training_set(spark, tables_dir))
@@ -225,6 +251,7 @@ def ridge_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("order_id", "split", models.linear_prediction(FEATURES, c, w).alias("prediction"))
 
 
+@in_utc
 def constant_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of predicting the training mean for every test row."""
     rows = eligible_rows(compute_training_set(spark, tables_dir))
@@ -233,6 +260,7 @@ def constant_baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
     return metrics.select(F.lit(m).alias("baseline"), "rmse", "r2")
 
 
+@in_utc
 def score_by_region(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per-region least-squares fits of order value on the 20 order flags.
 
@@ -269,6 +297,7 @@ def _vip_model(rows):
     return Pipeline(stages=[models.assembler(VIP_FEATURES), lr]).fit(rows.where("split = 'train'"))
 
 
+@in_utc
 def vip_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net multinomial logistic regression of VIP status on user features."""
     rows = _vip_rows(spark, tables_dir)
@@ -278,6 +307,7 @@ def vip_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
                        vector_to_array(F.col("probability"))[1].alias("vip_probability"))
 
 
+@in_utc
 def vip_classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area, accuracy, precision, recall and F1 on held-out users."""
     rows = _vip_rows(spark, tables_dir)
@@ -325,6 +355,7 @@ TREE_FEATURES = ["weekday", "month", "time_of_day", "region", "age_band", "is_wo
                  "total_orders_value"]
 
 
+@in_utc
 def order_value_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision tree on indexed categories (weekday, month, band, region...)."""
     rows = _indexed_rows(spark, tables_dir)
@@ -347,18 +378,21 @@ def _fit_predict(estimator, rows):
     return pipe.fit(rows.where("split = 'train'")).transform(rows)
 
 
+@in_utc
 def order_value_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random-forest regression of order value on the 39 features."""
     rows = eligible_rows(compute_training_set(spark, tables_dir))
     return _fit_predict(_forest(), rows).select("order_id", "split", "prediction")
 
 
+@in_utc
 def order_value_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gradient-boosted trees: 100 trees, step 0.1, depth 4."""
     rows = eligible_rows(compute_training_set(spark, tables_dir)).checkpoint()
     return _fit_predict(_boosted(), rows).select("order_id", "split", "prediction")
 
 
+@in_utc
 def compare_regressors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard by test RMSE of five order-value models on one shared split."""
     rows = eligible_rows(compute_training_set(spark, tables_dir)).checkpoint()
@@ -378,6 +412,7 @@ def compare_regressors(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "rank INT, model STRING, rmse DOUBLE")
 
 
+@in_utc
 def grid_search_order_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-fold cross-validated grid over regularisation strength and mix."""
     rows = eligible_rows(compute_training_set(spark, tables_dir)).checkpoint()
@@ -398,6 +433,7 @@ def grid_search_order_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       "best BOOLEAN, test_rmse DOUBLE")
 
 
+@in_utc
 def random_search_order_model(spark: SparkSession, tables_dir: str, trials: int = 8) -> DataFrame:
     """Random search over five kinds of range, then a refit on train plus validation rows.
 
@@ -434,6 +470,7 @@ def random_search_order_model(spark: SparkSession, tables_dir: str, trials: int
                                       "chosen BOOLEAN, test_rmse DOUBLE")
 
 
+@in_utc
 def user_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """K-means (k = 3, 20 iterations) over standardised per-user engagement features."""
     eng = eng_job.compute_engagements(spark, tables_dir)
@@ -448,6 +485,7 @@ def user_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 FORECAST_DAYS = 30
 
 
+@in_utc
 def forecast_daily_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next 30 days of daily order value per region: linear trend plus weekday effects.
 

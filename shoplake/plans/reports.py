@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.plans import analytics, inputs
+from shoplake.plans.analytics_sql import PARSE_SHOP_EVENTS_SQL
+from shoplake.session import in_utc
 from shoplake.sources.tables import read_table
 
 PRODUCT_ITEM_COUNTS_SQL = """
@@ -25,7 +30,37 @@ FROM orders JOIN firsts USING (userId) JOIN sizes USING (cohort_month)
 GROUP BY ALL
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT orderId, productId FROM order_items),
+     sizes AS (SELECT productId, count(*) AS n FROM held GROUP BY productId),
+     pairs AS (SELECT a.productId AS product_a, b.productId AS product_b, count(*) AS orders
+               FROM held a JOIN held b ON a.orderId = b.orderId AND a.productId < b.productId GROUP BY ALL)
+SELECT product_a, product_b, orders,
+       orders::DOUBLE * (SELECT count(DISTINCT orderId) FROM held) / (a.n * b.n) AS lift
+FROM pairs JOIN sizes a ON a.productId = product_a JOIN sizes b ON b.productId = product_b
+"""
+
+DANGLING_REFERENCES_SQL = f"""
+WITH refs AS (
+  SELECT 'vip_users.id' AS reference, 'user' AS kind, id AS value FROM vip_users
+  UNION ALL SELECT 'shop_orders.userId', 'user', userId FROM shop_orders
+  UNION ALL SELECT 'user_emails.user_id', 'user', user_id FROM user_emails
+  UNION ALL SELECT 'email_updates.user_id', 'user', user_id FROM email_updates
+  UNION ALL SELECT 'pageview_events.user_id', 'user', user_id FROM ({inputs.PARSED_PAGEVIEWS_SQL})
+  UNION ALL SELECT 'star_events.user_id', 'user', user_id FROM ({inputs.PARSED_STARS_SQL})
+  UNION ALL SELECT 'shop_events.user_id', 'user', user_id FROM ({PARSE_SHOP_EVENTS_SQL})
+  UNION ALL SELECT 'order_items.orderId', 'order', orderId FROM order_items
+  UNION ALL SELECT 'order_items.productId', 'product', productId FROM order_items),
+known AS (SELECT 'user' AS kind, id AS value FROM shop_users UNION SELECT 'order', orderId FROM shop_orders
+          UNION SELECT 'product', id FROM products)
+SELECT reference, count(r.value) AS "rows", count(r.value) FILTER (k.value IS NULL) AS dangling_rows,
+       count(DISTINCT r.value) FILTER (k.value IS NULL) AS dangling_ids
+FROM refs r LEFT JOIN known k ON k.kind = r.kind AND k.value = r.value
+GROUP BY reference
+"""
+
 
+@in_utc
 def product_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item rows and distinct orders per product, with unsold products and ids past the catalog.
 
@@ -41,6 +76,7 @@ def product_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(F.coalesce(c, F.lit(0)).alias(c) for c in ("item_rows", "orders")))
 
 
+@in_utc
 def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many buyers of each first-order month order again in each later month."""
     months = read_table(spark, tables_dir, "shop_orders").filter("userId is not null and orderDate is not null").select(
@@ -55,6 +91,64 @@ def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cohort_month", "months_since", "buyers", "cohort_buyers")
 
 
+@in_utc
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two products that share an order: how many orders hold both, and how far that exceeds chance.
+
+    ``lift`` is 1 for products bought independently of each other.
+    """
+    held = read_table(spark, tables_dir, "order_items").select("orderId", "productId").distinct()
+    a, b = (held.select("orderId", F.col("productId").alias(name)) for name in ("product_a", "product_b"))
+    pairs = a.join(b, "orderId").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders"))
+    sizes = held.groupBy("productId").agg(F.count(F.lit(1)).alias("n"))
+    size_a, size_b = (sizes.select(F.col("productId").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    total = held.select("orderId").distinct().count()
+    return pairs.join(size_a, "product_a").join(size_b, "product_b").select(
+        "product_a", "product_b", "orders",
+        (F.col("orders").cast("double") * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+
+
+@in_utc
+def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reference between the shop's tables: rows, and rows and ids that point to nothing.
+
+    Rows are counted per value before the lookup, so a value that fills much of
+    a table is looked up once.
+    """
+    def table(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name)
+
+    items = table("order_items")
+    references = {
+        "vip_users.id": ("user", table("vip_users"), "id"),
+        "shop_orders.userId": ("user", table("shop_orders"), "userId"),
+        "user_emails.user_id": ("user", table("user_emails"), "user_id"),
+        "email_updates.user_id": ("user", table("email_updates"), "user_id"),
+        "pageview_events.user_id": ("user", inputs.pageviews(spark, tables_dir), "user_id"),
+        "star_events.user_id": ("user", inputs.stars(spark, tables_dir), "user_id"),
+        "shop_events.user_id": ("user", analytics.parse_shop_events(spark, tables_dir), "user_id"),
+        "order_items.orderId": ("order", items, "orderId"),
+        "order_items.productId": ("product", items, "productId")}
+    targets = {"user": (table("shop_users"), "id"), "order": (table("shop_orders"), "orderId"),
+               "product": (table("products"), "id")}
+    used = reduce(DataFrame.unionByName, (
+        rows.where(F.col(column).isNotNull()).select(
+            F.lit(name).alias("reference"), F.lit(kind).alias("kind"), F.col(column).cast("bigint").alias("value"))
+        for name, (kind, rows, column) in references.items()))
+    known = reduce(DataFrame.unionByName, (
+        rows.select(F.lit(kind).alias("kind"), F.col(column).cast("bigint").alias("value"))
+        for kind, (rows, column) in targets.items())).distinct().withColumn("exists", F.lit(True))
+    counts = used.groupBy("reference", "kind", "value").agg(F.count(F.lit(1)).alias("n")).join(
+        known, ["kind", "value"], "left").groupBy("reference").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("exists").isNull(), F.col("n"))).alias("dangling_rows"),
+        F.count_if(F.col("exists").isNull()).alias("dangling_ids"))
+    # A reference without any value is reported too.
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, references))).alias("reference"))
+    return names.join(counts, "reference", "left").fillna(0)
+
+
+@in_utc
 def impute_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with their buyer's region and city, missing values filled and flagged.
 
@@ -78,6 +172,7 @@ def _tidy(text: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " ")), F.lit(""))
 
 
+@in_utc
 def clean_user_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One tidy row per user: names, places, phone numbers, birth numbers and jobs in one form."""
     users = read_table(spark, tables_dir, "shop_users").dropDuplicates(["id"])

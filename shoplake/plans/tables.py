@@ -11,7 +11,7 @@ from shoplake.functions import features as fx
 from shoplake.operators import features as feat
 from shoplake.operators import tables as tb
 from shoplake.plans import clickstream, inputs, ml
-from shoplake.session import lake_root
+from shoplake.session import in_utc, lake_root
 from shoplake.sources.tables import read_table
 
 
@@ -19,6 +19,7 @@ def _root(spark, tables_dir, lake_dir):
     return lake_root(spark, tables_dir, lake_dir)
 
 
+@in_utc
 def orders_by_month(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Orders written in folders by year and month of the order date (overwrite)."""
     table = f"{_root(spark, tables_dir, lake_dir)}/silver/orders_by_month"
@@ -39,6 +40,7 @@ def _silver_orders(spark, tables_dir, lake_dir):
     return table
 
 
+@in_utc
 def overwrite_orders_checked(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                              new_data: DataFrame | None = None) -> DataFrame:
     """Replace the silver orders rows only when the new data has the identical schema.
@@ -51,6 +53,13 @@ def overwrite_orders_checked(spark: SparkSession, tables_dir: str, lake_dir: str
     return sinks.read_lake_table(spark, table)
 
 
+def append_orders(table: str, batch: DataFrame) -> DataFrame:
+    """The orders table after appending a batch whose columns may be in another order."""
+    sinks.append_by_name(batch, table)
+    return sinks.read_lake_table(batch.sparkSession, table)
+
+
+@in_utc
 def merge_user_emails(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Upsert e-mail changes: fill missing e-mails of known users, insert new users."""
     table = f"{_root(spark, tables_dir, lake_dir)}/silver/user_emails"
@@ -61,6 +70,7 @@ def merge_user_emails(spark: SparkSession, tables_dir: str, lake_dir: str | None
     return sinks.read_lake_table(spark, table)
 
 
+@in_utc
 def clone_orders_table(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """An independent full copy of the silver orders table (own files, same layout)."""
     root = _root(spark, tables_dir, lake_dir)
@@ -76,6 +86,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 DATE_FOLDERS = ["year", "month", "day"]
 
 
+@in_utc
 def compact_pageview_archive(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rewrite the raw pageview archive as few large files per date folder."""
     root = _root(spark, tables_dir, lake_dir)
@@ -88,6 +99,7 @@ def compact_pageview_archive(spark: SparkSession, tables_dir: str, lake_dir: str
     return spark.read.schema(clickstream.PV_ARCHIVE_SCHEMA).parquet(version).select(*clickstream.PV_ARCHIVE_COLUMNS)
 
 
+@in_utc
 def cluster_pageview_archive(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                              files: int = 16) -> DataFrame:
     """Rewrite the raw pageview archive clustered along a Z-curve of user and time."""
@@ -108,6 +120,7 @@ def order_rules() -> dict:
             "valid_value": F.col("orderValue") > 0}
 
 
+@in_utc
 def validate_orders(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                     fail: bool = False) -> DataFrame:
     """Violations per quality rule; the clean orders table keeps passing rows.
@@ -125,12 +138,14 @@ def validate_orders(spark: SparkSession, tables_dir: str, lake_dir: str | None =
     return report
 
 
+@in_utc
 def redact_user_contacts(spark: SparkSession, tables_dir: str, is_member: bool = False) -> DataFrame:
     """Users with street address and phone number redacted for non-members."""
     users = inputs.users(spark, tables_dir).select("id", "name", "city", "street_address", "phone_number")
     return tb.redact_columns(users, ["street_address", "phone_number"], is_member)
 
 
+@in_utc
 def mask_user_emails(spark: SparkSession, tables_dir: str, is_privileged: bool = False) -> DataFrame:
     """E-mail addresses reduced to their domain for unprivileged readers."""
     return tb.mask_email(read_table(spark, tables_dir, "user_emails"), "email", is_privileged)
@@ -139,12 +154,14 @@ def mask_user_emails(spark: SparkSession, tables_dir: str, is_privileged: bool =
 ORDER_VALUE_LIMIT = 1_000_000
 
 
+@in_utc
 def restrict_large_orders(spark: SparkSession, tables_dir: str, is_privileged: bool = False) -> DataFrame:
     """Orders above one million (and unknown values) hidden from unprivileged readers."""
     return tb.restrict_rows(inputs.orders(spark, tables_dir), F.col("orderValue") <= ORDER_VALUE_LIMIT,
                             is_privileged)
 
 
+@in_utc
 def merge_user_features(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Upsert a per-user order count into the user feature table, adding the column."""
     root = _root(spark, tables_dir, lake_dir)

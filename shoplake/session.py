@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +53,23 @@ def apply_runtime_conf(spark: SparkSession) -> None:
             pass
 
 
+def in_utc(job: Callable) -> Callable:
+    """Let a job read days and hours in UTC, whatever time zone its caller's session has.
+
+    Spark binds the time zone to an expression when the expression is built, so
+    the result stays right after the caller's setting is back in place.
+    """
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+    return run
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

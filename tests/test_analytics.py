@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shoplake.operators import analytics as an
+from shoplake.operators import shop_events as se
 from shoplake.operators.features import drop_sparse
 from shoplake.plans import analytics as job
 from shoplake.plans import analytics_sql as sql
@@ -118,3 +119,15 @@ def test_stable_split(spark, sf01):
 def test_encoding_matches_sql(spark, sf01, odd):
     assert_same(job.encode_http_methods(spark, sf01), duck(sf01), sql.ENCODE_HTTP_METHODS_SQL)
     assert_same(job.encode_http_methods(spark, odd), duck(odd), sql.ENCODE_HTTP_METHODS_SQL)
+
+
+def test_events_take_names_and_types_from_the_sample(spark):
+    """Made-up events."""
+    events = spark.createDataFrame([('{"user_id": "007", "items": [], "new": 1, "geo": {"city": " x"}}',),
+                                    ("[1]",), (None,), ("{}",)], "value string")
+    out = se.parse_by_example(events)
+    assert dict(out.dtypes)["ecommerce"] == (
+        "struct<purchase_revenue_in_usd:double,total_item_quantity:bigint,unique_items:bigint>")
+    assert dict(out.dtypes)["event_timestamp"] == "bigint" and "new" not in out.columns
+    rows = sorted(((r.user_id, r["items"], r.geo and r.geo.city) for r in out.collect()), key=str)
+    assert rows == [("007", [], " x"), (None, None, None)]

@@ -145,12 +145,46 @@ def test_quarantine_and_exact(spark, sf01, shared_lake):
     assert_same(job.pageview_star_correlation_exact(spark, sf01), duck(sf01), sql.PAGEVIEW_STAR_CORRELATION_EXACT_SQL)
 
 
-def test_gap_buckets_do_not_change_the_result(spark, sf01):
+def test_gap_of_any_length_matches_a_plain_scan(spark, sf01):
     from shoplake.plans import inputs
     pv = inputs.pageviews(spark, sf01)
-    daily = sorted(tuple(r) for r in cs.first_event_after_gap(pv, 60, 24).collect())
-    hourly = sorted(tuple(r) for r in cs.first_event_after_gap(pv, 60, 1).collect())
-    assert daily == hourly and len(daily) > 0
+    views = sorted((r.user_id, r.ts, r.partition, r.event_offset) for r in pv.collect())
+    for minutes in (7, 60, 1500):
+        gap = datetime.timedelta(minutes=minutes)
+        want = [v for before, v in zip([None] + views, views)
+                if before is None or before[0] != v[0] or v[1] - before[1] > gap]
+        got = cs.first_event_after_gap(pv, minutes).select("user_id", "ts", "partition", "event_offset")
+        assert sorted(tuple(r) for r in got.collect()) == want
+
+
+def test_busy_users_are_reduced_before_any_sort(spark, sf01):
+    """The window only sees one row per user and stretch, made by an aggregate below it."""
+    plan = job.first_event_after_gap(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Aggregate")
+
+
+def test_sessions_match_sql(spark, sf01, odd):
+    for tables in (sf01, odd):
+        assert_same(job.user_sessions(spark, tables), duck(tables), sql.USER_SESSIONS_SQL)
+
+
+def test_latency_percentiles_stay_within_their_rank_error(spark, sf01):
+    import math
+    from shoplake.plans import inputs
+    groups = {}
+    for r in inputs.pageviews(spark, sf01).where("latency is not null").collect():
+        end = math.ceil(r.ts.timestamp() / 300) * 300
+        groups.setdefault((end, r.http_method), []).append(r.latency)
+    rows = job.method_latency_percentiles(spark, sf01).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        values = sorted(groups[r.WindowEnd.timestamp(), r.http_method])
+        n = len(values)
+        assert r.measured == n and r.p50 <= r.p95 <= r.p99
+        for q, p in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            e = max(1, n / 100)
+            low, high = (min(max(k, 1), n) for k in (math.floor(q * n - e), math.ceil(q * n + e)))
+            assert values[low - 1] <= p <= values[high - 1]
 
 
 def test_rescued_fields_match_a_plain_json_parse(spark, sf01):

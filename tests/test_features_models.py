@@ -179,3 +179,10 @@ def test_other_estimators_run(spark, sf001):
     assert ml.order_value_tree(spark, sf001).count() > 0
     f = ml.forecast_daily_order_value(spark, sf001).toPandas()
     assert (f.groupby("region", dropna=False).size() == 30).all()
+
+
+def test_formula_features_hold_the_training_columns(spark, sf001):
+    rows = ml.eligible_rows(ml.compute_training_set(spark, sf001))
+    want = {r.order_id: (r[ml.LABEL], [float(r[c]) for c in ml.FEATURES]) for r in rows.collect()}
+    got = {r.order_id: (r.label, r.features) for r in ml.formula_features(spark, sf001).collect()}
+    assert got == want and want

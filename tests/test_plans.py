@@ -100,3 +100,15 @@ def test_window_state_is_evicted_by_the_watermark(spark, tmp_path):
         assert groups > 0
         # Only the groups of the last hour or so stay in state once the watermark has passed.
         assert runner.state_rows(query) < 60, (name, runner.state_rows(query))
+
+
+def test_days_and_hours_are_utc_in_any_session(spark, sf001):
+    from shoplake.plans import analytics, ml, reports
+    jobs = [analytics.approx_daily_visitors, ml.compute_order_features, reports.buyer_retention]
+    want = [sorted(map(str, job(spark, sf001).collect())) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [sorted(map(str, job(spark, sf001).collect())) for job in jobs] == want
+        assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -10,6 +10,8 @@ def test_reports_match_sql(spark, sf01, odd):
         con = duck(tables)
         assert_same(reports.product_item_counts(spark, tables), con, reports.PRODUCT_ITEM_COUNTS_SQL)
         assert_same(reports.buyer_retention(spark, tables), con, reports.BUYER_RETENTION_SQL)
+        assert_same(reports.products_bought_together(spark, tables), con, reports.PRODUCTS_BOUGHT_TOGETHER_SQL)
+        assert_same(reports.dangling_references(spark, tables), con, reports.DANGLING_REFERENCES_SQL)
 
 
 def test_order_profile_fills_only_missing_values(spark, sf01):
