@@ -13,8 +13,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake import sinks
-
 
 # --- upserts ----------------------------------------------------------------------
 
@@ -93,14 +91,15 @@ def compact(df: DataFrame, path: str, partition_cols: list[str], folder_bytes: D
             target_bytes: int = 128 * 1024 * 1024) -> None:
     """Rewrite a partitioned table as few large files per folder.
 
-    ``folder_bytes`` gives the bytes of each partition folder (from the file
-    listing); a folder of B bytes is split into ceil(B / target) buckets and
-    each (folder, bucket) is written by one task, so small folders end as a
-    single file and large ones as files near the target size.
+    ``folder_bytes`` gives the bytes of each partition folder
+    (``folder_sizes``). A folder is split into buckets of one and a half to
+    three times the target, each written by one task: rows take less room in
+    large files than in small ones, and no file should end below the target. A
+    smaller folder becomes a single file.
     """
     if folder_bytes is not None:
         buckets = folder_bytes.select(*partition_cols, F.greatest(
-            F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("_buckets"))
+            F.lit(1), F.floor(F.col("bytes") / F.lit(1.5 * target_bytes))).cast("int").alias("_buckets"))
         df = df.join(buckets, partition_cols, "left").fillna({"_buckets": 1})
         bucket = F.pmod(F.xxhash64(*df.columns), F.col("_buckets"))
     else:
@@ -152,12 +151,7 @@ def cluster_by(df: DataFrame, path: str, columns: tuple[str, str], files: int,
     writer.parquet(path)
 
 
-def folder_sizes(spark, path: str, partition_cols: list[str]) -> DataFrame:
-    """Bytes per partition folder of a table, from the file listing."""
-    rows = []
-    for file_path, size in sinks.list_files(spark, path, ".parquet"):
-        parts = dict(seg.split("=", 1) for seg in file_path.split("/") if "=" in seg)
-        rows.append(tuple(parts.get(c) for c in partition_cols) + (size,))
-    schema = ", ".join(f"{c} STRING" for c in partition_cols) + ", bytes BIGINT"
-    df = spark.createDataFrame(rows, schema)
-    return df.groupBy(*partition_cols).agg(F.sum("bytes").alias("bytes"))
+def folder_sizes(table: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Bytes per partition folder of a table read from files; no column data is read."""
+    files = table.select(*partition_cols, "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy(*partition_cols).agg(F.sum("file_size").alias("bytes"))

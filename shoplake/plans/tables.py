@@ -94,18 +94,24 @@ def compact_pageview_archive(spark: SparkSession, tables_dir: str, lake_dir: str
     rows = spark.read.schema(clickstream.PV_ARCHIVE_SCHEMA).parquet(source)
     table = f"{root}/bronze/pageviews_compacted"
     version = f"{table}/v-{sinks.new_version_id()}"
-    tb.compact(rows, version, DATE_FOLDERS, tb.folder_sizes(spark, source, DATE_FOLDERS), TARGET_FILE_BYTES)
+    tb.compact(rows, version, DATE_FOLDERS, tb.folder_sizes(rows, DATE_FOLDERS), TARGET_FILE_BYTES)
     sinks.commit_version(spark, table, version, "parquet", DATE_FOLDERS, "Compacted raw pageview archive")
     return spark.read.schema(clickstream.PV_ARCHIVE_SCHEMA).parquet(version).select(*clickstream.PV_ARCHIVE_COLUMNS)
 
 
 @in_utc
 def cluster_pageview_archive(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
-                             files: int = 16) -> DataFrame:
-    """Rewrite the raw pageview archive clustered along a Z-curve of user and time."""
+                             files: int | None = None) -> DataFrame:
+    """Rewrite the raw pageview archive clustered along a Z-curve of user and time.
+
+    By default files are near the target size, and at least 16, so that a filter can skip some.
+    """
     root = _root(spark, tables_dir, lake_dir)
     source = clickstream.run_raw_pageviews_archive(spark, tables_dir, lake_dir)
     rows = spark.read.schema(clickstream.PV_ARCHIVE_SCHEMA).parquet(source)
+    if files is None:
+        size = tb.folder_sizes(rows, DATE_FOLDERS).agg(F.sum("bytes")).first()[0] or 0
+        files = max(16, size // TARGET_FILE_BYTES)
     table = f"{root}/bronze/pageviews_clustered"
     version = f"{table}/v-{sinks.new_version_id()}"
     tb.cluster_by(rows, version, ("user_id", "EventEnqueuedUtcTime"), files)

@@ -108,3 +108,26 @@ def test_zorder_bits():
     df = spark.createDataFrame([(0, 0), (1, 0), (0, 1), (1, 1), (3, 3)], "x int, y int")
     z = [r.z for r in df.select(tb.interleave_bits(F.col("x"), F.col("y"), 2).alias("z")).collect()]
     assert z == [0, 2, 1, 3, 15]
+
+
+def test_compaction_leaves_one_small_file_at_most(spark, tmp_path):
+    rows = spark.range(300_000).select(F.xxhash64("id").alias("x"), (F.col("id") % 10 > 8).cast("int").alias("part"))
+    source, out, target = str(tmp_path / "small"), str(tmp_path / "large"), 200_000
+    rows.repartition(24).write.partitionBy("part").parquet(source)
+    table = spark.read.parquet(source)
+    tb.compact(table, out, ["part"], tb.folder_sizes(table, ["part"]), target)
+    assert spark.read.parquet(out).exceptAll(table).isEmpty() and spark.read.parquet(out).count() == 300_000
+    for part, at_least in ((0, 2), (1, 1)):
+        sizes = [size for _, size in sinks.list_files(spark, f"{out}/part={part}", ".parquet")]
+        assert len(sizes) >= at_least and sum(size < target for size in sizes) <= 1
+
+
+def test_clustered_files_can_be_skipped(spark, sf01, lake):
+    """A filter on one user or one hour needs a part of the files only."""
+    job.cluster_pageview_archive(spark, sf01, lake)
+    files = spark.read.parquet(sinks.table_meta(spark, f"{lake}/bronze/pageviews_clustered")["path"]).groupBy(
+        F.input_file_name()).agg(F.min("user_id"), F.max("user_id"), F.min("EventEnqueuedUtcTime"),
+                                 F.max("EventEnqueuedUtcTime")).collect()
+    for low, high in ((1, 2), (3, 4)):
+        middle = sorted(f[low] for f in files)[len(files) // 2]
+        assert sum(f[low] <= middle <= f[high] for f in files) <= 0.6 * len(files)
