@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.operators.joins import lookup_join
 
 PV_COLUMNS = ["ts", "user_id", "http_method", "uri", "client_ip", "user_agent", "latency",
               "partition", "event_offset"]
@@ -39,7 +38,7 @@ def enriched_alerts(pageviews: DataFrame, users: DataFrame, threshold: float = 2
     """
     alerts = high_latency(pageviews, threshold)
     dim = distinct_user_attributes(users, USER_ATTRIBUTES).withColumnRenamed("id", "user_id")
-    return lookup_join(alerts, dim, ["user_id"], "inner").select(
+    return alerts.join(dim, ["user_id"], "inner").select(
         "user_id", "http_method", "client_ip", "user_agent", "latency", "ts", "uri",
         *USER_ATTRIBUTES, "partition", "event_offset")
 
@@ -55,9 +54,9 @@ def vip_pageviews(pageviews: DataFrame, vip: DataFrame, compat: bool = False) ->
             "partition", "event_offset"]
     if not compat:
         ids = vip.select(F.col("id").alias("user_id")).distinct()
-        return lookup_join(pageviews, ids, ["user_id"], "left_semi").select(*cols)
+        return pageviews.join(ids, ["user_id"], "left_semi").select(*cols)
     counts = vip.groupBy(F.col("id").alias("user_id")).agg(F.count(F.lit(1)).alias("n"))
-    return (lookup_join(pageviews, counts, ["user_id"], "inner")
+    return (pageviews.join(counts, ["user_id"], "inner")
             .select(*cols, F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy_no")))
 
 
@@ -172,21 +171,36 @@ def first_event_per_hour(pageviews: DataFrame, watermark: str | None = None) ->
                           F.col("f.client_ip").alias("client_ip"), F.col("f.uri").alias("uri"))
 
 
-def _active_stretches(pageviews: DataFrame, gap_minutes: int) -> DataFrame:
-    """First view, last view and view count per user and gap-long stretch of the clock.
-
-    Views of one stretch are less than the gap apart, so only the first of them
-    can open a sequence: it does (``opens``) when the user's latest view before
-    the stretch is more than the gap older. A busy user is reduced to one row per
-    stretch before anything is sorted.
-    """
-    gap = gap_minutes * 60 * 1_000_000
+def active_stretches(pageviews: DataFrame, gap_minutes: int) -> DataFrame:
+    """First view, last view and view count per user and gap-long stretch of the clock."""
     us = F.unix_micros("ts")
     view = F.struct("ts", "partition", "event_offset", "client_ip", "uri")
-    stretches = pageviews.groupBy("user_id", (us - F.pmod(us, F.lit(gap))).alias("stretch")).agg(
+    return pageviews.groupBy("user_id", (us - F.pmod(us, F.lit(gap_minutes * 60 * 1_000_000))).alias("stretch")).agg(
         F.min(view).alias("first"), F.max(view).alias("last"), F.count(F.lit(1)).alias("views"))
+
+
+def _with_openings(stretches: DataFrame, gap_minutes: int) -> DataFrame:
+    """Mark the stretches whose first view opens a sequence (``opens``).
+
+    Views of one stretch are less than the gap apart, so only the first of them
+    can open a sequence: it does when the user's latest view before the stretch
+    is more than the gap older. A busy user is reduced to one row per stretch
+    before anything is sorted.
+    """
     before = F.unix_micros(F.lag("last.ts").over(Window.partitionBy("user_id").orderBy("stretch")))
-    return stretches.withColumn("opens", before.isNull() | (F.unix_micros("first.ts") - before > gap))
+    return stretches.withColumn(
+        "opens", before.isNull() | (F.unix_micros("first.ts") - before > gap_minutes * 60 * 1_000_000))
+
+
+def opening_views(stretches: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Views that open a sequence, from ``active_stretches`` of any parts of the views.
+
+    Several rows of one user and stretch are folded into one, so parts may be
+    added in any order, and repeated parts change nothing.
+    """
+    whole = stretches.groupBy("user_id", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return _with_openings(whole, gap_minutes).where("opens").select(
+        "user_id", *(F.col(f"first.{c}").alias(c) for c in ("ts", "client_ip", "uri", "partition", "event_offset")))
 
 
 def first_event_after_gap(pageviews: DataFrame, gap_minutes: int = 60) -> DataFrame:
@@ -194,14 +208,13 @@ def first_event_after_gap(pageviews: DataFrame, gap_minutes: int = 60) -> DataFr
 
     Views are ordered per user by (ts, partition, offset).
     """
-    return _active_stretches(pageviews, gap_minutes).where("opens").select(
-        "user_id", *(F.col(f"first.{c}").alias(c) for c in ("ts", "client_ip", "uri", "partition", "event_offset")))
+    return opening_views(active_stretches(pageviews, gap_minutes), gap_minutes)
 
 
 def user_sessions(pageviews: DataFrame, gap_minutes: int = 60) -> DataFrame:
     """Visits of each user, separated by more than ``gap_minutes`` without a view (batch)."""
     so_far = Window.partitionBy("user_id").orderBy("stretch")
-    numbered = _active_stretches(pageviews, gap_minutes).withColumn(
+    numbered = _with_openings(active_stretches(pageviews, gap_minutes), gap_minutes).withColumn(
         "session", F.sum(F.col("opens").cast("int")).over(so_far))
     return numbered.groupBy("user_id", "session").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("views").alias("views")).select(

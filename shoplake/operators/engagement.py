@@ -116,6 +116,35 @@ def engagements(users: DataFrame, pageviews: DataFrame, orders: DataFrame, items
         F.col("vip_rows").isNotNull().alias("is_vip"))
 
 
+def daily_engagement(users: DataFrame, pageviews: DataFrame, orders: DataFrame, items: DataFrame,
+                     stars: DataFrame) -> DataFrame:
+    """What each known user did on each UTC day, one row per day with any activity.
+
+    Each input is aggregated to one row per user and day; these rows are stacked
+    and folded together, so no input multiplies another. Orders without a date
+    share a row whose day is NULL. Sums and means are NULL where there is
+    nothing to count.
+    """
+    def per_day(rows: DataFrame, user: str, time: str, **measures) -> DataFrame:
+        return rows.groupBy(F.col(user).alias("id"), F.to_date(time).alias("day")).agg(
+            *(measure.alias(name) for name, measure in measures.items()))
+
+    rows = F.count(F.lit(1))
+    per_order = items.groupBy("orderId").agg(rows.alias("items_count"))
+    views = per_day(pageviews, "user_id", "ts", pageviews=rows)
+    bought = per_day(orders.join(per_order, "orderId", "left"), "userId", "orderDate", orders=rows,
+                     valued_orders=F.count("orderValue"), total_orders_value=F.sum("orderValue"),
+                     avg_order_value=F.avg("orderValue"), total_items=F.sum(F.coalesce("items_count", F.lit(0))))
+    rated = per_day(stars.where(F.col("stars").isNotNull()), "user_id", "ts", ratings=rows, avg_stars=F.avg("stars"))
+    stacked = views.unionByName(bought, allowMissingColumns=True).unionByName(rated, allowMissingColumns=True)
+    # At most one of the stacked rows has a value for a measure.
+    measures = [F.max(c).alias(c) for c in stacked.columns if c not in ("id", "day")]
+    return stacked.groupBy("id", "day").agg(*measures).join(users.select("id"), "id", "left_semi").fillna(
+        0, ["pageviews", "orders", "valued_orders", "ratings"]).select(
+        "id", "day", "pageviews", "orders", "valued_orders", "total_orders_value", "avg_order_value",
+        "total_items", "ratings", "avg_stars")
+
+
 def engagements_export(engagement: DataFrame) -> DataFrame:
     """The export layout: VIP as 0/1 in fourth place."""
     return engagement.select(

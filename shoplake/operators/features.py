@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shoplake import sinks
 from shoplake.functions import features as fx
 from shoplake.operators.engagement import user_spend
-from shoplake.operators.joins import lookup_join
 
 
 def user_features(users: DataFrame, orders: DataFrame, vip: DataFrame, as_of_year: int = 2024) -> DataFrame:
@@ -42,7 +41,7 @@ def order_features(orders: DataFrame) -> DataFrame:
 def lookup_features(df: DataFrame, features: DataFrame, key: str, names: list[str] | None = None) -> DataFrame:
     """Add the named features (or all) of a keyed feature table by key (left join)."""
     names = names or [c for c in features.columns if c != key]
-    return lookup_join(df, features.select(key, *names), [key], "left").select(*df.columns, *names)
+    return df.join(features.select(key, *names), [key], "left").select(*df.columns, *names)
 
 
 def training_set(orders_features: DataFrame, user_feats: DataFrame, label: str = "order_value",

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake import schemas
-from shoplake.operators.joins import lookup_join
 from shoplake.sources.topics import as_int
 
 # The 18 item codes: line C, D or S x wood ASH or OAK x size L, M or S.
@@ -127,4 +126,4 @@ def coupon_usage(events: DataFrame) -> DataFrame:
 def with_users(events: DataFrame, users: DataFrame) -> DataFrame:
     """Events with the user's name and region where the user is known."""
     dim = users.select(F.col("id").alias("user_id"), "name", "administrative_unit").distinct()
-    return lookup_join(events, dim, ["user_id"], "left").select(*PARSED_COLUMNS, "name", "administrative_unit")
+    return events.join(dim, ["user_id"], "left").select(*PARSED_COLUMNS, "name", "administrative_unit")

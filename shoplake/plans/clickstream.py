@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from shoplake import schemas
 from shoplake.operators import clickstream as cs
-from shoplake.operators.joins import lookup_join
 from shoplake.plans import inputs
 from shoplake.session import in_utc, lake_root
 from shoplake.sources import topics
@@ -357,7 +356,7 @@ def stars_enriched(stars: DataFrame, users: DataFrame) -> DataFrame:
     """Valid ratings (1-5) of known users with the user's name, city and region."""
     dim = cs.distinct_user_attributes(users, ["name", "city", "administrative_unit"]) \
         .withColumnRenamed("id", "user_id")
-    return (lookup_join(stars.where(F.col("stars").between(1, 5)), dim, ["user_id"], "inner")
+    return (stars.where(F.col("stars").between(1, 5)).join(dim, ["user_id"], "inner")
             .select("user_id", "stars", "ts", F.unix_seconds("ts").alias("ts_epoch"), "name", "city",
                     "administrative_unit", "partition", "event_offset"))
 
@@ -464,6 +463,26 @@ def first_event_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cs.first_event_after_gap(inputs.pageviews(spark, tables_dir), 60)
 
 
+VIEW_TYPE = "STRUCT<ts: TIMESTAMP, partition: INT, event_offset: BIGINT, client_ip: STRING, uri: STRING>"
+STRETCH_SCHEMA = f"user_id BIGINT, stretch BIGINT, first {VIEW_TYPE}, last {VIEW_TYPE}"
+
+
+@in_utc
+def first_event_after_gap_stream(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Opening views as in ``first_event_after_gap``, kept up to date on the pageview stream.
+
+    Each micro-batch adds the first and last view of its users' active hours.
+    What opens a sequence is read from all of them, so a record counts however
+    late it comes, and the stream itself keeps no state.
+    """
+    root = _root(spark, tables_dir, lake_dir)
+    path = f"{root}/silver/active_hours"
+    write = runner.upsert_batches(path, "parquet")
+    runner.drain(_pageview_source(spark, tables_dir, lake_dir), None, _ckpt(root, "active_hours"),
+                 foreach_batch=lambda batch, number: write(cs.active_stretches(batch, 60), number))
+    return cs.opening_views(runner.read_batches(spark, path, "parquet", STRETCH_SCHEMA), 60)
+
+
 @in_utc
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's visits, an hour of silence apart, with length and entry and exit pages."""

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake import sinks
 from shoplake.operators import engagement as eng
@@ -38,6 +42,37 @@ def user_engagements_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compute_engagements(spark, tables_dir, compat=True)
 
 
+def _of_day(rows: DataFrame, time: str, day: datetime.date | None) -> DataFrame:
+    if day is None:
+        return rows.where(F.col(time).isNull())
+    start = F.lit(f"{day} 00:00:00 UTC").cast("timestamp")
+    return rows.where((F.col(time) >= start) & (F.col(time) < start + F.expr("INTERVAL 24 HOURS")))
+
+
+@in_utc
+def refresh_daily_engagement(spark: SparkSession, tables_dir: str, days: list[datetime.date | None] | None = None,
+                             lake_dir: str | None = None) -> DataFrame:
+    """Recompute ``days`` of the daily engagement table, or all of it, and return its rows.
+
+    Only the activity of these days is read; other days keep their stored rows.
+    None as a day stands for the orders without a date.
+    """
+    table = f"{lake_root(spark, tables_dir, lake_dir)}/gold/daily_engagement"
+    views, orders, stars = (read(spark, tables_dir) for read in (inputs.pageviews, inputs.orders, inputs.stars))
+    if days is not None:
+        views, orders, stars = (
+            reduce(DataFrame.union, [_of_day(rows, time, day) for day in dict.fromkeys(days)])
+            for rows, time in ((views, "ts"), (orders, "orderDate"), (stars, "ts")))
+    rows = eng.daily_engagement(inputs.users(spark, tables_dir), views, orders, inputs.items(spark, tables_dir), stars)
+    sinks.replace_days(rows, table, days)
+    return sinks.read_days(spark, table, rows.schema)
+
+
+def engagement_by_day(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Pageviews, orders and ratings per user and UTC day, stored by day."""
+    return refresh_daily_engagement(spark, tables_dir, lake_dir=lake_dir)
+
+
 @in_utc
 def engagements_export(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Export the engagement table once as external Parquet in the gold folder."""
@@ -80,6 +115,23 @@ FROM u LEFT JOIN pvc ON pvc.user_id = u.id LEFT JOIN oc ON oc.user_id = u.id
        LEFT JOIN sc ON sc.user_id = u.id LEFT JOIN vc ON vc.id = u.id
 """
 
+# Reference SQL (DuckDB dialect): a day's activity of each kind, stacked and folded.
+ENGAGEMENT_BY_DAY_SQL = f"""
+WITH items AS (SELECT orderId, count(*) AS n FROM order_items GROUP BY orderId),
+     activity AS (
+         SELECT user_id AS id, ts::DATE AS day, 1 AS view, NULL::BIGINT AS items, NULL::DOUBLE AS value, NULL::INT AS stars
+         FROM ({inputs.PARSED_PAGEVIEWS_SQL})
+         UNION ALL
+         SELECT userId, orderDate::DATE, NULL, coalesce(n, 0), orderValue, NULL
+         FROM shop_orders LEFT JOIN items USING (orderId)
+         UNION ALL
+         SELECT user_id, ts::DATE, NULL, NULL, NULL, stars FROM ({inputs.PARSED_STARS_SQL}) WHERE stars IS NOT NULL)
+SELECT id, day, count(view) AS pageviews, count(items) AS orders, count(value) AS valued_orders,
+       sum(value) AS total_orders_value, avg(value) AS avg_order_value, sum(items)::BIGINT AS total_items,
+       count(stars) AS ratings, avg(stars) AS avg_stars
+FROM activity WHERE id IN (SELECT id FROM shop_users) GROUP BY id, day
+"""
+
 # Reference SQL (DuckDB dialect): the single join, rows multiplied
 # by every one-to-many input, then aggregated.
 USER_ENGAGEMENTS_COMPAT_SQL = f"""

@@ -16,6 +16,10 @@ def vip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vip_users")
 
 
+def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "products")
+
+
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "shop_orders")
 

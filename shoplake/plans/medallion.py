@@ -11,8 +11,10 @@ duplicates.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake import schemas, sinks
@@ -69,6 +71,27 @@ def load_products_folder(spark: SparkSession, tables_dir: str, lake_dir: str | N
     return spark.read.schema(schemas.PRODUCTS).parquet(run_load(spark, tables_dir, "products", lake_dir))
 
 
+def load_documents(spark: SparkSession, users: str, vip: str, products: str, lake_dir: str) -> DataFrame:
+    """Load landed JSON documents into the bronze tables users, vipusers and products.
+
+    ``users`` and ``vip`` hold one document per line, ``products`` is a folder
+    with one document per file. Documents are read under their declared
+    schemas; a missing path or a malformed document fails the load. Returns
+    one row per document: its entity, id, name, description and ``entries``
+    (a user's jobs, a product's pages).
+    """
+    loaded = []
+    for entity, path, entries in (("users", users, "jobs"), ("vipusers", vip, None), ("products", products, "pages")):
+        _, schema, _ = LANDED[entity]
+        documents = files.read_json(spark, path, schema, multi_line=entity == "products", strict=True)
+        table = f"{lake_dir}/bronze/{entity}"
+        sinks.replace_table(documents, table)
+        rows = sinks.read_lake_table(spark, table).select("*", F.lit(entity).alias("entity"))
+        loaded.append(rows.withColumnRenamed(entries, "entries") if entries else rows)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), loaded).select(
+        "entity", "id", "name", "description", "entries")
+
+
 def snapshot_table(source: DataFrame, path: str) -> str:
     """Replace a bronze snapshot with a full copy of ``source`` (Snappy Parquet)."""
     return sinks.replace_table(source, path, description="Full snapshot of a SQL table")

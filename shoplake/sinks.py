@@ -8,10 +8,13 @@ replace a table it reads.
 
 from __future__ import annotations
 
+import datetime
 import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -115,6 +118,42 @@ def read_lake_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.format(meta["format"]).load(meta["path"])
 
 
+DAY_VERSIONS = "_days"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+
+def replace_days(df: DataFrame, table_dir: str, days: list[datetime.date | None] | None = None) -> None:
+    """Replace the rows of ``days`` (all days if None) in a table laid out by ``day``.
+
+    The new rows go to a fresh folder; then a small file that names the folder
+    of every day is replaced, which is the commit. Other days' files stay as
+    they are.
+    """
+    spark, version = df.sparkSession, new_version_id()
+    folder = f"{table_dir}/version={version}"
+    df.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    versions = {} if days is None else json.loads(read_text(spark, f"{table_dir}/{DAY_VERSIONS}") or "{}")
+    for day in days or []:
+        versions.pop(str(day or NO_DAY), None)
+    fs, jpath = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    versions |= {name.removeprefix("day="): version for name in names if name.startswith("day=")}
+    write_text(spark, f"{table_dir}/{DAY_VERSIONS}", json.dumps(versions))
+
+
+def read_days(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The current rows of a table written by ``replace_days``."""
+    versions = json.loads(read_text(spark, f"{table_dir}/{DAY_VERSIONS}") or "{}")
+    if not versions:
+        return spark.createDataFrame([], schema)
+    folders = [f"{table_dir}/version={version}" for version in set(versions.values())]
+    stored = spark.read.schema(StructType([*schema.fields, StructField("version", StringType())])).option(
+        "basePath", table_dir).parquet(*folders)
+    # Both columns are folder names, so Spark reads the files of the current versions only.
+    place = F.concat(F.coalesce(F.col("day").cast("string"), F.lit(NO_DAY)), F.lit("/"), "version")
+    return stored.where(place.isin([f"{day}/{version}" for day, version in versions.items()])).select(schema.names)
+
+
 def export_once(df: DataFrame, path: str) -> DataFrame:
     """Write an external Snappy Parquet export only if it does not exist yet.
 

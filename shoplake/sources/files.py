@@ -42,9 +42,12 @@ def load_incremental(spark: SparkSession, landing: str, fmt: str, schema: T.Stru
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              multi_line: bool = False) -> DataFrame:
-    """JSON lines (or one document per file with ``multi_line``)."""
-    reader = spark.read.option("multiLine", multi_line)
+              multi_line: bool = False, strict: bool = False) -> DataFrame:
+    """JSON lines (or one document per file with ``multi_line``).
+
+    With ``strict`` a malformed document fails the read.
+    """
+    reader = spark.read.option("multiLine", multi_line).option("mode", "FAILFAST" if strict else "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

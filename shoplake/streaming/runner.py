@@ -125,30 +125,27 @@ def state_rows(query) -> int:
 def upsert_batches(path: str, fmt: str = "json", partition_by: list[str] | None = None):
     """A foreachBatch writer for update-mode aggregates.
 
-    Each micro-batch's updated rows go to their own ``batch_id=N`` folder.
-    A replayed batch recomputes the same rows and appends them again; readers
+    Each micro-batch's updated rows go to their own ``batch_id=N`` folders,
+    below those of ``partition_by``. A replayed batch recomputes the same rows and appends them again; readers
     take one row of the latest batch per key (``read_upserts``), so a replay
     changes nothing and no earlier output is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("append").format(fmt).options(**format_options(fmt))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(f"{path}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").format(fmt).options(
+            **format_options(fmt)).partitionBy(*(partition_by or []), "batch_id").save(path)
     return write
 
 
-def read_upserts(spark: SparkSession, path: str, keys: list[str], fmt: str = "json",
-                 schema=None) -> DataFrame:
-    """Current rows of an update-mode output: the latest batch's row per key."""
-    reader = spark.read.format(fmt).options(**format_options(fmt))
-    if schema is not None:
-        reader = reader.schema(schema)
-    if schema is not None and not path_exists(spark, path):
+def read_batches(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
+    """All rows that ``upsert_batches`` wrote; none if no batch has come yet."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = reader.load(path)
-    if "batch_id" not in df.columns:
-        return df
+    return spark.read.format(fmt).options(**format_options(fmt)).schema(schema).load(path)
+
+
+def read_upserts(spark: SparkSession, path: str, keys: list[str], fmt: str, schema) -> DataFrame:
+    """Current rows of an update-mode output: the latest batch's row per key."""
+    df = read_batches(spark, path, fmt, schema)
     cols = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])

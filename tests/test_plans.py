@@ -4,10 +4,11 @@ pruned scans, partial aggregation, bounded streaming state."""
 import datetime
 
 import pytest
+from pyspark.sql import types as T
 
 from shoplake import schemas
 from shoplake.operators import clickstream as cs
-from shoplake.plans import analytics, clickstream, engagement, ml, tables
+from shoplake.plans import analytics, clickstream, engagement, inputs, ml, tables
 from shoplake.streaming import runner
 
 
@@ -65,21 +66,18 @@ def test_correlation_join_state_is_bounded(spark, tmp_path):
     assert runner.state_rows(query) < (len(pv_rows) + len(st_rows)) / 4
 
 
-def test_lookup_join_broadcasts_only_below_the_bound(spark):
-    from shoplake.operators.joins import lookup_join
-    large = spark.range(1000).withColumnRenamed("id", "k")
-    dim = spark.range(10).withColumnRenamed("id", "k")
-    small_plan = plan_text(lookup_join(large, dim, ["k"], "left_semi", check=True))
-    assert "BroadcastHashJoin" in small_plan
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+def test_users_are_broadcast_only_below_the_size_that_the_session_allows(spark, sf001):
+    alerts = cs.enriched_alerts(inputs.pageviews(spark, sf001), inputs.users(spark, sf001))
+    assert "BroadcastHashJoin" in plan_text(alerts)
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for limit in limits:
+        spark.conf.set(limit, "100")
     try:
-        big_plan = plan_text(lookup_join(large, dim, ["k"], "left_semi", max_broadcast_rows=5, check=True))
-        assert "BroadcastHashJoin" not in big_plan
-        assert lookup_join(large, dim, ["k"], "left_semi", max_broadcast_rows=5, check=True).count() == 10
+        shuffled = cs.enriched_alerts(inputs.pageviews(spark, sf001), inputs.users(spark, sf001))
+        assert "BroadcastHashJoin" not in plan_text(shuffled)
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        for limit in limits:
+            spark.conf.unset(limit)
 
 
 def test_window_state_is_evicted_by_the_watermark(spark, tmp_path):
@@ -90,13 +88,13 @@ def test_window_state_is_evicted_by_the_watermark(spark, tmp_path):
     src = tmp_path / "pv"
     spark.createDataFrame(rows, schemas.PARSED_PAGEVIEWS).write.parquet(str(src))
     stream = spark.readStream.schema(schemas.PARSED_PAGEVIEWS).parquet(str(src))
-    for name, out in (("counts", cs.method_counts(stream, watermark="1 hour")),
-                      ("first", cs.first_event_per_hour(stream, watermark="1 hour"))):
+    for name, keys, out in (
+            ("counts", ["WindowEnd", "http_method"], cs.method_counts(stream, watermark="1 hour")),
+            ("first", ["user_id", "hour_start"], cs.first_event_per_hour(stream, watermark="1 hour"))):
         query = runner.drain(out, None, str(tmp_path / f"ckpt-{name}"), output_mode="update",
                              foreach_batch=runner.upsert_batches(str(tmp_path / name)))
-        groups = runner.read_upserts(spark, str(tmp_path / name),
-                                     ["WindowEnd", "http_method"] if name == "counts"
-                                     else ["user_id", "hour_start"]).count()
+        schema = T.StructType(out.schema.fields).add("batch_id", "long")
+        groups = runner.read_upserts(spark, str(tmp_path / name), keys, "json", schema).count()
         assert groups > 0
         # Only the groups of the last hour or so stay in state once the watermark has passed.
         assert runner.state_rows(query) < 60, (name, runner.state_rows(query))
