@@ -131,7 +131,12 @@ def replace_days(df: DataFrame, table_dir: str, days: list[datetime.date | None]
     """
     spark, version = df.sparkSession, new_version_id()
     folder = f"{table_dir}/version={version}"
-    df.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    if days is None:
+        # Many days, each a small share of the rows: spread their folders over all tasks.
+        rows = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "day")
+    else:
+        rows = df.hint("rebalance", "day")  # splits a large day
+    rows.write.partitionBy("day").parquet(folder)
     versions = {} if days is None else json.loads(read_text(spark, f"{table_dir}/{DAY_VERSIONS}") or "{}")
     for day in days or []:
         versions.pop(str(day or NO_DAY), None)
