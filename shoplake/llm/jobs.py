@@ -72,7 +72,8 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_common_lines(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Digest of every document once lines that many documents share are dropped.
 
-    The documents enter in ``batches`` ranges of ids, as deliveries would.
+    The documents enter in ``batches`` ranges of ids, as deliveries would;
+    those without an id come with the first.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
@@ -82,7 +83,8 @@ def documents_without_common_lines(spark: SparkSession, tables_dir: str, batches
         edges = [low + (high + 1 - low) * i // batches for i in range(1, batches)]
         bounds = list(zip([None, *edges], [*edges, None]))
         parts = [docs.filter((F.lit(True) if a is None else F.col("doc_id") >= a)
-                             & (F.lit(True) if b is None else F.col("doc_id") < b)) for a, b in bounds]
+                             & (F.lit(True) if b is None else F.col("doc_id") < b)
+                             | (F.lit(a is None) & F.col("doc_id").isNull())) for a, b in bounds]
     return line_dedup.drop_common_lines(parts).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 

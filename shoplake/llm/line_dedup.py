@@ -79,8 +79,9 @@ def drop_common_lines(batches: list[DataFrame], min_chars: int = 40, min_docs: i
 
     Returns the input rows with ``n_lines``, ``n_dropped`` and ``kept_text``.
     Null and empty text are one empty line. Rows with equal ``doc_id`` count
-    as one document; other columns are passed through unless they carry one
-    of these names, in which case they are replaced.
+    as one document, and so do rows without one, which come before all others.
+    Other columns are passed through unless they carry one of these names, in
+    which case they are replaced.
     """
     runs, parts = LineRuns(fan_in), []
     for batch in batches:
@@ -90,7 +91,8 @@ def drop_common_lines(batches: list[DataFrame], min_chars: int = 40, min_docs: i
         *(F.col(c).alias(f"run_{c}") for c in KEY), "last_doc")
     lines = reduce(DataFrame.union, parts)
     match = (F.col("hash_1") == F.col("run_hash_1")) & (F.col("hash_2") == F.col("run_hash_2"))
-    left = lines.join(common, match & (F.col("doc_id") < F.col("last_doc")), "left_anti")
+    earlier = F.coalesce(F.col("doc_id") < F.col("last_doc"), F.col("last_doc").isNotNull())
+    left = lines.join(common, match & earlier, "left_anti")
     kept = left.groupBy(F.col("doc_id").alias("kept_doc"), F.col("text_hash").alias("kept_hash")).agg(
         F.array_sort(F.collect_set("pos")).alias("kept_lines"))
     docs = reduce(DataFrame.unionByName, batches)

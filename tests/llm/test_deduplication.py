@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+from shoplake.llm import jobs
 from shoplake.llm.exact_dedup import exact_duplicates
 from shoplake.llm.line_dedup import drop_common_lines
 from shoplake.llm.simhash import BITS, close_fingerprints, fingerprint, near_duplicates
@@ -56,6 +57,16 @@ def test_common_lines_stay_in_the_last_document_only(spark):
             len(all_lines), len(all_lines) - len(kept), "\n".join(kept))
 
 
+def test_documents_without_id_lose_common_lines_too(spark, tmp_path):
+    line = "x" * 40
+    rows = [(i, line, "other", "x") for i in range(4)] + [(None, f"{line}\nown", "other", "x"), (None, "alone", "other", "x")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.documents_without_common_lines(spark, str(tmp_path)).collect()
+    kept = {text: hashlib.sha256(text.encode()).hexdigest() for text in (line, "", "own", "alone")}
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_lines, r.n_dropped, r.kept_sha256) for r in found) == sorted([
+        (-1, 2, 1, kept["own"]), (-1, 1, 0, kept["alone"]), *((i, 1, 1, kept[""]) for i in range(3)), (3, 1, 0, kept[line])])
+
+
 def test_trie_join_finds_all_close_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.integers(0, 2 ** 63, 30, dtype=np.uint64)
