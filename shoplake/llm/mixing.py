@@ -41,11 +41,12 @@ def place(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float =
     """Size of each document in words and where its words start within its source.
 
     The words of a source form one line, in a fixed order of its documents.
-    Returns ``doc_id``, ``source``, ``size``, ``start``, ``source_size`` and
-    ``target``, one row per document.
+    Returns ``doc_id``, ``text_hash``, ``source``, ``size``, ``start``,
+    ``source_size`` and ``target``, one row per document.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn(
-        "stretch", F.pmod(F.xxhash64("doc_id"), F.lit(STRETCHES)))
+    sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source",
+                        word_count(F.col("text")).alias("size")).withColumn(
+        "stretch", F.pmod(F.xxhash64(F.coalesce("doc_id", "text_hash")), F.lit(STRETCHES)))
     sized = stored(sized, "sizes")
     stretches = sized.groupBy("source", "stretch").agg(F.sum("size").alias("stretch_size"))
     before = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -59,7 +60,8 @@ def place(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float =
         Window.unboundedPreceding, -1)
     return sized.withColumn("inner", F.coalesce(F.sum("size").over(inner), F.lit(0))).join(
         known, F.col("source").eqNullSafe(F.col("known_source")) & (F.col("stretch") == F.col("known_stretch"))).select(
-        "doc_id", "source", "size", (F.col("offset") + F.col("inner")).alias("start"), "source_size", "target")
+        "doc_id", "text_hash", "source", "size", (F.col("offset") + F.col("inner")).alias("start"), "source_size",
+        "target")
 
 
 def _permuted(index: Column, count: Column, key: Column) -> Column:
@@ -118,26 +120,27 @@ def mix(placed: DataFrame, block_words: int = 256, shard_slots: int = 8192, seed
     ``draw_slots``, and joined to the documents that lie in the block.
 
     Returns spans: ``shard``, ``source``, ``use``, ``block``, ``doc_id``,
-    ``start`` (of the document, as in ``placed``), ``first_word`` within the
-    document and ``n_words``. A document appears in each pass at most once per
+    ``text_hash``, ``start`` (of the document, as in ``placed``),
+    ``first_word`` within the document and ``n_words``. A document appears in each pass at most once per
     block, so no word is used more often than there are passes. Documents
     without words have no spans; an empty input gives no spans. A source's
     total misses its target by less than one block.
     """
     end = F.col("start") + F.col("size")
     pieces = placed.filter("size > 0").select(
-        F.col("source").alias("in_source"), "doc_id", "start", "size",
+        F.col("source").alias("in_source"), "doc_id", "text_hash", "start", "size",
         F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("in_block"))
     low = F.greatest(F.col("start"), F.col("in_block") * block_words)
     high = F.least(end, (F.col("in_block") + 1) * block_words)
-    pieces = pieces.select("in_source", "in_block", "doc_id", "start", (low - F.col("start")).alias("first_word"),
+    pieces = pieces.select("in_source", "in_block", "doc_id", "text_hash", "start",
+                           (low - F.col("start")).alias("first_word"),
                            (low - F.col("in_block") * block_words).alias("at"), (high - low).alias("length"))
     targets = placed.groupBy("source").agg(F.max("source_size").alias("source_size"), F.max("target").alias("target"))
     slots = stored(draw_slots(targets, block_words, shard_slots, seed), "slots")
     same_block = F.col("source").eqNullSafe(F.col("in_source")) & (F.col("block") == F.col("in_block"))
     return pieces.join(slots, same_block).withColumn(
         "n_words", F.least(F.col("length"), F.col("room") - F.col("at"))).filter("n_words > 0").select(
-        "shard", "source", "use", "block", "doc_id", "start", "first_word", "n_words")
+        "shard", "source", "use", "block", "doc_id", "text_hash", "start", "first_word", "n_words")
 
 
 def words_taken(placed: DataFrame, spans: DataFrame) -> DataFrame:
@@ -155,14 +158,16 @@ def mixed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A document comes once for every pass that takes any of its words, with
     just these words and the white space before them; ``n_chars`` follows the
-    text. ``doc_id`` must be unique.
+    text. ``doc_id`` may be null or repeated, but not together with the same
+    text.
     """
     span = F.struct("first_word", "n_words")
-    uses = spans.groupBy(F.col("doc_id").alias("in_doc"), "use").agg(
+    uses = spans.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_hash"), "use").agg(
         F.array_sort(F.collect_list(span)).alias("spans"), F.sum("n_words").alias("used"))
     words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
     some = F.array_join(F.flatten(F.transform(
         "spans", lambda s: F.slice("words", s["first_word"] + 1, s["n_words"]))), "")
-    joined = docs.join(uses, F.col("doc_id") == F.col("in_doc")).withColumn("words", words)
+    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.xxhash64("text") == F.col("in_hash"))
+    joined = docs.join(uses, same).withColumn("words", words)
     text = F.when(F.col("used") == F.size("words"), F.col("text")).otherwise(some)
     return joined.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
