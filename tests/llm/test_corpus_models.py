@@ -70,6 +70,19 @@ def test_quality_on_held_out_documents(spark):
     assert 0 <= scored[1000].quality_score <= 1
 
 
+def test_all_unlabelled_documents_are_judged(spark, monkeypatch):
+    pick = random.Random(8)
+    rows = [(i, prose("en", 60, pick) if i % 2 else prose("en", 60, pick).upper().replace(" ", "!! "), f"s{i % 2}", "en", 300)
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = docs.filter("doc_id < 200").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    judged = []
+    monkeypatch.setattr(quality, "stored", lambda df, name: judged.append(df.cache()) or judged[-1])
+    quality.co_train(docs, labels, rounds=2, confident=0.6, max_unlabelled=40)
+    assert [sorted(r.doc_id for r in table.collect()) for table in judged] == [list(range(200, 600))]
+    assert all(r.content_label == r.page_label == r.doc_id % 2 for r in judged[0].collect())
+
+
 def test_quality_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, "text", "a", "en", 4)], "doc_id long, text string, source string, lang string, n_chars long")
     model = quality.co_train(docs, spark.createDataFrame([], "doc_id long, quality int"))
