@@ -7,7 +7,7 @@ from shoplake.operators import clickstream as cs
 from shoplake.plans import clickstream
 from shoplake.sources import topics
 from shoplake.streaming import runner
-from shoplake.streaming.event_time import adjust_event_time_stream
+from shoplake.streaming.event_time import adjust_batches, read_adjusted
 from tests.conftest import normalise
 
 
@@ -30,8 +30,17 @@ def test_stream_adjustment_equals_batch(spark, sf01, tmp_path):
     stream = (spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", True).parquet(landing))
     out = str(tmp_path / "out")
-    runner.drain(adjust_event_time_stream(stream, 50), out, str(tmp_path / "ckpt"))
-    got = normalise([tuple(r) for r in spark.read.parquet(out).collect()])
+    batches, write = [], adjust_batches(out, 50)
+
+    def write_twice(rows, batch_id):
+        # The second write stands for a replay after a stop.
+        batches.append(batch_id)
+        write(rows, batch_id)
+        write(rows, batch_id)
+
+    runner.drain(stream, None, str(tmp_path / "ckpt"), foreach_batch=write_twice)
+    assert batches == [0, 1, 2]
+    got = normalise([tuple(r) for r in read_adjusted(spark, out).collect()])
     want = normalise([tuple(r) for r in batch.select("partition", "event_offset", "ts", "adjusted_ts").collect()])
     assert len(got) == len(want) and got == want
 
