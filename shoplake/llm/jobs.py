@@ -1,7 +1,7 @@
-"""Corpus jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Corpus jobs over the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Each job reads whole tables below ``tables_dir``, runs one corpus operator on
-them and returns its result per document or page.
+them and returns its result per document, page or vector.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (decontamination, exact_dedup, language_id, language_model, line_dedup, mixing, quality,
-                          simhash, token_files, warc)
+from shoplake.llm import (decontamination, exact_dedup, language_id, language_model, line_dedup, mixing, nearest,
+                          quality, resampling, simhash, token_files, warc)
 from shoplake.llm.storage import new_folder, stored
 from shoplake.sources.tables import read_table
 
@@ -116,3 +116,13 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(spark, folder)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, searched among all."""
+    return nearest.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its weight, and the tenth drawn for resembling the benchmark's texts."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
