@@ -71,7 +71,7 @@ def _epoch_seconds(ts: Column) -> Column:
 
 
 def correlate(pageviews: DataFrame, stars: DataFrame, minutes: int = 15, mode: str = "elapsed",
-              watermark: str | None = None) -> DataFrame:
+              watermark: str | None = None, with_ts: bool = False) -> DataFrame:
     """Pair each pageview with the same user's stars up to ``minutes`` later.
 
     With d = star.ts - pageview.ts, ``elapsed`` keeps -60 s < d < (minutes+1)*60 s,
@@ -79,7 +79,8 @@ def correlate(pageviews: DataFrame, stars: DataFrame, minutes: int = 15, mode: s
     ``boundary`` keeps pairs whose minute-truncated times differ by 0..minutes
     and adds the pageview time ``ts``. Both are inside the elapsed bounds,
     which are the join's interval condition; the boundary rule is a residual.
-    On streams pass ``watermark`` so the join state is evicted.
+    ``with_ts`` adds the pageview time in the other modes too. On streams pass
+    ``watermark`` so the join state is evicted.
     """
     lo_s, hi_s = -60, (minutes + 1) * 60
     b = CORRELATION_BUCKET_SECONDS
@@ -111,7 +112,7 @@ def correlate(pageviews: DataFrame, stars: DataFrame, minutes: int = 15, mode: s
     elif mode != "elapsed":
         raise ValueError(f"unknown correlation mode {mode!r}")
     joined = pv.join(st, cond, "inner")
-    base = [F.col("pv_user").alias("user_id"), "http_method", "uri", "client_ip", "user_agent",
+    base = [F.col("pv_user").alias("user_id"), *([F.col("pv_ts").alias("ts")] if with_ts else []), "http_method", "uri", "client_ip", "user_agent",
             "latency", "stars", "pv_partition", "pv_offset", "star_partition", "star_offset"]
     if mode == "boundary":
         return joined.select(
@@ -156,7 +157,8 @@ def first_event_per_hour(pageviews: DataFrame, watermark: str | None = None) ->
     """First view of each user in each UTC clock hour; ties by (partition, offset).
 
     A min over a struct ordered (ts, partition, offset) is an ordinary
-    aggregate, so it combines map-side and needs no sort of a user's rows.
+    aggregate, so it combines map-side and needs no sort of a user's rows. The
+    first views of any parts of the input can be put through it again.
     """
     df = pageviews
     if watermark:
@@ -167,8 +169,8 @@ def first_event_per_hour(pageviews: DataFrame, watermark: str | None = None) ->
             .agg(first.alias("f")).withColumn("hour_start", F.col("w.start"))
     else:
         grouped = df.groupBy("user_id", F.date_trunc("hour", "ts").alias("hour_start")).agg(first.alias("f"))
-    return grouped.select("user_id", "hour_start", F.col("f.ts").alias("ts"),
-                          F.col("f.client_ip").alias("client_ip"), F.col("f.uri").alias("uri"))
+    return grouped.select("user_id", "hour_start", *(F.col(f"f.{c}").alias(c) for c in (
+        "ts", "client_ip", "uri", "partition", "event_offset")))
 
 
 def active_stretches(pageviews: DataFrame, gap_minutes: int) -> DataFrame:

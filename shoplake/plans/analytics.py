@@ -23,7 +23,7 @@ def _distinct_users(spark, tables_dir, columns):
 @in_utc
 def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: exact pageviews and approximate distinct visitors (HyperLogLog++)."""
-    pv = inputs.pageviews(spark, tables_dir)
+    pv = inputs.pageviews(spark, tables_dir, "user_id")
     return pv.groupBy(F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("pageviews"), F.approx_count_distinct("user_id", 0.02).alias("approx_users"))
 
@@ -37,7 +37,7 @@ def order_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 @in_utc
 def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pageview latency counts in 20 equal-width bins between its extremes."""
-    return an.histogram(inputs.pageviews(spark, tables_dir), "latency", 20)
+    return an.histogram(inputs.pageviews(spark, tables_dir, "latency"), "latency", 20)
 
 
 def _user_jobs(spark, tables_dir):
@@ -81,7 +81,7 @@ def top_spenders(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFram
 @in_utc
 def http_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of HTTP methods over parsed pageviews."""
-    return an.value_counts(inputs.pageviews(spark, tables_dir), "http_method")
+    return an.value_counts(inputs.pageviews(spark, tables_dir, "http_method"), "http_method")
 
 
 @in_utc
@@ -112,7 +112,7 @@ def impute_order_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 @in_utc
 def encode_http_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HTTP methods indexed by frequency and one-hot encoded."""
-    pv = inputs.pageviews(spark, tables_dir).select("partition", "event_offset", "http_method")
+    pv = inputs.pageviews(spark, tables_dir, "http_method").select("partition", "event_offset", "http_method")
     return an.index_and_one_hot(pv, "http_method", "method_index", "method_vector") \
         .select("partition", "event_offset", "method_index", "method_vector")
 

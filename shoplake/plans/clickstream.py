@@ -6,15 +6,15 @@ holds. Re-running a job with no new input adds nothing; a stopped job
 resumes from its checkpoint. Downstream jobs stream from the silver parsed
 tables, which the parse jobs maintain.
 
-Streams keep what they need to recognise copies, count windows and pair
-records for ``LATENESS`` behind the newest record time. It covers a year, so
-that lagging partitions and backfills count like any other record; long-lived
-deployments keep this state on disk (RocksDB state store).
+The streams keep no state and drop nothing as late. A micro-batch is compared
+with the stored records of the same days, and counts, first views and pairs
+are stored per micro-batch and put together when they are read. So lagging
+partitions and backfills count like any other record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,13 +22,11 @@ from shoplake import schemas
 from shoplake.operators import clickstream as cs
 from shoplake.plans import inputs
 from shoplake.session import in_utc, lake_root
+from shoplake.sinks import make_folder
 from shoplake.sources import topics
 from shoplake.sources.tables import table_path
 from shoplake.streaming import runner
 
-LATENESS = "366 days"
-
-
 @in_utc
 def topic_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The landed records of a topic as a stream."""
@@ -54,19 +52,26 @@ def _run(defer, df, path, checkpoint, **options) -> None:
 
 # --- silver parsed topics -------------------------------------------------
 
-PARSERS = {
-    # silver name: (raw table, parse function)
-    "pageviews": ("pageview_events", topics.parse_pageviews),
-    "stars": ("star_events", topics.parse_stars),
-}
+SOURCES = {"pageviews": ("pageview_events", schemas.PARSED_PAGEVIEWS), "stars": ("star_events", schemas.PARSED_STARS)}
+RECORD_KEYS = ["topic", "partition", "event_offset"]
+
+
+def parsed_path(root: str, topic: str, valid: bool = True) -> str:
+    """Folder of a topic's parsed records, or of those that could not be parsed."""
+    return f"{root}/silver/{topic}/valid={str(valid).lower()}"
+
+
+def parse_spec(spark, tables_dir, root, topic, source=None) -> tuple:
+    """One stream that parses each record once and writes good and bad ones in one pass."""
+    raw = source if source is not None else topic_stream(spark, tables_dir, SOURCES[topic][0])
+    for valid in (True, False):
+        make_folder(spark, parsed_path(root, topic, valid))
 
+    def rows_of(batch: DataFrame) -> DataFrame:
+        return topics.sorted_records(batch, topic).withColumn("day", F.to_date("ts"))
 
-def _parse_specs(spark, tables_dir, root, name, source=None) -> list[tuple]:
-    table, parse = PARSERS[name]
-    raw = source if source is not None else topic_stream(spark, tables_dir, table)
-    good, bad = parse(raw, LATENESS)
-    return [(good, f"{root}/silver/{name}", _ckpt(root, f"parse_{name}"), {}),
-            (bad, f"{root}/silver/{name}_quarantine", _ckpt(root, f"parse_{name}_quarantine"), {})]
+    write = runner.add_records(f"{root}/silver/{topic}", rows_of, RECORD_KEYS, ["valid", "day"], F.col("day"))
+    return raw, None, _ckpt(root, f"parse_{topic}"), {"foreach_batch": write}
 
 
 @in_utc
@@ -74,8 +79,8 @@ def run_parse_pageviews(spark: SparkSession, tables_dir: str, lake_dir: str | No
                         source: DataFrame | None = None) -> str:
     """Drain the pageview topic into silver parsed pageviews and quarantine."""
     root = _root(spark, tables_dir, lake_dir)
-    runner.drain_all(_parse_specs(spark, tables_dir, root, "pageviews", source))
-    return f"{root}/silver/pageviews"
+    runner.drain_all([parse_spec(spark, tables_dir, root, "pageviews", source)])
+    return parsed_path(root, "pageviews")
 
 
 @in_utc
@@ -83,32 +88,32 @@ def run_parse_stars(spark: SparkSession, tables_dir: str, lake_dir: str | None =
                     source: DataFrame | None = None) -> str:
     """Drain the star topic into silver parsed stars and quarantine."""
     root = _root(spark, tables_dir, lake_dir)
-    runner.drain_all(_parse_specs(spark, tables_dir, root, "stars", source))
-    return f"{root}/silver/stars"
+    runner.drain_all([parse_spec(spark, tables_dir, root, "stars", source)])
+    return parsed_path(root, "stars")
 
 
 @in_utc
 def run_parse_topics(spark: SparkSession, tables_dir: str, lake_dir: str | None = None,
                      pv_source: DataFrame | None = None, st_source: DataFrame | None = None) -> tuple[str, str]:
-    """Drain both topics into silver together (four independent streams)."""
+    """Drain both topics into silver together."""
     root = _root(spark, tables_dir, lake_dir)
-    runner.drain_all(_parse_specs(spark, tables_dir, root, "pageviews", pv_source)
-                     + _parse_specs(spark, tables_dir, root, "stars", st_source))
-    return f"{root}/silver/pageviews", f"{root}/silver/stars"
+    runner.drain_all([parse_spec(spark, tables_dir, root, "pageviews", pv_source),
+                      parse_spec(spark, tables_dir, root, "stars", st_source)])
+    return parsed_path(root, "pageviews"), parsed_path(root, "stars")
 
 
 @in_utc
 def parse_pageviews(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse raw pageview records into the typed silver table, quarantining bad ones."""
     path = run_parse_pageviews(spark, tables_dir, lake_dir)
-    return spark.read.schema(schemas.PARSED_PAGEVIEWS).parquet(path)
+    return runner.read_folder(spark, path, schemas.PARSED_PAGEVIEWS)
 
 
 @in_utc
 def parse_stars(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Parse raw star records into the typed silver table, quarantining bad ones."""
     path = run_parse_stars(spark, tables_dir, lake_dir)
-    return spark.read.schema(schemas.PARSED_STARS).parquet(path)
+    return runner.read_folder(spark, path, schemas.PARSED_STARS)
 
 
 @in_utc
@@ -116,22 +121,17 @@ def quarantine(spark: SparkSession, tables_dir: str, topic: str = "pageviews",
                lake_dir: str | None = None) -> DataFrame:
     """Records of a topic that could not be parsed, with their raw value."""
     root = _root(spark, tables_dir, lake_dir)
-    return spark.read.parquet(f"{root}/silver/{topic}_quarantine")
-
-
-def silver_stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Stream a silver table written by a file sink (exactly once via its log)."""
-    return spark.readStream.schema(schema).parquet(path)
+    return runner.read_folder(spark, parsed_path(root, topic, False), schemas.QUARANTINE)
 
 
 def _pageview_source(spark, tables_dir, lake_dir, pv_path=None):
     path = pv_path or run_parse_pageviews(spark, tables_dir, lake_dir)
-    return silver_stream(spark, path, schemas.PARSED_PAGEVIEWS)
+    return runner.read_folder(spark, path, schemas.PARSED_PAGEVIEWS, stream=True)
 
 
 def _star_source(spark, tables_dir, lake_dir, st_path=None):
     path = st_path or run_parse_stars(spark, tables_dir, lake_dir)
-    return silver_stream(spark, path, schemas.PARSED_STARS)
+    return runner.read_folder(spark, path, schemas.PARSED_STARS, stream=True)
 
 
 def _read_dated(spark, path, fmt, schema, columns=None):
@@ -147,44 +147,24 @@ def _read_dated(spark, path, fmt, schema, columns=None):
 
 # --- raw archives ----------------------------------------------------------
 
-def archive_pageview_rows(raw: DataFrame) -> DataFrame:
-    """Raw pageview records as the bronze archive keeps them.
+DATED = ["year", "month", "day"]
+
+
+def archive_rows(raw: DataFrame, topic: str) -> DataFrame:
+    """Raw records of a topic as the bronze archive keeps them.
 
     Distinct records whose value is a JSON object; fields typed loosely
     (user_id BIGINT, latency FLOAT, NULL when not castable), with transport
     metadata and zero-padded date folder keys of the enqueue time.
     """
-    j = topics.payload(F.col("value"), schemas.PAGEVIEW_FIELDS)
-    rows = raw.withColumn("j", j).where(topics.is_json_object(F.col("j"))).select(
-        topics.as_int(F.col("j.user_id"), "bigint").alias("user_id"),
-        F.col("j.http_method").alias("http_method"), F.col("j.uri").alias("uri"),
-        F.col("j.client_ip").alias("client_ip"), F.col("j.user_agent").alias("user_agent"),
-        topics.as_double(F.col("j.latency")).cast("float").alias("latency"),
-        F.current_timestamp().alias("EventProcessedUtcTime"),
-        F.col("partition").alias("PartitionId"),
-        F.col("timestamp").alias("EventEnqueuedUtcTime"),
-        F.col("topic"), F.col("offset"))
-    rows = topics.distinct_records(rows, ["topic", "PartitionId", "offset"], "EventEnqueuedUtcTime",
-                                   LATENESS if raw.isStreaming else None)
-    return rows.select("user_id", "http_method", "uri", "client_ip", "user_agent", "latency",
-                       "EventProcessedUtcTime", "PartitionId", "EventEnqueuedUtcTime",
-                       *runner.dated_columns("EventEnqueuedUtcTime"))
-
-
-def archive_star_rows(raw: DataFrame) -> DataFrame:
-    """Raw star records as the bronze archive keeps them."""
-    j = topics.payload(F.col("value"), schemas.STAR_FIELDS)
-    rows = raw.withColumn("j", j).where(topics.is_json_object(F.col("j"))).select(
-        topics.as_int(F.col("j.user_id"), "bigint").alias("user_id"),
-        topics.as_int(F.col("j.stars"), "int").alias("stars"),
-        F.current_timestamp().alias("EventProcessedUtcTime"),
-        F.col("partition").alias("PartitionId"),
-        F.col("timestamp").alias("EventEnqueuedUtcTime"),
-        F.col("topic"), F.col("offset"))
-    rows = topics.distinct_records(rows, ["topic", "PartitionId", "offset"], "EventEnqueuedUtcTime",
-                                   LATENESS if raw.isStreaming else None)
-    return rows.select("user_id", "stars", "EventProcessedUtcTime", "PartitionId",
-                       "EventEnqueuedUtcTime", *runner.dated_columns("EventEnqueuedUtcTime"))
+    fields, typed = topics.TOPICS[topic]
+    parsed = topics.parsed_once(raw, fields).where(topics.is_json_object(F.col("j")))
+    rows = parsed.select("topic", *map(typed, fields), F.col("partition").alias("PartitionId"), "offset",
+                         F.col("timestamp").alias("EventEnqueuedUtcTime")).distinct()
+    if topic == "pageviews":
+        rows = rows.withColumn("latency", F.col("latency").cast("float"))
+    return rows.withColumn("EventProcessedUtcTime", F.current_timestamp()).select(
+        "*", *runner.dated_columns("EventEnqueuedUtcTime"))
 
 
 PV_ARCHIVE_COLUMNS = ["user_id", "http_method", "uri", "client_ip", "user_agent", "latency",
@@ -199,22 +179,27 @@ STAR_ARCHIVE_SCHEMA = ("user_id BIGINT, stars INT, EventProcessedUtcTime TIMESTA
                        "EventEnqueuedUtcTime TIMESTAMP, year STRING, month STRING, day STRING")
 
 
-def run_raw_pageviews_archive(spark, tables_dir, lake_dir=None, source=None, defer=None) -> str:
+def folder_date() -> Column:
+    """The date of a year, month and day folder."""
+    return F.make_date(*(F.col(c).cast("int") for c in DATED))
+
+
+def _run_archive(spark, tables_dir, lake_dir, topic, source, defer) -> str:
     root = _root(spark, tables_dir, lake_dir)
-    raw = source if source is not None else topic_stream(spark, tables_dir, "pageview_events")
-    path = f"{root}/bronze/pageviews"
-    _run(defer, archive_pageview_rows(raw), path, _ckpt(root, "raw_pageviews_archive"),
-                 partition_by=["year", "month", "day"])
+    raw = source if source is not None else topic_stream(spark, tables_dir, SOURCES[topic][0])
+    path = f"{root}/bronze/{topic}"
+    write = runner.add_records(path, lambda batch: archive_rows(batch, topic), ["topic", "PartitionId", "offset"],
+                               DATED, folder_date())
+    _run(defer, raw, None, _ckpt(root, f"raw_{topic}_archive"), foreach_batch=write)
     return path
 
 
+def run_raw_pageviews_archive(spark, tables_dir, lake_dir=None, source=None, defer=None) -> str:
+    return _run_archive(spark, tables_dir, lake_dir, "pageviews", source, defer)
+
+
 def run_raw_stars_archive(spark, tables_dir, lake_dir=None, source=None, defer=None) -> str:
-    root = _root(spark, tables_dir, lake_dir)
-    raw = source if source is not None else topic_stream(spark, tables_dir, "star_events")
-    path = f"{root}/bronze/stars"
-    _run(defer, archive_star_rows(raw), path, _ckpt(root, "raw_stars_archive"),
-                 partition_by=["year", "month", "day"])
-    return path
+    return _run_archive(spark, tables_dir, lake_dir, "stars", source, defer)
 
 
 @in_utc
@@ -235,13 +220,6 @@ RAW_ARCHIVE_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, of
                       "timestamp TIMESTAMP, timestampType INT, capture_minute TIMESTAMP")
 
 
-def raw_event_rows(raw: DataFrame) -> DataFrame:
-    """Every distinct broker record unchanged, plus its capture minute."""
-    rows = topics.distinct_records(raw, ["topic", "partition", "offset"], "timestamp",
-                                   LATENESS if raw.isStreaming else None)
-    return rows.withColumn("capture_minute", F.date_trunc("minute", "timestamp"))
-
-
 def run_archive_raw_events(spark, tables_dir, lake_dir=None) -> str:
     """Land both topics once, laid out by topic, partition and capture minute."""
     root = _root(spark, tables_dir, lake_dir)
@@ -249,9 +227,13 @@ def run_archive_raw_events(spark, tables_dir, lake_dir=None) -> str:
     raw = topic_stream(spark, tables_dir, "pageview_events").unionByName(
         topic_stream(spark, tables_dir, "star_events"))
     layout = ["topic", "partition", "capture_minute"]
-    # One task per capture folder, so each micro-batch adds one file per folder.
-    rows = raw_event_rows(raw).repartition(*layout)
-    runner.drain(rows, path, _ckpt(root, "archive_raw_events"), partition_by=layout)
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        # One task per capture folder, so each micro-batch adds one file per folder.
+        return batch.distinct().withColumn("capture_minute", F.date_trunc("minute", "timestamp")).repartition(*layout)
+
+    write = runner.add_records(path, rows_of, ["topic", "partition", "offset"], layout, F.to_date("capture_minute"))
+    runner.drain(raw, None, _ckpt(root, "archive_raw_events"), foreach_batch=write)
     return path
 
 
@@ -381,27 +363,40 @@ BOUNDARY_SCHEMA = ("user_id BIGINT, http_method STRING, client_ip STRING, user_a
                    "star_partition INT, star_offset BIGINT")
 
 
+PAIR_KEYS = ["pv_partition", "pv_offset", "star_partition", "star_offset"]
+
+
 def run_correlation(spark, tables_dir, lake_dir=None, mode="elapsed", pv_path=None, st_path=None, defer=None) -> str:
+    """Add the pairs of every new view or star with all stored ones near it in time."""
     root = _root(spark, tables_dir, lake_dir)
     if pv_path is None and st_path is None:
         pv_path, st_path = run_parse_topics(spark, tables_dir, lake_dir)
-    pairs = cs.correlate(_pageview_source(spark, tables_dir, lake_dir, pv_path),
-                         _star_source(spark, tables_dir, lake_dir, st_path), 15, mode, LATENESS)
-    if mode == "boundary":
-        path = f"{root}/silver/pageviews_stars_correlation"
-        _run(defer, pairs.select("*", *runner.dated_columns("ts")), path,
-                     _ckpt(root, "pageviews_stars_correlation"), partition_by=["year", "month", "day"])
-    else:
-        path = f"{root}/silver/pageview_star_pairs"
-        _run(defer, pairs, path, _ckpt(root, "pageview_star_pairs"))
-    return path
+    new_views = _pageview_source(spark, tables_dir, lake_dir, pv_path).withColumn("topic", F.lit("pageviews"))
+    new_stars = _star_source(spark, tables_dir, lake_dir, st_path).withColumn("topic", F.lit("stars"))
+
+    def pairs_of(batch: DataFrame) -> DataFrame:
+        views, stars = (batch.where(F.col("topic") == topic).select(SOURCES[topic][1].names) for topic in SOURCES)
+        around = batch.agg(F.date_sub(F.min(F.to_date("ts")), 1), F.date_add(F.max(F.to_date("ts")), 1)).first()
+        stored_views, stored_stars = (
+            runner.read_folder(batch.sparkSession, parsed_path(root, topic), SOURCES[topic][1]).where(
+                F.to_date("ts").between(*map(F.lit, around))) for topic in SOURCES)
+        # Stars are few: new ones meet all views, and new views meet the other stars.
+        older_stars = stored_stars.join(stars.select("partition", "event_offset"), ["partition", "event_offset"], "left_anti")
+        pairs = cs.correlate(stored_views, stars, 15, mode, with_ts=True).unionByName(
+            cs.correlate(views, older_stars, 15, mode, with_ts=True))
+        return pairs.select("*", *runner.dated_columns("ts"))
+
+    name = "pageviews_stars_correlation" if mode == "boundary" else "pageview_star_pairs"
+    write = runner.add_records(f"{root}/silver/{name}", pairs_of, PAIR_KEYS, DATED, folder_date(), "ts")
+    _run(defer, new_views.unionByName(new_stars, allowMissingColumns=True), None, _ckpt(root, name), foreach_batch=write)
+    return f"{root}/silver/{name}"
 
 
 @in_utc
 def pageview_star_correlation(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each pageview paired with the same user's stars 0-15 whole minutes later."""
     path = run_correlation(spark, tables_dir, lake_dir, "elapsed")
-    return spark.read.schema(CORRELATION_SCHEMA).parquet(path)
+    return _read_dated(spark, path, "parquet", CORRELATION_SCHEMA)
 
 
 @in_utc
@@ -415,44 +410,53 @@ def pageview_star_correlation_boundary(spark: SparkSession, tables_dir: str,
 # --- windowed aggregates -----------------------------------------------------
 
 METHOD_COUNT_SCHEMA = "count BIGINT, http_method STRING, WindowEnd TIMESTAMP, year STRING, month STRING, day STRING, batch_id BIGINT"
-FIRST_EVENT_SCHEMA = ("user_id BIGINT, hour_start TIMESTAMP, ts TIMESTAMP, client_ip STRING, uri STRING, "
-                      "year STRING, month STRING, day STRING, batch_id BIGINT")
+FIRST_EVENT_SCHEMA = ("user_id BIGINT, hour_start TIMESTAMP, ts TIMESTAMP, client_ip STRING, uri STRING, partition INT, "
+                      "event_offset BIGINT, year STRING, month STRING, day STRING, batch_id BIGINT")
 
 
-def run_method_counts(spark, tables_dir, lake_dir=None, pv_path=None, defer=None) -> str:
+def _run_parts(spark, tables_dir, lake_dir, pv_path, defer, name, parts_of, time_col) -> str:
+    """Store what ``parts_of`` makes of each micro-batch of pageviews as dated JSON lines."""
     root = _root(spark, tables_dir, lake_dir)
-    counts = cs.method_counts(_pageview_source(spark, tables_dir, lake_dir, pv_path), watermark=LATENESS)
-    path = f"{root}/silver/pageviews_by_http_method"
-    _run(defer, counts.select("*", *runner.dated_columns("WindowEnd")), None,
-                 _ckpt(root, "pageviews_by_http_method"), output_mode="update",
-                 foreach_batch=runner.upsert_batches(path, "json", ["year", "month", "day"]))
+    path = f"{root}/silver/{name}"
+    write = runner.upsert_batches(path, "json", DATED)
+    _run(defer, _pageview_source(spark, tables_dir, lake_dir, pv_path), None, _ckpt(root, name),
+         foreach_batch=lambda batch, number: write(parts_of(batch).select("*", *runner.dated_columns(time_col)), number))
     return path
 
 
+def run_method_counts(spark, tables_dir, lake_dir=None, pv_path=None, defer=None) -> str:
+    return _run_parts(spark, tables_dir, lake_dir, pv_path, defer, "pageviews_by_http_method", cs.method_counts, "WindowEnd")
+
+
+def read_method_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Counts added up over all micro-batches; one that was written twice counts once."""
+    parts = runner.read_batches(spark, path, "json", METHOD_COUNT_SCHEMA).select(
+        "count", "http_method", "WindowEnd", "batch_id").distinct()
+    return parts.groupBy("http_method", "WindowEnd").agg(F.sum("count").alias("count")).select(
+        "count", "http_method", "WindowEnd")
+
+
 @in_utc
 def method_counts(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Five-minute right-closed tumbling counts per HTTP method, by window end."""
-    path = run_method_counts(spark, tables_dir, lake_dir)
-    df = runner.read_upserts(spark, path, ["WindowEnd", "http_method"], "json", METHOD_COUNT_SCHEMA)
-    return df.select("count", "http_method", "WindowEnd")
+    return read_method_counts(spark, run_method_counts(spark, tables_dir, lake_dir))
 
 
 def run_first_event_per_hour(spark, tables_dir, lake_dir=None, pv_path=None, defer=None) -> str:
-    root = _root(spark, tables_dir, lake_dir)
-    first = cs.first_event_per_hour(_pageview_source(spark, tables_dir, lake_dir, pv_path), LATENESS)
-    path = f"{root}/silver/first_event_in_user_sequence"
-    _run(defer, first.select("*", *runner.dated_columns("hour_start")), None,
-                 _ckpt(root, "first_event_in_user_sequence"), output_mode="update",
-                 foreach_batch=runner.upsert_batches(path, "json", ["year", "month", "day"]))
-    return path
+    return _run_parts(spark, tables_dir, lake_dir, pv_path, defer, "first_event_in_user_sequence",
+                      cs.first_event_per_hour, "hour_start")
+
+
+def read_first_events(spark: SparkSession, path: str) -> DataFrame:
+    """The first of the first views that the micro-batches held."""
+    return cs.first_event_per_hour(runner.read_batches(spark, path, "json", FIRST_EVENT_SCHEMA)).drop(
+        "partition", "event_offset")
 
 
 @in_utc
 def first_event_per_hour(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The first pageview of each user in each UTC clock hour."""
-    path = run_first_event_per_hour(spark, tables_dir, lake_dir)
-    df = runner.read_upserts(spark, path, ["user_id", "hour_start"], "json", FIRST_EVENT_SCHEMA)
-    return df.select("user_id", "hour_start", "ts", "client_ip", "uri")
+    return read_first_events(spark, run_first_event_per_hour(spark, tables_dir, lake_dir))
 
 
 # --- batch clickstream analytics ---------------------------------------------
@@ -460,7 +464,7 @@ def first_event_per_hour(spark: SparkSession, tables_dir: str, lake_dir: str | N
 @in_utc
 def first_event_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pageviews with no earlier view of the same user in the preceding 60 minutes."""
-    return cs.first_event_after_gap(inputs.pageviews(spark, tables_dir), 60)
+    return cs.first_event_after_gap(inputs.pageviews(spark, tables_dir, "client_ip", "uri"), 60)
 
 
 VIEW_TYPE = "STRUCT<ts: TIMESTAMP, partition: INT, event_offset: BIGINT, client_ip: STRING, uri: STRING>"
@@ -486,19 +490,19 @@ def first_event_after_gap_stream(spark: SparkSession, tables_dir: str, lake_dir:
 @in_utc
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's visits, an hour of silence apart, with length and entry and exit pages."""
-    return cs.user_sessions(inputs.pageviews(spark, tables_dir), 60)
+    return cs.user_sessions(inputs.pageviews(spark, tables_dir, "client_ip", "uri"), 60)
 
 
 @in_utc
 def method_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate latency percentiles per five-minute window and HTTP method."""
-    return cs.latency_percentiles(inputs.pageviews(spark, tables_dir))
+    return cs.latency_percentiles(inputs.pageviews(spark, tables_dir, "http_method", "latency"))
 
 
 @in_utc
-def distinct_raw_records(spark: SparkSession, tables_dir: str, name: str = "pageview_events") -> DataFrame:
-    raw = inputs.raw_pageviews(spark, tables_dir) if name == "pageview_events" else inputs.raw_stars(spark, tables_dir)
-    return topics.distinct_records(raw, ["topic", "partition", "offset"], "timestamp")
+def distinct_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each pageview record stands in its topic, and its time."""
+    return inputs.raw_pageviews(spark, tables_dir).select("topic", "partition", "offset", "timestamp").distinct()
 
 
 @in_utc
@@ -513,23 +517,21 @@ def adjust_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def method_counts_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute counts per HTTP method placed by adjusted record time."""
     # Parsed first: only the method and whether the record counts go through the time adjustment.
-    j = topics.payload(F.col("value"), schemas.PAGEVIEW_FIELDS)
-    records = distinct_raw_records(spark, tables_dir).withColumn("j", j).select(
-        "partition", F.col("offset").alias("event_offset"), F.col("timestamp").alias("ts"),
-        F.col("j.http_method").alias("http_method"),
-        (topics.is_json_object(F.col("j")) & topics.as_int(F.col("j.user_id"), "bigint").isNotNull()).alias("valid"))
-    parsed = cs.adjust_event_time(records, 50).where("valid")
-    return cs.method_counts(parsed, time_col="adjusted_ts")
+    records = topics.parsed_once(inputs.raw_pageviews(spark, tables_dir), ["user_id", "http_method"]).select(
+        "topic", "partition", F.col("offset").alias("event_offset"), F.col("timestamp").alias("ts"),
+        F.col("j.http_method").alias("http_method"), "valid").distinct()
+    return cs.method_counts(cs.adjust_event_time(records, 50).where("valid"), time_col="adjusted_ts")
 
 
 @in_utc
 def rescue_pageview_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed pageviews with undeclared payload fields kept in one rescued map."""
     raw = inputs.raw_pageviews(spark, tables_dir)
-    good, _ = topics.parse_pageviews(
-        raw.withColumn("rescued", topics.rescue_fields(raw, schemas.PAGEVIEW_FIELDS)),
-        extra=["rescued"])
-    return good.select("partition", "event_offset", "user_id", "latency", "rescued")
+    # As text, since maps cannot be compared when copies are dropped.
+    rescued = F.to_json(topics.rescue_fields(raw, schemas.PAGEVIEW_FIELDS))
+    good = topics.valid_records(raw.withColumn("rescued", rescued), "pageviews", ["latency"], ["rescued"])
+    return good.select("partition", "event_offset", "user_id", "latency",
+                       F.from_json("rescued", "MAP<STRING, STRING>").alias("rescued"))
 
 
 # --- the combined clickstream job ----------------------------------------------
@@ -547,16 +549,15 @@ def run_land_topics(spark: SparkSession, tables_dir: str, lake_dir: str | None =
     """Read both topics once into the job's landing table (by topic and day).
 
     This is the only reader of the topics; every output of the clickstream
-    job streams from the landing through its file-sink log. Copies of a
-    record are dropped here (bounded by the watermark).
+    job streams from the landing. Copies of a record are dropped here.
     """
     root = _root(spark, tables_dir, lake_dir)
     path = f"{root}/bronze/landing"
     raw = topic_stream(spark, tables_dir, "pageview_events").unionByName(
         topic_stream(spark, tables_dir, "star_events"))
-    rows = topics.distinct_records(raw, ["topic", "partition", "offset"], "timestamp", LATENESS) \
-        .withColumn("capture_date", F.to_date("timestamp"))
-    runner.drain(rows, path, _ckpt(root, "landing"), partition_by=["topic", "capture_date"])
+    write = runner.add_records(path, lambda batch: batch.distinct().withColumn("capture_date", F.to_date("timestamp")),
+                               ["topic", "partition", "offset"], ["topic", "capture_date"], F.col("capture_date"))
+    runner.drain(raw, None, _ckpt(root, "landing"), foreach_batch=write)
     return path
 
 
@@ -566,9 +567,9 @@ def landed_topic(spark: SparkSession, landing: str, topic: str) -> DataFrame:
             .where(F.col("topic") == topic).drop("capture_date"))
 
 
-def _rows(spark, path, fmt, schema, keys=None):
-    if keys:
-        return runner.read_upserts(spark, path, keys, fmt, schema).count()
+def _rows(spark, path, fmt, schema, read=None):
+    if read:
+        return read(spark, path).count()
     return spark.read.format(fmt).options(**runner.format_options(fmt)).schema(schema).load(path).count()
 
 
@@ -602,32 +603,28 @@ def clickstream_outputs(spark: SparkSession, tables_dir: str, lake_dir: str | No
         ("pageview_star_correlation_boundary", "parquet",
          run_correlation(spark, tables_dir, job, "boundary", pv, st, defer=pending), BOUNDARY_SCHEMA + dated, None),
         ("method_counts", "json", run_method_counts(spark, tables_dir, job, pv, defer=pending),
-         METHOD_COUNT_SCHEMA, ["WindowEnd", "http_method"]),
+         METHOD_COUNT_SCHEMA, read_method_counts),
         ("high_latency_alerts", "json",
          run_alerts(spark, tables_dir, job, 2000, "pageviews_high_latency", "json", True, pv, defer=pending),
          pv_ddl + dated, None),
         ("enriched_latency_alerts", "json", run_enriched_alerts(spark, tables_dir, job, pv, users, defer=pending),
          ENRICHED_SCHEMA + dated, None),
         ("first_event_per_hour", "json", run_first_event_per_hour(spark, tables_dir, job, pv, defer=pending),
-         FIRST_EVENT_SCHEMA, ["user_id", "hour_start"]),
+         FIRST_EVENT_SCHEMA, read_first_events),
     ]
     # The eight outputs are independent streams: drain them together.
     runner.drain_all(pending)
-    report = [(name, fmt, _rows(spark, path, fmt, schema, keys)) for name, fmt, path, schema, keys in outputs]
+    report = [(name, fmt, _rows(spark, path, fmt, schema, read)) for name, fmt, path, schema, read in outputs]
     return spark.createDataFrame(report, "output STRING, format STRING, rows BIGINT")
 
 
 # --- further clickstream outputs -------------------------------------------------
 
-QUARANTINE_SCHEMA = "topic STRING, partition INT, event_offset BIGINT, ts TIMESTAMP, raw_value STRING"
-
-
 @in_utc
 def pageview_quarantine(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Pageview records that could not be parsed, kept with their raw value."""
-    root = _root(spark, tables_dir, lake_dir)
     run_parse_pageviews(spark, tables_dir, lake_dir)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/silver/pageviews_quarantine")
+    return quarantine(spark, tables_dir, "pageviews", lake_dir)
 
 
 @in_utc

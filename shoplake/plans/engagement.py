@@ -18,7 +18,7 @@ from shoplake.session import in_utc, lake_root
 def compute_engagements(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
     """Engagement rows over the raw tables of ``tables_dir``."""
     return eng.engagements(
-        inputs.users(spark, tables_dir), inputs.pageviews(spark, tables_dir),
+        inputs.users(spark, tables_dir), inputs.pageviews(spark, tables_dir, "user_id"),
         inputs.orders(spark, tables_dir), inputs.items(spark, tables_dir),
         inputs.stars(spark, tables_dir), inputs.vip(spark, tables_dir), compat=compat)
 
@@ -58,7 +58,8 @@ def refresh_daily_engagement(spark: SparkSession, tables_dir: str, days: list[da
     None as a day stands for the orders without a date.
     """
     table = f"{lake_root(spark, tables_dir, lake_dir)}/gold/daily_engagement"
-    views, orders, stars = (read(spark, tables_dir) for read in (inputs.pageviews, inputs.orders, inputs.stars))
+    views = inputs.pageviews(spark, tables_dir, "user_id")
+    orders, stars = inputs.orders(spark, tables_dir), inputs.stars(spark, tables_dir)
     if days is not None:
         views, orders, stars = (
             reduce(DataFrame.union, [_of_day(rows, time, day) for day in dict.fromkeys(days)])

@@ -36,14 +36,14 @@ def raw_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "star_events")
 
 
-def pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct, valid, typed pageviews."""
-    return topics.parsed_pageviews(raw_pageviews(spark, tables_dir))
+def pageviews(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Distinct, valid, typed pageviews, with all payload fields or only those named."""
+    return topics.valid_records(raw_pageviews(spark, tables_dir), "pageviews", columns or None)
 
 
-def stars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct, valid, typed star ratings."""
-    return topics.parsed_stars(raw_stars(spark, tables_dir))
+def stars(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Distinct, valid, typed star ratings, with all payload fields or only those named."""
+    return topics.valid_records(raw_stars(spark, tables_dir), "stars", columns or None)
 
 
 # Reference SQL (DuckDB dialect) of the parsed topics, over views named after

@@ -195,8 +195,8 @@ def engagements_from_lake(spark: SparkSession, root: str) -> DataFrame:
     vip = spark.read.schema(schemas.VIP_USERS).parquet(f"{root}/bronze/vipusers")
     orders = sinks.read_lake_table(spark, f"{root}/bronze/orders")
     items = sinks.read_lake_table(spark, f"{root}/bronze/items")
-    pageviews = spark.read.schema(schemas.PARSED_PAGEVIEWS).parquet(f"{root}/silver/pageviews")
-    stars = spark.read.schema(schemas.PARSED_STARS).parquet(f"{root}/silver/stars")
+    pageviews, stars = (runner.read_folder(spark, clickstream.parsed_path(root, topic), schema)
+                        for topic, (_, schema) in clickstream.SOURCES.items())
     return eng.engagements(users, pageviews, orders, items, stars, vip)
 
 

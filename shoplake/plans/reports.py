@@ -125,8 +125,8 @@ def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
         "shop_orders.userId": ("user", table("shop_orders"), "userId"),
         "user_emails.user_id": ("user", table("user_emails"), "user_id"),
         "email_updates.user_id": ("user", table("email_updates"), "user_id"),
-        "pageview_events.user_id": ("user", inputs.pageviews(spark, tables_dir), "user_id"),
-        "star_events.user_id": ("user", inputs.stars(spark, tables_dir), "user_id"),
+        "pageview_events.user_id": ("user", inputs.pageviews(spark, tables_dir, "user_id"), "user_id"),
+        "star_events.user_id": ("user", inputs.stars(spark, tables_dir, "user_id"), "user_id"),
         "shop_events.user_id": ("user", analytics.parse_shop_events(spark, tables_dir), "user_id"),
         "order_items.orderId": ("order", items, "orderId"),
         "order_items.productId": ("product", items, "productId")}

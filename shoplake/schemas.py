@@ -83,6 +83,15 @@ PARSED_STARS = T.StructType([
     T.StructField("event_offset", T.LongType()),
 ])
 
+# Topic records that could not be parsed.
+QUARANTINE = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("event_offset", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("raw_value", T.StringType()),
+])
+
 # Nested shop event payload (one JSON object per row of the text topic).
 SHOP_EVENT_ITEM = T.StructType([
     T.StructField("coupon", T.StringType()),

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 # Version of the lake's table and checkpoint layouts.
-LAKE_VERSION = "6"
+LAKE_VERSION = "7"
 
 # Settings every job relies on: UTC wall clock, adaptive execution with
 # skew-join splitting and partition coalescing, and ANSI-safe parsing.

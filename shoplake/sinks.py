@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists, so that readers find it before the first row comes."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it (metadata, pointers, specs)."""
     fs, jpath = _fs(spark, path)

@@ -47,21 +47,6 @@ def read_landed_topic(spark: SparkSession, path: str, stream: bool = False,
     return reader.parquet(path)
 
 
-def distinct_records(df: DataFrame, keys: list[str], time_col: str,
-                     watermark: str | None = None) -> DataFrame:
-    """One row per record key.
-
-    In batch this is a hash aggregate on the key (partial aggregation first,
-    so copies collapse before the shuffle). On a stream the record time joins
-    the key (copies share it) so that, with a watermark, the deduplication
-    state is evicted once the watermark passes.
-    """
-    if df.isStreaming:
-        src = df.withWatermark(time_col, watermark) if watermark else df
-        return src.dropDuplicates(keys + [time_col])
-    return df.dropDuplicates(keys)
-
-
 def _text_fields(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in fields]
                         + [T.StructField(CORRUPT, T.StringType())])
@@ -95,69 +80,54 @@ def is_json_object(j: Column) -> Column:
     return j.isNotNull() & j[CORRUPT].isNull()
 
 
-def _split(parsed: DataFrame, valid: Column, columns: list,
-           watermark: str | None) -> tuple[DataFrame, DataFrame]:
-    # Parse before deduplicating: the shuffle then carries only typed columns
-    # the caller keeps, not the raw payload.
-    keys = ["topic", "partition", "event_offset"]
-    good = distinct_records(
-        parsed.where(valid).select(F.col("topic"), *columns), keys, "ts", watermark
-    ).drop("topic")
-    bad = distinct_records(parsed.where(~valid).select(
-        F.col("topic"), F.col("partition"), F.col("offset").alias("event_offset"),
-        F.col("timestamp").alias("ts"), F.col("value").cast("string").alias("raw_value")),
-        keys, "ts", watermark)
-    return good, bad
-
-
-def parse_pageviews(records: DataFrame, watermark: str | None = None,
-                    extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed pageviews and the quarantined records that cannot be parsed.
-
-    ``records`` holds raw broker records, copies allowed; each record appears
-    once in one of the two outputs. A record is valid when its value is a
-    JSON object whose ``user_id`` text casts to BIGINT. ``extra`` names
-    further columns of ``records`` to keep.
+def parsed_once(records: DataFrame, fields: list[str]) -> DataFrame:
+    """``records`` with the parsed payload in ``j`` and whether it counts as a record in ``valid``.
+
+    A record is valid when its value is a JSON object whose ``user_id`` text
+    casts to BIGINT. The payload goes through ``explode``, which Spark computes
+    once; as a plain column it would be parsed anew in every expression on it.
     """
-    parsed = records.withColumn("j", payload(F.col("value"), schemas.PAGEVIEW_FIELDS))
-    user_id = as_int(F.col("j.user_id"), "bigint")
-    valid = F.coalesce(is_json_object(F.col("j")) & user_id.isNotNull(), F.lit(False))
-    return _split(parsed, valid, [
-        F.col("timestamp").alias("ts"),
-        user_id.alias("user_id"),
-        F.col("j.http_method").alias("http_method"),
-        F.col("j.uri").alias("uri"),
-        F.col("j.client_ip").alias("client_ip"),
-        F.col("j.user_agent").alias("user_agent"),
-        as_double(F.col("j.latency")).alias("latency"),
-        F.col("partition"),
-        F.col("offset").alias("event_offset"),
-        *(extra or []),
-    ], watermark)
-
-
-def parse_stars(records: DataFrame, watermark: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Typed star ratings and the quarantined records that cannot be parsed."""
-    parsed = records.withColumn("j", payload(F.col("value"), schemas.STAR_FIELDS))
+    parsed = records.select("*", F.explode(F.array(payload(F.col("value"), fields))).alias("j"))
     user_id = as_int(F.col("j.user_id"), "bigint")
-    valid = F.coalesce(is_json_object(F.col("j")) & user_id.isNotNull(), F.lit(False))
-    return _split(parsed, valid, [
-        F.col("timestamp").alias("ts"),
-        user_id.alias("user_id"),
-        as_int(F.col("j.stars"), "int").alias("stars"),
-        F.col("partition"),
-        F.col("offset").alias("event_offset"),
-    ], watermark)
+    return parsed.withColumn("valid", F.coalesce(is_json_object(F.col("j")) & user_id.isNotNull(), F.lit(False)))
+
 
+def _pageview(name: str) -> Column:
+    field = F.col(f"j.{name}")
+    return {"user_id": as_int(field, "bigint"), "latency": as_double(field)}.get(name, field).alias(name)
 
-def parsed_pageviews(raw: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Distinct, valid, typed pageviews of a raw topic."""
-    return parse_pageviews(raw, watermark)[0]
 
+def _star(name: str) -> Column:
+    return as_int(F.col(f"j.{name}"), "bigint" if name == "user_id" else "int").alias(name)
 
-def parsed_stars(raw: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Distinct, valid, typed star ratings of a raw topic."""
-    return parse_stars(raw, watermark)[0]
+
+# Payload fields of each topic and how they are typed.
+TOPICS = {"pageviews": (schemas.PAGEVIEW_FIELDS, _pageview), "stars": (schemas.STAR_FIELDS, _star)}
+RECORD_KEY = ["partition", "offset AS event_offset"]
+
+
+def valid_records(raw: DataFrame, topic: str, columns: list[str] | None = None,
+                  extra: list[str] | None = None) -> DataFrame:
+    """Typed records of a topic, each once; ``raw`` may hold copies of a record.
+
+    Copies are equal in all columns, so a hash aggregate over the columns that
+    are kept removes them. ``columns`` names the payload fields that are needed
+    beside ``user_id``, by default all; fewer fields mean less to parse and to shuffle. ``extra``
+    names further columns of ``raw`` to keep.
+    """
+    fields, typed = TOPICS[topic]
+    wanted = [f for f in fields if columns is None or f in columns or f == "user_id"]
+    parsed = parsed_once(raw, wanted).where("valid")
+    return parsed.select("topic", F.col("timestamp").alias("ts"), *map(typed, wanted), *map(F.expr, RECORD_KEY),
+                         *(extra or [])).distinct().drop("topic")
+
+
+def sorted_records(raw: DataFrame, topic: str) -> DataFrame:
+    """All records of a topic, each once: typed where ``valid``, else with their ``raw_value``."""
+    fields, typed = TOPICS[topic]
+    return parsed_once(raw, fields).select(
+        "topic", "valid", F.col("timestamp").alias("ts"), *(F.when(F.col("valid"), typed(f)).alias(f) for f in fields),
+        *map(F.expr, RECORD_KEY), F.when(~F.col("valid"), F.col("value").cast("string")).alias("raw_value")).distinct()
 
 
 def rescue_fields(records: DataFrame, declared: list[str]) -> Column:

@@ -9,9 +9,11 @@ lost or written twice; file sinks commit through their metadata log.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.sinks import path_exists
 
@@ -57,34 +59,12 @@ def start(df: DataFrame, sink_path: str | None, checkpoint: str, fmt: str = "par
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    # The query copies the session settings when it starts; the state
-    # partition count is then fixed in its checkpoint for good.
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
-    try:
-        if foreach_batch is not None:
-            return writer.foreachBatch(foreach_batch).start()
-        writer = writer.format(fmt).options(**format_options(fmt))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        return writer.start(sink_path)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Shuffle and state-store partitions of a new streaming query.
-
-    ``spark.shoplake.statePartitions`` when set; otherwise the session's
-    shuffle partitions, capped at twice the cores of the cluster, since every
-    stateful micro-batch runs one task per state partition.
-    """
-    configured = spark.conf.get("spark.shoplake.statePartitions", None)
-    if configured:
-        return int(configured)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, 2 * spark.sparkContext.defaultParallelism))
+    if foreach_batch is not None:
+        return writer.foreachBatch(foreach_batch).start()
+    writer = writer.format(fmt).options(**format_options(fmt))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer.start(sink_path)
 
 
 def drain(df: DataFrame, sink_path: str | None, checkpoint: str, **kwargs):
@@ -122,6 +102,36 @@ def state_rows(query) -> int:
     return sum(op.get("numRowsTotal", 0) for op in progress.get("stateOperators", []))
 
 
+def add_records(path: str, rows_of: Callable[[DataFrame], DataFrame], keys: list[str], layout: list[str],
+                day: Column, time_col: str = "timestamp"):
+    """A foreachBatch writer that adds the rows which the table at ``path`` does not hold yet.
+
+    ``rows_of`` makes the table's rows, each once, from a micro-batch. They are
+    compared by ``keys`` with what is stored for the days that the micro-batch
+    touches, a day more on either side. So copies and replayed micro-batches
+    add nothing, a record counts however late it comes, and the stream keeps
+    no state. ``layout`` names the folder columns, ``day`` is the date that they
+    stand for, and ``time_col`` is the time in the micro-batch.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # A stream switches adaptive execution off for the sake of its state; there is none here.
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        rows = rows_of(batch)
+        if path_exists(spark, path):
+            first, last = batch.agg(F.date_sub(F.min(F.to_date(time_col)), 1), F.date_add(F.max(F.to_date(time_col)), 1)).first()
+            held = spark.read.schema(rows.schema).parquet(path).where(day.between(F.lit(first), F.lit(last)))
+            rows = rows.join(held.select(keys), keys, "left_anti").select(rows.columns)
+        rows.write.mode("append").partitionBy(*layout).parquet(path)
+    return write
+
+
+def read_folder(spark: SparkSession, path: str, schema: T.StructType, stream: bool = False) -> DataFrame:
+    """The ``schema`` columns of a table laid out by ``day``, as a batch or as a stream."""
+    reader = spark.readStream if stream else spark.read
+    return reader.schema(T.StructType([*schema.fields, T.StructField("day", T.DateType())])).parquet(path).select(schema.names)
+
+
 def upsert_batches(path: str, fmt: str = "json", partition_by: list[str] | None = None):
     """A foreachBatch writer for update-mode aggregates.
 
@@ -131,6 +141,7 @@ def upsert_batches(path: str, fmt: str = "json", partition_by: list[str] | None
     changes nothing and no earlier output is ever deleted.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").format(fmt).options(
             **format_options(fmt)).partitionBy(*(partition_by or []), "batch_id").save(path)
     return write

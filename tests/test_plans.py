@@ -38,7 +38,13 @@ def test_engagement_scans_are_pruned_and_partially_aggregated(spark, sf001):
     assert "ReadSchema: struct<id:bigint,city:string,user_name:string>" in plan
     assert "ReadSchema: struct<orderId:bigint>" in plan          # item rows: only the order id
     assert "partial_count" in plan                                # map-side combine before shuffles
-    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint>" in plan
+    assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan
+
+
+def test_payloads_are_parsed_once(spark, sf001):
+    plan = inputs.pageviews(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and "Generate explode" in plan
+    assert "SortAggregate" not in plan_text(inputs.pageviews(spark, sf001))
 
 
 def test_filters_reach_the_scan(spark, sf001):

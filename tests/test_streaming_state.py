@@ -90,18 +90,18 @@ def test_parse_resumes_after_a_stop_without_loss_or_duplicates(spark, sf01, tmp_
     def stream():
         return (spark.readStream.schema(schemas.ENVELOPE).option("maxFilesPerTrigger", 1)
                 .option("recursiveFileLookup", True).parquet(str(landing)))
-    out, ckpt = str(tmp_path / "silver"), str(tmp_path / "ckpt")
-    good, _ = topics.parse_pageviews(stream(), "4 hours")
-    first = runner.start(good, out, ckpt, trigger="1 second")
+    lake = str(tmp_path / "lake")
+    df, path, ckpt, options = clickstream.parse_spec(spark, sf01, lake, "pageviews", stream())
+    first = runner.start(df, path, ckpt, trigger="1 second", **options)
     deadline = time.time() + 60
     while time.time() < deadline and not (first.lastProgress and first.lastProgress.get("numInputRows")):
         time.sleep(0.5)
     first.stop()
-    partial = spark.read.parquet(out).count() if (tmp_path / "silver").exists() else 0
-    good, _ = topics.parse_pageviews(stream(), "4 hours")
-    runner.drain(good, out, ckpt)
-    got = normalise([tuple(r) for r in spark.read.schema(schemas.PARSED_PAGEVIEWS).parquet(out).collect()])
-    want = normalise([tuple(r) for r in inputs.pageviews(spark, sf01).collect()])
+    silver = clickstream.parsed_path(lake, "pageviews")
+    partial = runner.read_folder(spark, silver, schemas.PARSED_PAGEVIEWS).count()
+    clickstream.run_parse_pageviews(spark, sf01, lake, stream())
+    got = normalise([tuple(r) for r in runner.read_folder(spark, silver, schemas.PARSED_PAGEVIEWS).collect()])
+    want = normalise([tuple(r) for r in inputs.pageviews(spark, sf01).select(schemas.PARSED_PAGEVIEWS.names).collect()])
     assert partial <= len(want)
     assert got == want
 
@@ -128,3 +128,58 @@ def test_records_of_a_lagging_partition_are_kept(spark, tmp_path):
         silver = clickstream.run_parse_pageviews(spark, str(tables), lake, source())
         assert spark.read.parquet(silver).count() == views
         assert clickstream.quarantine(spark, str(tables), lake_dir=lake).count() == bad
+
+
+def test_records_of_two_years_ago_count_in_every_output(spark, tmp_path):
+    """Made-up views and stars: the second landing is two years behind the first and re-lands one of its records."""
+    lake = str(tmp_path / "lake")
+
+    def land(name, topic, rows):
+        records = [(None, bytearray(body), topic, 0, offset, when, 0) for offset, when, body in rows]
+        spark.createDataFrame(records, schemas.ENVELOPE).coalesce(1).write.parquet(str(tmp_path / topic / name))
+
+    def view(offset, when, latency=3000):
+        return offset, when, b'{"user_id": 1, "http_method": "GET", "uri": "/a", "latency": %d}' % latency
+
+    def star(offset, when):
+        return offset, when, b'{"user_id": 1, "stars": 4}'
+
+    def source(topic):
+        return spark.readStream.schema(schemas.ENVELOPE).option("recursiveFileLookup", True).parquet(str(tmp_path / topic))
+
+    def landed(topic):
+        return topics.valid_records(spark.read.schema(schemas.ENVELOPE).option("recursiveFileLookup", True).parquet(
+            str(tmp_path / topic)), topic)
+
+    def rows(df, columns=None):
+        return normalise([tuple(r) for r in df.select(*(columns or df.columns)).collect()])
+
+    def outputs():
+        pv, st = clickstream.run_parse_topics(spark, "", lake, source("pageviews"), source("stars"))
+        alerts = clickstream.run_alerts(spark, "", lake, 2000, "alerts", "parquet", False, pv)
+        pairs = clickstream.run_correlation(spark, "", lake, "elapsed", pv, st)
+        archive = clickstream.run_raw_pageviews_archive(spark, "", lake, source("pageviews"))
+        return {
+            "views": runner.read_folder(spark, pv, schemas.PARSED_PAGEVIEWS),
+            "alerts": spark.read.schema(schemas.PARSED_PAGEVIEWS).parquet(alerts),
+            "pairs": spark.read.schema(clickstream.CORRELATION_SCHEMA).parquet(pairs),
+            "counts": clickstream.read_method_counts(spark, clickstream.run_method_counts(spark, "", lake, pv)),
+            "first": clickstream.read_first_events(spark, clickstream.run_first_event_per_hour(spark, "", lake, pv)),
+            "archive": spark.read.parquet(archive)}
+
+    late, now = datetime.datetime(2022, 3, 5, 12, 0), datetime.datetime(2024, 3, 5, 12, 0)
+    minute = datetime.timedelta(minutes=1)
+    land("a", "pageviews", [view(1, now), view(2, now + minute), view(3, now + 2 * minute, 5)])
+    land("a", "stars", [star(1, now + 3 * minute)])
+    assert outputs()["pairs"].count() == 3
+    land("b", "pageviews", [view(4, late), view(5, now - minute), view(2, now + minute)])
+    land("b", "stars", [star(2, late + minute), star(3, now + 4 * minute)])
+    for _ in range(2):  # the second run has no new input
+        found, views, stars = outputs(), landed("pageviews"), landed("stars")
+        assert found["views"].count() == found["archive"].count() == 5
+        assert rows(found["views"]) == rows(views, schemas.PARSED_PAGEVIEWS.names)
+        assert rows(found["alerts"]) == rows(cs.high_latency(views), schemas.PARSED_PAGEVIEWS.names)
+        pairs = cs.correlate(views, stars)
+        assert rows(found["pairs"], pairs.columns) == rows(pairs) and pairs.count() == 9
+        assert rows(found["counts"]) == rows(cs.method_counts(views))
+        assert rows(found["first"]) == rows(cs.first_event_per_hour(views).drop("partition", "event_offset"))
