@@ -10,12 +10,14 @@ trees, forests, boosting, clustering, tuning).
 from __future__ import annotations
 
 import json
+import math
+import random
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,3 +140,41 @@ def predict_batches(df: DataFrame, features: list[str], intercept: float, weight
             yield res
 
     return df.select(*keep, *[c for c in features if c not in keep]).mapInPandas(score, out_schema)
+
+
+def importances(model: PipelineModel, features: list[str]) -> list[float]:
+    """Each feature's share in what the splits of a tree, forest or boosted model gained."""
+    return [float(share) for share in model.stages[-1].featureImportances.toArray()[:len(features)]]
+
+
+def numbered(rows: DataFrame, name: str = "number") -> DataFrame:
+    """Number rows from 0 without gaps, task by task. ``rows`` must be stored, so that they keep their places."""
+    placed = rows.withColumns({"_part": F.spark_partition_id(), "_own": F.monotonically_increasing_id()})
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(F.count("*").alias("n"), F.min("_own").alias("_first")).withColumn(
+        "start", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    return placed.join(parts, "_part").withColumn(name, F.col("start") + F.col("_own") - F.col("_first")).drop(
+        "_part", "_own", "_first", "n", "start")
+
+
+def error_growth(model: PipelineModel, rows: DataFrame, features: list[str], label: str, seed: int = 42) -> dict[str, float]:
+    """By how much the mean squared error grows when one feature is shuffled among ``rows``.
+
+    Every row is paired with another one by a random step through all of them.
+    It is then scored once per feature, with that feature's value taken from
+    its partner. ``rows`` must be stored. No rows give no growth.
+    """
+    indexed = numbered(rows.select(label, *features))
+    n = indexed.count()
+    if not n:
+        return {}
+    draw = random.Random(seed)
+    step = next(s for s in iter(lambda: draw.randrange(1, n + 1), None) if math.gcd(s, n) == 1)
+    shift = draw.randrange(n)
+    scored = model.transform(indexed).select("number", label, *features, F.col("prediction").alias("plain"))
+    partner = indexed.select(((F.col("number") * step + shift) % n).alias("number"), F.struct(*features).alias("other"))
+    variants = scored.join(partner, "number").withColumn("shuffled", F.explode(F.array(*map(F.lit, features)))).select(
+        label, "plain", "shuffled",
+        *(F.when(F.col("shuffled") == f, F.col(f"other.{f}")).otherwise(F.col(f)).alias(f) for f in features))
+    growth = (F.col("prediction") - F.col(label)) ** 2 - (F.col("plain") - F.col(label)) ** 2
+    return {r.shuffled: r.growth for r in model.transform(variants).groupBy("shuffled").agg(F.avg(growth).alias("growth")).collect()}

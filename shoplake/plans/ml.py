@@ -179,19 +179,16 @@ SCORING_FLAGS = {"dayofweek_2": 1, "month_12": 1, "timeofday_evening": 1}
 
 
 @in_utc
-def stored_user_features(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The stored user feature table, written first when there is none."""
-    table = f"{_root(spark, tables_dir, lake_dir)}/{USER_FEATURE_TABLE}"
-    if sinks.table_meta(spark, table) is None:
-        return user_features(spark, tables_dir, lake_dir)
-    return feat.read_features(spark, table)
+def current_user_features(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The stored user feature table, brought up to date with the orders that have landed."""
+    return user_features(spark, tables_dir, lake_dir)
 
 
 @in_utc
 def score_orders_batch(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Score the literal request with the stored model, fetching user features by key."""
     model, spec = load_order_model(spark, tables_dir, lake_dir)
-    user_feats = stored_user_features(spark, tables_dir, lake_dir).where(F.col("user_id").isin(SCORING_USERS))
+    user_feats = current_user_features(spark, tables_dir, lake_dir).where(F.col("user_id").isin(SCORING_USERS))
     flags = {c: SCORING_FLAGS.get(c, 0) for c in fx.ORDER_FLAGS}
     request = spark.createDataFrame([(u, *flags.values()) for u in SCORING_USERS],
                                     ["user_id", *flags.keys()])
@@ -212,7 +209,7 @@ def score_orders_stream(spark: SparkSession, tables_dir: str, lake_dir: str | No
     from shoplake.streaming import runner
     root = _root(spark, tables_dir, lake_dir)
     model, spec = load_order_model(spark, tables_dir, lake_dir)
-    user_feats = stored_user_features(spark, tables_dir, lake_dir)
+    user_feats = current_user_features(spark, tables_dir, lake_dir)
     landed = runner.stream_source_path(table_path(tables_dir, "shop_orders", spark), spark)
     orders = feat.order_features(spark.readStream.schema(schemas.ORDERS).parquet(landed))
     rows = scorable_rows(feat.lookup_features(orders, user_feats, "user_id", spec["lookups"]["feature_names"]))
@@ -359,10 +356,13 @@ TREE_FEATURES = ["weekday", "month", "time_of_day", "region", "age_band", "is_wo
 def order_value_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decision tree on indexed categories (weekday, month, band, region...)."""
     rows = _indexed_rows(spark, tables_dir)
-    pipe = Pipeline(stages=[models.assembler(TREE_FEATURES, "raw"),
+    return _tree_pipeline().fit(rows.where("split = 'train'")).transform(rows).select("order_id", "split", "prediction")
+
+
+def _tree_pipeline() -> Pipeline:
+    return Pipeline(stages=[models.assembler(TREE_FEATURES, "raw"),
                             VectorIndexer(inputCol="raw", outputCol="features", maxCategories=16),
                             DecisionTreeRegressor(labelCol=LABEL, maxDepth=6, maxBins=32, seed=SEED)])
-    return pipe.fit(rows.where("split = 'train'")).transform(rows).select("order_id", "split", "prediction")
 
 
 def _forest():
@@ -392,6 +392,27 @@ def order_value_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit_predict(_boosted(), rows).select("order_id", "split", "prediction")
 
 
+@in_utc
+def order_model_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feature adds to the tree, forest and boosted models of order value.
+
+    ``importance`` is its share in the gain of all splits; ``error_growth`` is how
+    much the squared error on test rows grows once its values are shuffled.
+    """
+    flags, indexed = eligible_rows(compute_training_set(spark, tables_dir)).checkpoint(), _indexed_rows(spark, tables_dir).checkpoint()
+    table = []
+    for name, pipe, rows, features in (
+            ("tree", _tree_pipeline(), indexed, TREE_FEATURES),
+            ("forest", Pipeline(stages=[models.assembler(FEATURES), _forest()]), flags, FEATURES),
+            ("boosted", Pipeline(stages=[models.assembler(FEATURES), _boosted()]), flags, FEATURES)):
+        model = pipe.fit(rows.where("split = 'train'"))
+        shares = dict(zip(features, models.importances(model, features)))
+        growth = models.error_growth(model, rows.where("split = 'test'").checkpoint(), features, LABEL, SEED)
+        # A feature that no split uses cannot change a prediction.
+        table += [(name, f, share, growth.get(f, 0.0) if share else 0.0) for f, share in shares.items()]
+    return spark.createDataFrame(table, "model STRING, feature STRING, importance DOUBLE, error_growth DOUBLE")
+
+
 @in_utc
 def compare_regressors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaderboard by test RMSE of five order-value models on one shared split."""

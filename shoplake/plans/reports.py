@@ -167,7 +167,7 @@ def impute_order_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                          *(F.col(c).isNull().cast("int").alias(f"{c}_was_missing") for c in fill))
 
 
-def _tidy(text: Column) -> Column:
+def tidy(text: Column) -> Column:
     """Text without white space at its ends and with single spaces inside; NULL if empty."""
     return F.nullif(F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " ")), F.lit(""))
 
@@ -179,10 +179,10 @@ def clean_user_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     phone = F.nullif(F.regexp_replace("phone_number", r"[ \t\r\n]+", ""), F.lit(""))
     birth = F.regexp_replace("birth_number", r"[ \t\r\n]+", "")
     # array_distinct keeps the first of equal titles in place.
-    jobs = F.array_distinct(F.filter(F.transform("jobs", _tidy), lambda job: job.isNotNull()))
+    jobs = F.array_distinct(F.filter(F.transform("jobs", tidy), lambda job: job.isNotNull()))
     return users.select(
-        "id", F.initcap(_tidy(F.col("name"))).alias("name"), _tidy(F.col("city")).alias("city"),
-        _tidy(F.col("administrative_unit")).alias("administrative_unit"),
+        "id", F.initcap(tidy(F.col("name"))).alias("name"), tidy(F.col("city")).alias("city"),
+        tidy(F.col("administrative_unit")).alias("administrative_unit"),
         F.when(phone.startswith("+"), phone).otherwise(F.concat(F.lit("+420"), phone)).alias("phone_number"),
         F.when(birth.rlike(r"^[0-9]{6}/?[0-9]{3,4}\z"),
                F.regexp_replace(birth, r"^([0-9]{6})/?([0-9]+)$", "$1/$2")).alias("birth_number"),
