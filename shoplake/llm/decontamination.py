@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 MARKS_TO_SPACES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+# Letters of scripts written without spaces (Chinese, Japanese, Thai, Lao, Burmese, Khmer), each a word of its own,
+# and the punctuation marks of the first two.
+UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]")
+WIDE_MARKS = re.compile("[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20\u30fb]")
+BYTES_AT_ONCE = 64 << 20
 WORDS_REMEMBERED = 400_000
 MATCH_FIELDS = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
@@ -29,9 +35,16 @@ class WordHashes(dict):
         return value
 
 
-def shingle_hashes(text: str | None, hashes: WordHashes) -> np.ndarray:
-    """Hashes of a text's runs of five words, without case and punctuation."""
-    words = (text or "").lower().encode().translate(MARKS_TO_SPACES).split()
+def words_of(text: str | None) -> list[bytes]:
+    """The words of a text, without case and punctuation."""
+    text = (text or "").lower()
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", WIDE_MARKS.sub(" ", text))
+    return text.encode().translate(MARKS_TO_SPACES).split()
+
+
+def shingle_hashes(words: list[bytes], hashes: WordHashes) -> np.ndarray:
+    """Hashes of the runs of five words."""
     if len(words) < SHINGLE:
         return np.zeros(0, np.uint64)
     values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
@@ -89,10 +102,14 @@ class ItemMatcher:
     def __init__(self, items: list[tuple[int, str | None]], least: float, radius: int):
         self.hashes, self.least = WordHashes(), least
         by_length = defaultdict(list)
+        self.short = defaultdict(list)
         for item_id, text in items:
-            shingles = shingle_hashes(text, self.hashes)
+            words = words_of(text)
+            shingles = shingle_hashes(words, self.hashes)
             if len(shingles):
                 by_length[len(shingles)].append((item_id, shingles))
+            elif words:
+                self.short[tuple(words)].append(item_id)
         self.indexes = {length: ItemIndex(group, radius) for length, group in by_length.items()}
         known = [s for group in by_length.values() for _, s in group]
         self.known = np.unique(np.concatenate(known)) if known else np.zeros(1, np.uint64)
@@ -106,7 +123,10 @@ class ItemMatcher:
 
     def __call__(self, text: str | None) -> dict[int, tuple[float, int, int]]:
         """Per item found: similarity, first word and number of words of its best window."""
-        shingles, best = shingle_hashes(text, self.hashes), {}
+        words = words_of(text)
+        if len(words) < SHINGLE:
+            return {item_id: (1.0, 0, len(words)) for item_id in self.short.get(tuple(words), ())}
+        shingles, best = shingle_hashes(words, self.hashes), {}
         places = np.flatnonzero(self.maybe[shingles >> np.uint64(44)])
         rows = np.searchsorted(self.known[:-1], shingles[places])
         places, rows = (x[self.known[rows] == shingles[places]] for x in (places, rows))
@@ -141,16 +161,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, radius
     on average, so the default radius covers four standard deviations more.
     Windows with too few runs in common with any item are skipped beforehand,
     which loses no match. A benchmark of more than ``items_at_once`` items is
-    searched in several passes over the documents.
+    or ``BYTES_AT_ONCE`` bytes is searched in several passes over the documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. Returns the best window of each item in each document:
     ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity``.
-    Case and punctuation do not count. Texts and items that are null or have
-    under five words match nothing; either table may be empty. If several
-    items share an id, the best match of any is returned.
+    Case and punctuation do not count; in scripts without spaces each letter is
+    a word. An item under five words is found where it is the whole text, since
+    clean texts hold such phrases too. Null and empty texts match nothing;
+    either table may be empty. If several items share an id, the best match of
+    any is returned; rows that share a ``doc_id`` are searched one by one.
     """
-    slices = max(1, math.ceil(benchmark.count() / items_at_once))
+    n, size = benchmark.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    slices = max(1, math.ceil(n / items_at_once), math.ceil(size / BYTES_AT_ONCE))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))
     found = None
     for number in range(slices):

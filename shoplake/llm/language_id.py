@@ -23,21 +23,25 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(code).isalpha() for code in range(0x110000)), bool, 0x110000)
 
 
-def letter_grams(text: str | None) -> np.ndarray:
-    """Hashes below ``BUCKETS`` of a text's runs of three characters.
+def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes below ``BUCKETS`` of a text's runs of three characters, and how often each occurs.
 
     Only letters count, lower-cased; whatever stands between words is one gap.
-    Text without letters has no runs.
+    Text without letters has no runs. A long text is hashed piece by piece, so
+    what is kept of it does not grow with its length.
     """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(_letters()[codes], codes, 0)
-    if not codes.any():
-        return np.zeros(0, np.int64)
-    codes = np.concatenate([[0], codes, [0]]).astype(np.uint64)
-    codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
-    count = len(codes) - GRAM + 1
-    mixed = sum(codes[i:i + count] * FACTORS[i] for i in range(GRAM))
-    return (mixed >> np.uint64(48)).astype(np.int64)
+    codes = np.where(_letters()[codes], codes, np.uint32(0))
+    counts = np.zeros(BUCKETS, np.int64)
+    if codes.any():
+        codes = np.pad(codes, 1)
+        codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
+        for start in range(0, len(codes) - GRAM + 1, CHARS_AT_ONCE):
+            piece = codes[start:start + CHARS_AT_ONCE + GRAM - 1].astype(np.uint64)
+            mixed = sum(piece[i:len(piece) - GRAM + 1 + i] * FACTORS[i] for i in range(GRAM))
+            counts += np.bincount((mixed >> np.uint64(48)).astype(np.int64), minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    return used, counts[used]
 
 
 def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -49,22 +53,10 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
-        waiting, size = defaultdict(list), 0
-
-        def add() -> None:
-            for lang, grams in waiting.items():
-                totals[lang] += np.bincount(np.concatenate(grams), minlength=BUCKETS)
-            waiting.clear()
-
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
-                grams = letter_grams(text.as_py())
-                waiting[lang].append(grams)
-                size += len(grams)
-                if size > CHARS_AT_ONCE:
-                    add()
-                    size = 0
-        add()
+                used, counts = gram_counts(text.as_py())
+                totals[lang][used] += counts
         for lang, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used),
@@ -79,20 +71,23 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return names.tolist(), counts / counts.sum(axis=0)
 
 
-def shares(likelihood: np.ndarray, steps: int = 40, tolerance: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Mixing proportions of the columns by expectation-maximisation, and their log-likelihood."""
+def shares(likelihood: np.ndarray, counts: np.ndarray, steps: int = 40, tolerance: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Mixing proportions of the columns by expectation-maximisation, and their log-likelihood.
+
+    A row of ``likelihood`` stands for as many equal runs as ``counts`` says.
+    """
     part = np.full(likelihood.shape[1], 1 / likelihood.shape[1])
     for _ in range(steps if len(part) > 1 else 0):
         mixed = likelihood @ part
-        new = part * ((1 / mixed) @ likelihood) / len(likelihood)
+        new = part * ((counts / mixed) @ likelihood) / counts.sum()
         moved = np.abs(new - part).max()
         part = new
         if moved < tolerance:
             break
-    return part, float(np.log(likelihood @ part).sum())
+    return part, float(counts @ np.log(likelihood @ part))
 
 
-def infer_mixture(grams: np.ndarray, table: np.ndarray, penalty: float = 1.5) -> dict[int, float]:
+def infer_mixture(grams: np.ndarray, counts: np.ndarray, table: np.ndarray, penalty: float = 1.5) -> dict[int, float]:
     """The languages of a document, by column of ``table``, and their proportions.
 
     Languages enter in the order of their proportions in the full mixture, as
@@ -100,15 +95,15 @@ def infer_mixture(grams: np.ndarray, table: np.ndarray, penalty: float = 1.5) ->
     logarithm of the number of runs (three times the Bayesian information
     criterion, as each letter takes part in three runs).
     """
-    likelihood, cost = table[grams], penalty * np.log(len(grams))
-    full, bound = shares(likelihood)
+    likelihood, cost = table[grams], penalty * np.log(counts.sum())
+    full, bound = shares(likelihood, counts)
     order = np.argsort(-full, kind="stable")
-    alone = np.log(likelihood).sum(axis=0)
+    alone = counts @ np.log(likelihood)
     order = [int(alone.argmax()), *(int(i) for i in order if i != alone.argmax())]
     chosen, part, fit = order[:1], np.ones(1), float(alone.max())
     while len(chosen) < len(order) and bound - fit > cost:
         wider = order[:len(chosen) + 1]
-        new_part, new_fit = shares(likelihood[:, wider])
+        new_part, new_fit = shares(likelihood[:, wider], counts)
         if new_fit - fit <= cost:
             break
         chosen, part, fit = wider, new_part, new_fit
@@ -121,14 +116,15 @@ def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray) ->
     Returns ``doc_id``, ``lang_pred``, ``score`` (the share of that language)
     and ``languages``, a map of all shares. Text that is null or has no letter
     gets ``und`` with score 0 and an empty map, as does every text if no
-    language was learned. Other columns are ignored.
+    language was learned. Rows that share an id are judged one by one; an empty
+    table gives an empty result. Other columns are ignored.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text in batch.column(1):
-                grams = letter_grams(text.as_py())
-                found.append(infer_mixture(grams, table) if len(grams) and names else {})
+                grams, counts = gram_counts(text.as_py())
+                found.append(infer_mixture(grams, counts, table) if len(grams) and names else {})
             best = [max(f, key=f.get, default=None) for f in found]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([UNKNOWN if b is None else names[b] for b in best], pa.string()),

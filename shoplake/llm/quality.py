@@ -47,10 +47,17 @@ def _drawn(rows: int, most: int) -> Column:
 
 
 def _training_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``chosen``, a bounded table with ``doc_id``, with the vectors of both views."""
-    texts = docs.select(F.col("doc_id").alias("text_id"), "source", "lang", "n_chars", "text")
-    rows = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("text_id")).select(
-        *chosen.columns, "source", "lang", "n_chars", "text")
+    """``chosen``, a bounded table with ``doc_id``, with the vectors of both views.
+
+    An id gives one row, also if several documents or labels carry it: that of
+    the first text with the highest labels.
+    """
+    labels = [c for c in chosen.columns if c != "doc_id"]
+    once = chosen.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in labels))
+    page = ["source", "lang", "n_chars"]
+    texts = docs.select(F.col("doc_id").alias("text_id"), *page, "text")
+    rows = texts.join(F.broadcast(once), F.col("doc_id") == F.col("text_id")).groupBy("doc_id", *labels).agg(
+        F.min(F.struct("text", *page)).alias("first")).select(*chosen.columns, *(f"first.{c}" for c in page), "first.text")
 
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from shoplake.llm.storage import stored
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-# Frequent words and pairs whose hashes every task knows beforehand, and their greatest length in bytes.
-HEAD_SIZE = 20_000
+# Words and pairs with at least this share of all are frequent: every task knows their hashes beforehand.
+# So there are at most 20,000 of them, of up to HEAD_BYTES bytes.
+HEAD_SHARE = 1 / 20_000
 HEAD_BYTES = 64
 COUNTED_AT_ONCE = 500_000
 FEATURES_AT_ONCE = 1 << 20
@@ -80,12 +81,13 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes | None]:
 
 
 def frequent_features(texts: DataFrame, max_words: int) -> list[bytes]:
-    """The most frequent words, and pairs if asked for, ``HEAD_SIZE`` at most."""
+    """Words, and pairs if asked for, with at least ``HEAD_SHARE`` of all occurrences."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
 
         def flush() -> pa.RecordBatch:
             head = {entry: n for entry, n in counts.items() if len(entry) <= HEAD_BYTES}
+            head[b""] = counts.total()  # all occurrences, under a name that no word has
             return pa.RecordBatch.from_arrays([pa.array(head.keys(), pa.binary()), pa.array(head.values(), pa.int64())],
                                               names=["entry", "n"])
 
@@ -98,9 +100,11 @@ def frequent_features(texts: DataFrame, max_words: int) -> list[bytes]:
                 counts.clear()
         yield flush()
 
-    ranked = texts.mapInArrow(counted, "entry binary, n long").groupBy("entry").agg(F.sum("n").alias("n")).orderBy(
-        F.desc("n"), "entry").limit(HEAD_SIZE)
-    return [bytes(row.entry) for row in ranked.collect()]
+    totals = stored(texts.mapInArrow(counted, "entry binary, n long").groupBy("entry").agg(F.sum("n").alias("n")).filter(
+        "n > 1"), "frequent")
+    every = totals.filter(F.octet_length("entry") == 0).first()
+    least = HEAD_SHARE * every.n if every else 0
+    return [bytes(row.entry) for row in totals.filter((F.octet_length("entry") > 0) & (F.col("n") >= least)).collect()]
 
 
 def bucket_totals(texts: DataFrame, features: Features) -> np.ndarray:

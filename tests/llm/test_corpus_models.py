@@ -87,3 +87,37 @@ def test_quality_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, "text", "a", "en", 4)], "doc_id long, text string, source string, lang string, n_chars long")
     model = quality.co_train(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert quality.score_quality(docs, model).first().kept
+
+
+def test_repeated_ids_give_one_training_row_each(spark):
+    """Made-up documents: 400 rows share two ids, and labels contradict each other."""
+    rows = [(i % 2, f"text {i}", "s", "en", 7) for i in range(400)] + [(9, "own", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    chosen = spark.createDataFrame([(i % 2, float(i % 3 == 0)) for i in range(400)] + [(9, 1.0)], "doc_id long, label double")
+    found = sorted((r.doc_id, r.label) for r in quality._training_rows(docs, chosen).collect())
+    assert found == [(0, 1.0), (1, 1.0), (9, 1.0)]
+
+
+def test_a_very_long_text_needs_little_memory(spark):
+    import tracemalloc
+    pick = random.Random(9)
+    rows = [(prose(lang, 40, pick), lang) for lang in list(WORDS) * 20]
+    names, table = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    short = prose("de", 2000, pick) + " "
+    text = short * (8_000_000 // len(short))
+    tracemalloc.start()
+    grams, counts = language_id.gram_counts(text)
+    found = language_id.infer_mixture(grams, counts, table)
+    assert tracemalloc.get_traced_memory()[1] < 400_000_000
+    tracemalloc.stop()
+    assert names[max(found, key=found.get)] == "de"
+    once, few = language_id.gram_counts(short)
+    assert set(once) == set(grams) and (counts >= few * (8_000_000 // len(short)) - 2).all()
+
+
+def test_models_of_empty_tables_and_repeated_rows(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, lang string")
+    row = spark.createDataFrame([(1, "der und mit", "de")] * 2, none.schema)
+    names, table = language_id.learn_languages(row)
+    assert language_id.identify_languages(none, names, table).isEmpty()
+    assert [(r.doc_id, r.lang_pred) for r in language_id.identify_languages(row, names, table).collect()] == [(1, "de")] * 2

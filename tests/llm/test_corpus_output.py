@@ -56,7 +56,7 @@ def test_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame([(7, " ".join(item) + "."), (8, None), (9, "w1 w2")], "item_id long, text string")
     for at_once in (100, 1):
         found = {(r.doc_id, r.item_id): r for r in decontamination.find_items(docs, benchmark, items_at_once=at_once).collect()}
-        assert set(found) == {(1, 7), (2, 7)}
+        assert set(found) == {(1, 7), (2, 7), (5, 9)}
     assert (found[1, 7].first_word, found[1, 7].n_words, found[1, 7].similarity) == (100, 60, 1.0)
     assert 0.8 <= found[2, 7].similarity < 1
     assert decontamination.find_items(docs, benchmark.limit(0)).isEmpty()

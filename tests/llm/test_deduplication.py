@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from shoplake.llm import jobs
+from shoplake.llm import exact_dedup, jobs
 from shoplake.llm.exact_dedup import exact_duplicates
 from shoplake.llm.line_dedup import drop_common_lines
 from shoplake.llm.simhash import BITS, close_fingerprints, fingerprint, near_duplicates
@@ -31,6 +31,17 @@ def test_exact_duplicates_compare_whole_texts(spark):
                                         hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_exact_duplicates_with_repeated_ids(spark, monkeypatch):
+    """With a single place in the table of shared slices every text is looked up in full."""
+    rows = [(1, "a", "", ""), (1, "a", "", ""), (1, "b", "", ""), (None, "b", "", ""), (2, "c" * 100, "", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    want = [(1, 1, 2, True), (1, 1, 2, True), (1, 1, 2, True), (None, 1, 2, False), (2, 2, 1, True)]
+    for slots in (exact_dedup.SLOTS, 1):
+        monkeypatch.setattr(exact_dedup, "SLOTS", slots)
+        found = [tuple(r)[:4] for r in exact_duplicates(docs).collect()]
+        assert sorted(map(str, found)) == sorted(map(str, want))
+
+
 def ascii_key(line):
     return "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\x0c\r"))
 

@@ -40,7 +40,7 @@ def plain_draw(docs, target, max_words, percent):
 
 @pytest.mark.parametrize("max_words", [1, 2])
 def test_draw_follows_the_formula(spark, monkeypatch, max_words):
-    monkeypatch.setattr(resampling, "HEAD_SIZE", 15)
+    monkeypatch.setattr(resampling, "HEAD_SHARE", 0.02)
     pick = random.Random(4)
     vocabulary = ["the", "The", "mix2", "naïve", "Éa", "日本語", "x" * 80, *(f"w{i}" for i in range(60))]
     made = [" ".join(pick.choices(vocabulary, k=pick.randint(0, 60))) for _ in range(80)]
