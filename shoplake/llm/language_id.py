@@ -32,14 +32,18 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
     codes = np.where(_letters()[codes], codes, np.uint32(0))
-    counts = np.zeros(BUCKETS, np.int64)
-    if codes.any():
-        codes = np.pad(codes, 1)
-        codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
-        for start in range(0, len(codes) - GRAM + 1, CHARS_AT_ONCE):
-            piece = codes[start:start + CHARS_AT_ONCE + GRAM - 1].astype(np.uint64)
-            mixed = sum(piece[i:len(piece) - GRAM + 1 + i] * FACTORS[i] for i in range(GRAM))
-            counts += np.bincount((mixed >> np.uint64(48)).astype(np.int64), minlength=BUCKETS)
+    if not codes.any():
+        return np.zeros(0, np.uint16), np.zeros(0, np.int64)
+    codes = np.pad(codes, 1)
+    codes = codes[np.concatenate([[True], (codes[1:] > 0) | (codes[:-1] > 0)])]
+    pieces = []
+    for start in range(0, len(codes) - GRAM + 1, CHARS_AT_ONCE):
+        piece = codes[start:start + CHARS_AT_ONCE + GRAM - 1].astype(np.uint64)
+        mixed = sum(piece[i:len(piece) - GRAM + 1 + i] * FACTORS[i] for i in range(GRAM))
+        pieces.append(np.unique((mixed >> np.uint64(48)).astype(np.uint16), return_counts=True))
+    if len(pieces) == 1:
+        return pieces[0]
+    counts = sum(np.bincount(used, n, BUCKETS) for used, n in pieces).astype(np.int64)
     used = np.flatnonzero(counts)
     return used, counts[used]
 
