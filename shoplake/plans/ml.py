@@ -29,6 +29,7 @@ from shoplake.operators import features as feat
 from shoplake.operators import models
 from shoplake.plans import engagement as eng_job
 from shoplake.plans import inputs
+from shoplake.plans.reports import clean_user_directory
 from shoplake.session import in_utc, lake_root
 from shoplake.sources.tables import table_path
 
@@ -228,6 +229,40 @@ def score_orders_in_batches(spark: SparkSession, tables_dir: str, lake_dir: str
     return models.predict_batches(rows, FEATURES, coef["intercept"], [coef[c] for c in FEATURES], ["order_id"])
 
 
+def register_order_model(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> str:
+    """Let SQL of this session call the stored model as a function of its features; returns the name.
+
+    The function is an SQL expression, so Spark plans it like any other. It gives
+    NULL if a feature is NULL.
+    """
+    _, spec = load_order_model(spark, tables_dir, lake_dir)
+    weights = dict(spec["coefficients"])
+    terms = [f"{weights[c]!r}D * {c}" for c in spec["features"]]
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {SQL_MODEL}({', '.join(f'{c} DOUBLE' for c in spec['features'])}) "
+              f"RETURNS DOUBLE RETURN {weights['intercept']!r}D + {' + '.join(terms)}")
+    return SQL_MODEL
+
+
+SQL_MODEL = "predict_order_value"
+PREDICTION_REPORT = f"""
+WITH predicted AS (
+  SELECT user_id, {LABEL} AS actual, {SQL_MODEL}({', '.join(FEATURES)}) AS prediction FROM {{orders}})
+SELECT administrative_unit, count(*) AS orders, avg(actual) AS avg_order_value, avg(prediction) AS avg_prediction,
+       sqrt(avg(power(prediction - actual, 2))) AS rmse
+FROM predicted LEFT JOIN {{users}} AS users ON users.id = predicted.user_id
+WHERE actual IS NOT NULL AND prediction IS NOT NULL
+GROUP BY administrative_unit
+"""
+
+
+@in_utc
+def prediction_report_in_sql(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Predicted and real order values per region, by an SQL query that calls the stored model."""
+    register_order_model(spark, tables_dir, lake_dir)
+    return spark.sql(PREDICTION_REPORT, orders=compute_training_set(spark, tables_dir),
+                     users=clean_user_directory(spark, tables_dir).select("id", "administrative_unit"))
+
+
 @in_utc
 def train_log_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares on ln(order value); predictions exponentiated back."""
