@@ -215,3 +215,12 @@ def overwrite_if_same_schema(df: DataFrame, table_dir: str) -> bool:
     replace_table(df, table_dir, fmt=meta["format"], partition_by=meta["partition_by"],
                   description=meta.get("description"), properties=meta.get("properties"))
     return True
+
+
+def rename_files(spark: SparkSession, folder: str, suffix: str, new_suffix: str) -> None:
+    """Give the files that this run wrote to ``folder`` another suffix."""
+    for path, _ in list_files(spark, folder, suffix):
+        fs, source = _fs(spark, path)
+        target = _fs(spark, path.removesuffix(suffix) + new_suffix)[1]
+        if not fs.rename(source, target):
+            raise OSError(f"cannot rename {path}")
