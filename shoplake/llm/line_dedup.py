@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.llm.storage import stored
 from shoplake.llm.text import SPACES, ascii_lower, whole
+from shoplake.sinks import read_text, write_text
 
 KEY = ["hash_1", "hash_2"]
 
@@ -62,20 +65,34 @@ class LineRuns:
                 self.levels[level + 1].append(_run(reduce(DataFrame.union, runs)))
                 runs.clear()
 
+    def save(self, spark: SparkSession, file: str) -> None:
+        """Note in ``file`` where the runs lie."""
+        write_text(spark, file, json.dumps([[(run.schema.json(), run.inputFiles()) for run in runs] for runs in self.levels]))
+
+    @classmethod
+    def reopen(cls, spark: SparkSession, file: str, fan_in: int = 4) -> LineRuns:
+        """The runs noted in ``file``, or none where there is no such file."""
+        runs = cls(fan_in)
+        if noted := read_text(spark, file):
+            runs.levels = [[spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*files)
+                            for schema, files in level] for level in json.loads(noted)]
+        return runs
+
     def merged(self) -> DataFrame:
         """All runs as one."""
         return _run(reduce(DataFrame.union, [run for runs in self.levels for run in runs]))
 
 
 def drop_common_lines(batches: list[DataFrame], min_chars: int = 40, min_docs: int = 5,
-                      fan_in: int = 4) -> DataFrame:
+                      runs: LineRuns | None = None) -> DataFrame:
     """Drop long lines that at least ``min_docs`` documents hold, save in one of them.
 
     ``batches`` are disjoint sets of documents with ``doc_id`` and ``text``.
     A common line stays only in the document with the largest id that holds
     it. First every batch adds its lines to the runs (``LineRuns``); then the
     lines of all batches are anti-joined with the merged runs, and what is
-    left is joined to the text again.
+    left is joined to the text again. ``runs`` may hold the lines of earlier
+    deliveries, whose documents then count too; those of ``batches`` are added.
 
     Returns the input rows with ``n_lines``, ``n_dropped`` and ``kept_text``.
     Null and empty text are one empty line. Rows with equal ``doc_id`` count
@@ -83,7 +100,7 @@ def drop_common_lines(batches: list[DataFrame], min_chars: int = 40, min_docs: i
     Other columns are passed through unless they carry one of these names, in
     which case they are replaced.
     """
-    runs, parts = LineRuns(fan_in), []
+    runs, parts = runs or LineRuns(), []
     for batch in batches:
         parts.append(stored(keyed_lines(batch, min_chars), "lines"))
         runs.add(parts[-1])

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.storage import stored
 from shoplake.llm.text import whole
+from shoplake.sinks import rename_files
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BREAK = "\r\n"
 RECORD_END = BREAK * 2
+GZIP_LEVEL = 6
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_FIELDS = ("page_id long, record_type string, refers_to long, url string, payload_digest string, "
                  "payload_bytes long")
@@ -55,14 +57,34 @@ def _header(name: str, value: Column) -> Column:
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(BREAK)), F.lit(""))
 
 
+def _files(records: Iterator[bytes], file_bytes: int) -> Iterator[bytes]:
+    """Whole archives of about ``file_bytes`` bytes, each record a gzip member of its own.
+
+    A member ends with the size of its record, whose last byte is zero below
+    16 MB. An empty member follows a larger record, so every file ends in a zero.
+    """
+    file = bytearray()
+    for record in records:
+        file += gzip.compress(record, GZIP_LEVEL, mtime=0)
+        if len(file) >= file_bytes:
+            yield bytes(file + gzip.compress(b"", mtime=0) if file[-1] else file)
+            file.clear()
+    if file:
+        yield bytes(file + gzip.compress(b"", mtime=0) if file[-1] else file)
+
+
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str | None = None,
-                   records_per_file: int = 10_000) -> None:
-    """Write one record per page (``page_id``, ``url``, ``html``) as gzipped WARC files.
+                   file_bytes: int = 32 << 20) -> None:
+    """Write one record per page (``page_id``, ``url``, ``html``) as WARC files.
+
+    Records are compressed one by one, as readers of web archives expect, so each
+    can be read from its own offset. A file is closed once it has ``file_bytes``.
 
     The payload is the page's HTML in UTF-8, behind a minimal HTTP header; a
     revisit has the header only and names the record that holds its payload.
     Null HTML is an empty payload. A null ``url`` leaves its header out, and
-    white space in it is percent-encoded. Other columns are ignored.
+    white space in it is percent-encoded. Rows that repeat a ``page_id`` are
+    written each; an empty table gives no archive. Other columns are ignored.
     """
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = whole(F.col("html"))
@@ -88,9 +110,15 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
         _header("WARC-Profile", F.when(~response, F.lit(SAME_PAYLOAD))),
         _header("Content-Type", F.lit("application/http; msgtype=response")),
         _header("Content-Length", F.octet_length(block).cast("string")), F.lit(BREAK), block)
-    # The text writer ends every row with the separator, which is how a record ends.
-    records.select(record.alias("value")).write.option("lineSep", RECORD_END).option(
-        "compression", "gzip").option("maxRecordsPerFile", records_per_file).text(folder)
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _files((record.as_buffer() for batch in batches for record in batch.column(0)), file_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([file[:-1]], pa.binary())], names=["value"])
+
+    # Each row is a whole file; the text writer ends it with the zero byte that was cut off.
+    whole_record = F.concat(record, F.lit(RECORD_END)).cast("binary")
+    records.select(whole_record.alias("value")).mapInArrow(packed, "value binary").select(
+        F.col("value").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(folder)
+    rename_files(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
 def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -131,7 +159,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     A revisit stores no payload; its ``payload_bytes`` are those of the
     response with the same digest.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("content")
     records = files.mapInArrow(_read_files, RECORD_FIELDS)
     stored_sizes = records.filter("record_type = 'response'").groupBy(
         F.col("payload_digest").alias("digest")).agg(F.max("payload_bytes").alias("stored_bytes"))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import os
 import zlib
 
@@ -85,7 +86,7 @@ def test_packed_ids_can_be_read_anywhere(bits):
 
 
 def test_archives_store_equal_payloads_once(spark, tmp_path):
-    pages = {1: "<p>é\r\n\r\nWARC/1.1\r\n</p>", 2: "same", 3: "same", 4: None, 5: "", 6: "same"}
+    pages = {1: "<p>é\r\n\r\nWARC/1.1\r\n</p>", 2: "same", 3: "same", 4: None, 5: "", 6: "same", 7: "é" * (9 << 20)}
     rows = [(i, None if i == 2 else f"http://example.com/{i} x\n", html) for i, html in pages.items()]
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "warc"))
     records = {r.page_id: r for r in warc.read_archives(spark, str(tmp_path / "warc")).collect()}
@@ -95,3 +96,22 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
         assert tuple(records[page_id])[:5] == (
             page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(),
             "response" if page_id == last else "revisit", None if page_id == last else last)
+
+
+def test_each_record_is_its_own_gzip_member(spark, tmp_path):
+    """Small files of made-up pages; every member can be opened alone and holds one record."""
+    rows = [(i % 9, f"http://example.com/{i}", f"page {i} " * i) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "warc"), file_bytes=2000)
+    files, urls = list((tmp_path / "warc").glob("*.warc.gz")), []
+    for file in files:
+        rest = file.read_bytes()
+        assert len(rest) < 4000
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            (headers, _), = warc.parse_records(io.BytesIO(member.decompress(rest)))
+            urls.append(headers["warc-target-uri"])
+            rest = member.unused_data
+    assert len(files) > 1 and sorted(urls) == sorted(url for _, url, _ in rows)
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).isEmpty()

@@ -8,7 +8,7 @@ import numpy as np
 
 from shoplake.llm import exact_dedup, jobs
 from shoplake.llm.exact_dedup import exact_duplicates
-from shoplake.llm.line_dedup import drop_common_lines
+from shoplake.llm.line_dedup import LineRuns, drop_common_lines
 from shoplake.llm.simhash import BITS, close_fingerprints, fingerprint, near_duplicates
 
 SCHEMA = "doc_id long, text string, keep_id string, label string"
@@ -53,7 +53,7 @@ def test_common_lines_stay_in_the_last_document_only(spark):
                    for i in range(60))
     docs = spark.createDataFrame(rows, SCHEMA)
     batches = [docs.filter("doc_id < 20"), docs.filter("doc_id >= 20 and doc_id < 50"), docs.filter("doc_id >= 50")]
-    found = {r.doc_id: r for r in drop_common_lines(batches, fan_in=2).collect()}
+    found = {r.doc_id: r for r in drop_common_lines(batches, runs=LineRuns(fan_in=2)).collect()}
     holders = {}
     for doc_id, text, *_ in rows:
         for line in (text or "").split("\n"):
@@ -68,6 +68,21 @@ def test_common_lines_stay_in_the_last_document_only(spark):
             len(all_lines), len(all_lines) - len(kept), "\n".join(kept))
 
 
+def test_later_delivery_counts_lines_of_earlier_ones(spark, tmp_path):
+    """The second delivery is judged as if both had come at once, from the stored runs alone."""
+    pick, file = random.Random(6), str(tmp_path / "runs.json")
+    lines = ["x" * 40 + str(i) for i in range(15)] + ["short"]
+    docs = spark.createDataFrame(rows_of("\n".join(pick.sample(lines, 3)) for _ in range(40)), SCHEMA)
+    first, second = docs.filter("doc_id < 25"), docs.filter("doc_id >= 25")
+    runs = LineRuns.reopen(spark, file, fan_in=2)
+    drop_common_lines([first.filter("doc_id < 9"), first.filter("doc_id >= 9")], runs=runs)
+    runs.save(spark, file)
+    found = drop_common_lines([second], runs=LineRuns.reopen(spark, file, fan_in=2))
+    both = drop_common_lines([first, second]).filter("doc_id >= 25")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, both.collect()))
+    assert any(r.n_dropped for r in found.collect())
+
+
 def test_documents_without_id_lose_common_lines_too(spark, tmp_path):
     line = "x" * 40
     rows = [(i, line, "other", "x") for i in range(4)] + [(None, f"{line}\nown", "other", "x"), (None, "alone", "other", "x")]
