@@ -1,4 +1,4 @@
-"""What buyers will do next: their chance of another order, and products they may like."""
+"""What buyers will do next: their chance of another order, products they may like, and how well values are predicted."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shoplake import sinks
 from shoplake.operators import features as feat
 from shoplake.operators import models
-from shoplake.plans import inputs
+from shoplake.plans import inputs, ml
+from shoplake.plans.reports import clean_user_directory
 from shoplake.session import in_utc, lake_root
 
 SEED = 42
@@ -149,3 +150,24 @@ def recommend_products(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return rows.withColumn("rank", F.row_number().over(user.orderBy("place", F.desc("score"), "product_id"))).where(
         F.col("rank") <= k).select("user_id", "rank", "product_id", F.coalesce(
             "score", F.least(F.min("score").over(user), F.lit(0.0)), F.lit(0.0)).alias("score"))
+
+
+# --- the order-value model in SQL ---------------------------------------------------
+
+PREDICTION_REPORT = f"""
+WITH predicted AS (
+  SELECT user_id, {ml.LABEL} AS actual, {ml.SQL_MODEL}({', '.join(ml.FEATURES)}) AS prediction FROM {{orders}})
+SELECT administrative_unit, count(*) AS orders, avg(actual) AS avg_order_value, avg(prediction) AS avg_prediction,
+       sqrt(avg(power(prediction - actual, 2))) AS rmse
+FROM predicted LEFT JOIN {{users}} AS users ON users.id = predicted.user_id
+WHERE actual IS NOT NULL AND prediction IS NOT NULL
+GROUP BY administrative_unit
+"""
+
+
+@in_utc
+def prediction_report_in_sql(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Predicted and real order values per region, by an SQL query that calls the stored model."""
+    ml.register_order_model(spark, tables_dir, lake_dir)
+    return spark.sql(PREDICTION_REPORT, orders=ml.compute_training_set(spark, tables_dir),
+                     users=clean_user_directory(spark, tables_dir).select("id", "administrative_unit"))

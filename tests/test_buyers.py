@@ -76,10 +76,10 @@ def test_recommendations_follow_taste(spark, tmp_path):
 
 
 def test_model_can_be_called_from_sql(spark, sf01, lake):
-    report = {r.administrative_unit: r for r in ml.prediction_report_in_sql(spark, sf01, lake).collect()}
+    report = {r.administrative_unit: r for r in buyers.prediction_report_in_sql(spark, sf01, lake).collect()}
     predicted = ml.train_order_value(spark, sf01, lake).join(
         ml.training_set(spark, sf01, lake).select("order_id", "user_id", "order_value"), "order_id")
-    users = ml.clean_user_directory(spark, sf01).select(F.col("id").alias("user_id"), "administrative_unit")
+    users = buyers.clean_user_directory(spark, sf01).select(F.col("id").alias("user_id"), "administrative_unit")
     want = predicted.join(users, "user_id", "left").groupBy("administrative_unit").agg(
         F.count("*"), F.avg("order_value"), F.avg("prediction"),
         F.sqrt(F.avg((F.col("prediction") - F.col("order_value")) ** 2))).collect()
