@@ -139,12 +139,12 @@ def recommend_products(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     popular = catalog.join(bought.groupBy("product_id").agg(F.count("*").alias("buyers")), "product_id", "left")
     spare = [popular.where(sold).orderBy(F.desc("buyers"), "product_id").limit(k)
              for sold in ("buyers IS NOT NULL", "buyers IS NULL")]
-    spare = [(row.product_id, place) for place, row in enumerate(spare[0].collect() + spare[1].collect())]
+    spare = F.array(*(F.struct(F.lit(row.product_id).alias("product_id"), F.lit(place).alias("place"))
+                      for place, row in enumerate(spare[0].collect() + spare[1].collect())))
     counts = suited.groupBy("user_id").agg(F.count("*").alias("n"))
     lacking = every.select("user_id").distinct().join(counts, "user_id", "left").where(F.coalesce("n", F.lit(0)) < k)
-    further = lacking.join(F.broadcast(spark.createDataFrame(spare, "product_id BIGINT, place INT")), F.lit(True)).select(
-        "user_id", "product_id", "place").join(bought, ["user_id", "product_id"], "left_anti").join(
-        suited, ["user_id", "product_id"], "left_anti")
+    further = lacking.select("user_id", F.inline(spare.cast("array<struct<product_id:bigint,place:int>>"))).join(
+        bought, ["user_id", "product_id"], "left_anti").join(suited, ["user_id", "product_id"], "left_anti")
     user = Window.partitionBy("user_id")
     rows = suited.withColumn("place", F.lit(-1)).unionByName(further, allowMissingColumns=True)
     return rows.withColumn("rank", F.row_number().over(user.orderBy("place", F.desc("score"), "product_id"))).where(

@@ -245,9 +245,6 @@ def register_order_model(spark: SparkSession, tables_dir: str, lake_dir: str | N
     return SQL_MODEL
 
 
-SQL_MODEL = "predict_order_value"
-
-
 @in_utc
 def train_log_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares on ln(order value); predictions exponentiated back."""
