@@ -160,7 +160,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, radius
     least ``least``, decides. Texts at that similarity differ in about 10 bits
     on average, so the default radius covers four standard deviations more.
     Windows with too few runs in common with any item are skipped beforehand,
-    which loses no match. A benchmark of more than ``items_at_once`` items is
+    which loses no match. A benchmark of more than ``items_at_once`` items
     or ``BYTES_AT_ONCE`` bytes is searched in several passes over the documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
