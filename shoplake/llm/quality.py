@@ -20,6 +20,7 @@ from shoplake.llm.storage import stored
 BYTES = 256
 VIEWS = ("content", "page")
 HELD_OUT = 5
+FIT_PARTITIONS = 8
 
 
 def content_features(text: str | None) -> np.ndarray:
@@ -50,14 +51,15 @@ def _training_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """``chosen``, a bounded table with ``doc_id``, with the vectors of both views.
 
     An id gives one row, also if several documents or labels carry it: that of
-    the first text with the highest labels.
+    the smallest features with the highest labels. Only features are shuffled,
+    never texts, and the rows lie in few partitions, as each step of a fit
+    starts a task for every one.
     """
     labels = [c for c in chosen.columns if c != "doc_id"]
     once = chosen.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in labels))
     page = ["source", "lang", "n_chars"]
     texts = docs.select(F.col("doc_id").alias("text_id"), *page, "text")
-    rows = texts.join(F.broadcast(once), F.col("doc_id") == F.col("text_id")).groupBy("doc_id", *labels).agg(
-        F.min(F.struct("text", *page)).alias("first")).select(*chosen.columns, *(f"first.{c}" for c in page), "first.text")
+    rows = texts.join(F.broadcast(once), F.col("doc_id") == F.col("text_id")).select(*chosen.columns, *page, "text")
 
     def with_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,7 +67,9 @@ def _training_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             yield batch.drop_columns(["text"]).append_column("content", pa.array(content, pa.list_(pa.float32())))
 
     schema = StructType(rows.drop("text").schema.fields).add("content", ArrayType(FloatType()))
-    return _page_features(rows.mapInArrow(with_content, schema)).withColumn(
+    first = rows.mapInArrow(with_content, schema).groupBy(*chosen.columns).agg(
+        F.min(F.struct(*page, "content")).alias("first")).coalesce(FIT_PARTITIONS)
+    return _page_features(first.select(*chosen.columns, "first.*")).withColumn(
         "content", array_to_vector("content")).select(*chosen.columns, *VIEWS)
 
 
