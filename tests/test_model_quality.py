@@ -91,3 +91,7 @@ def test_export_is_written_once(spark, sf001, lake):
     for row in first.collect():
         assert row.is_vip == int(table[row.id].is_vip) and row.pageviews == table[row.id].pageviews
     assert sorted(map(str, engagement.engagements_export(spark, sf001, lake).collect())) == sorted(map(str, first.collect()))
+
+
+def test_clusters_do_not_read_the_events_again(spark, sf001):
+    assert ml.user_clusters(spark, sf001).inputFiles() == []
