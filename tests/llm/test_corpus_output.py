@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -115,3 +116,17 @@ def test_each_record_is_its_own_gzip_member(spark, tmp_path):
     assert len(files) > 1 and sorted(urls) == sorted(url for _, url, _ in rows)
     warc.write_archives(pages.limit(0), str(tmp_path / "none"))
     assert warc.read_archives(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    with token_files.small_batches(spark, 100):
+        found = spark.range(0, 250, 1, 1).mapInArrow(sizes, "n long").collect()
+    assert [r.n for r in found] == [100, 100, 50]
+    assert spark.conf.get(name) == before
