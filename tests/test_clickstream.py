@@ -1,6 +1,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators import clickstream as cs
 from shoplake.plans import clickstream as job
@@ -203,3 +204,24 @@ def test_rescued_fields_match_a_plain_json_parse(spark, sf01):
         assert (got[key] or {}) == extra, key
         with_new += bool(extra)
     assert with_new > 0
+
+
+@pytest.fixture(scope="module")
+def many_days(spark, tmp_path_factory):
+    """Made-up views of 20 days, in no order of time, each with a copy."""
+    value = F.format_string('{"user_id": "%d", "http_method": "GET", "uri": "%s"}', "id", F.concat(
+        *(F.sha2(F.concat("id", F.lit(f"/{i}")), 512) for i in range(4))))
+    rows = spark.range(0, 16000, 1, 4).select(
+        F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("pageviews").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(1_704_067_200 + F.col("id") * 7919 % 20 * 86400).alias("timestamp"), F.lit(0).alias("timestampType"))
+    folder = tmp_path_factory.mktemp("days")
+    rows.union(rows).write.parquet(f"{folder}/pageview_events.parquet")
+    return str(folder)
+
+
+def test_a_day_is_written_by_few_tasks(spark, many_days, lake):
+    for path in (job.run_parse_pageviews(spark, many_days, lake), job.run_raw_pageviews_archive(spark, many_days, lake)):
+        stored = spark.read.parquet(path)
+        assert stored.count() == 16000
+        assert len(stored.inputFiles()) < 40
