@@ -4,6 +4,7 @@ import base64
 import hashlib
 import io
 import os
+import random
 import zlib
 
 import numpy as np
@@ -78,6 +79,19 @@ def test_token_files_round_trip(spark, tmp_path, monkeypatch):
         start += len(ids)
 
 
+def test_encoder_agrees_with_the_tokenizer_and_forgets():
+    """Texts made up at random from marks, scripts and white space of many kinds."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encode = token_files.Encoder(file.read())
+    encode.remembered_chars, pick = 2000, random.Random(5)
+    parts = ["a", "Zé", "ªµ", "中", "1", "²", ".", ",", "'s", "'", ")", "_", "e\u0301", " ", " ", "  ", "\n", "\r\n", *"\t\x00\x1f\x85\xa0\u180e\u200b\u3000"]
+    for _ in range(200):
+        texts = ["".join(pick.choices(parts, k=12)) for _ in range(20)]
+        for text, ids in zip(texts, encode(texts), strict=True):
+            assert ids.tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+        assert sum(map(len, encode.known)) <= 2000 + 20 * 36
+
+
 @pytest.mark.parametrize("bits", [9, 13, 16, 17, 24])
 def test_packed_ids_can_be_read_anywhere(bits):
     ids = np.arange(1000) * 37 % (1 << 9)
