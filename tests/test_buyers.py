@@ -3,9 +3,11 @@
 import datetime
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplake.operators import taste
 from shoplake.plans import buyers, ml
 from tests.conftest import check_columns
 
@@ -75,6 +77,35 @@ def test_recommendations_follow_taste(spark, tmp_path):
     assert sum(own) >= 0.9 * len(own)
 
 
+def test_best_products_without_scoring_all(spark, monkeypatch):
+    """Made-up factors of 3000 products; buyer 0 has bought 2995 of them."""
+    pick = np.random.default_rng(6)
+    factors, tastes = pick.normal(size=(3000, 4)), pick.normal(size=(400, 4))
+    table = "id int, features array<float>"
+    products, users = (spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], table) for rows in (factors, tastes))
+    bought = [(0, i) for i in range(2995)] + [(user, user) for user in range(1, 400)]
+    scored, best_of = spark.sparkContext.accumulator(0), taste.best_of
+
+    def counted(buyers, products, k):
+        scored.add(buyers.num_rows * products.num_rows)
+        return best_of(buyers, products, k)
+
+    for name, value in (("LEAST_ASKED", 500), ("BUYERS_AT_ONCE", 10), ("PRODUCTS_AT_ONCE", 400), ("best_of", counted)):
+        monkeypatch.setattr(taste, name, value)
+    found = {}
+    for user, product, score in taste.best_new_products(
+            users, products, spark.createDataFrame(bought, "user_no int, product_no int"), 5).collect():
+        assert score == pytest.approx(float(factors[product] @ tastes[user]), abs=1e-4)
+        found.setdefault(user, []).append((score, product))
+    assert {product for _, product in found.pop(0)} == set(range(2995, 3000))
+    hits = 0
+    for user, rows in found.items():
+        order = [i for i in np.argsort(-(factors @ tastes[user])) if i != user][:5]
+        hits += len({product for _, product in sorted(rows)[-5:]} & set(order))
+    assert len(found) == 399 and hits >= 0.9 * 5 * 399
+    assert scored.value < 0.3 * 400 * 3000
+
+
 def test_model_can_be_called_from_sql(spark, sf01, lake):
     report = {r.administrative_unit: r for r in buyers.prediction_report_in_sql(spark, sf01, lake).collect()}
     predicted = ml.train_order_value(spark, sf01, lake).join(
