@@ -92,6 +92,19 @@ def test_encoder_agrees_with_the_tokenizer_and_forgets():
         assert sum(map(len, encode.known)) <= 2000 + 20 * 36
 
 
+def test_encoder_parts_words_from_marks_of_any_kind():
+    """A word is encoded once whatever follows it, and no character is mistaken for a letter or for white space."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encode = token_files.Encoder(file.read())
+    encode(["a word*** a word-- a word\u00e9### a word\t"])
+    assert set(encode.known) == {"a", " a", " word", " word\u00e9", "***", "--", "###", "\t"}
+    characters = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    for frame in ("a%sb", "x.%s\n\nb", " %s, x"):
+        texts = [frame % c for c in characters]
+        whole = encode.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        assert [ids.tolist() for ids in encode(texts)] == [found.ids for found in whole]
+
+
 @pytest.mark.parametrize("bits", [9, 13, 16, 17, 24])
 def test_packed_ids_can_be_read_anywhere(bits):
     ids = np.arange(1000) * 37 % (1 << 9)
