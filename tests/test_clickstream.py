@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import clickstream as cs
 from shoplake.plans import clickstream as job
 from shoplake.plans import clickstream_sql as sql
+from shoplake.sources import topics
 from tests.conftest import assert_same, check_columns, duck
 
 PV_COLUMNS = ("ts timestamp, user_id bigint, http_method string, uri string, client_ip string, "
@@ -141,6 +142,19 @@ def test_correlation_plan_splits_users_by_bucket(spark, sf01):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_payload_is_checked_and_parsed_in_one_pass(spark):
+    # Payloads made up for this test, most of them broken on purpose.
+    good = b'{"user_id": 5, "uri": "/a"}'
+    values = [good, good + b" ", b'{"user_id": "5", "uri": "/a"}', good + b" x", good + good, good + b"," + good, good[:-1],
+              b"[" + good + b"]", b"", b"5", b"null", b"{}", b'{"user_id": 5, "uri": "\xff"}', None]
+    records = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset INT, value BINARY")
+    parsed = topics.parsed_once(records, ["user_id", "uri"])
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and "lengthOfJsonArray" not in plan
+    assert {r.offset: (r.user_id, r.uri) for r in parsed.where("valid").select("offset", "j.*").collect()} == {
+        0: ("5", "/a"), 1: ("5", "/a"), 2: ("5", "/a")}
+
+
 def test_quarantine_and_exact(spark, sf01, shared_lake):
     assert_same(job.pageview_quarantine(spark, sf01, shared_lake), duck(sf01), sql.PAGEVIEW_QUARANTINE_SQL)
     assert_same(job.pageview_star_correlation_exact(spark, sf01), duck(sf01), sql.PAGEVIEW_STAR_CORRELATION_EXACT_SQL)
